@@ -152,12 +152,13 @@ class FeedTarget:
         content = survivors.where(in_touched).unionByName(incoming.select(*columns))
         staged = self._stage(self._clustered(content))
         still = {r[0] for r in self.spark.table(staged).select(PARTITION_COL).distinct().collect()}
-        (
-            self.spark.table(staged)
-            .select(*columns)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name, overwrite=True)
-        )
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(mode_key)
+        self.spark.conf.set(mode_key, "dynamic")
+        try:
+            self.spark.table(staged).select(*columns).write.insertInto(self.name, overwrite=True)
+        finally:
+            self.spark.conf.set(mode_key, previous)
         emptied = [d for d in touched if d not in still]
         for day in emptied:
             spec = "NULL" if day is None else f"DATE'{day.isoformat()}'"
