@@ -394,3 +394,20 @@ def flatten_item_taxes_json(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.col("tax.code").alias("code"),
         F.col("tax.amount").cast("decimal(18,4)").alias("amount"),
     )
+
+
+# ------------------------------------------------------------------ streaming
+def stream_feed_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-source freshness maintained by a stream over the raw report files; the figures once drained."""
+    import uuid
+
+    from opsfold.sinks.target import shared_folder
+    from opsfold.streaming import jobs
+
+    streams = {t: jobs.raw_table_stream(spark, raw_dir, f"{t}.parquet") for t in RAW_TABLES.values()}
+    database = scratch_database(spark)
+    counts = FeedTarget(spark, database, "freshness_counts", None, "source_table", ("table", "source_table", "runtime"))
+    result = FeedTarget(spark, database, "feed_freshness", None, "table", ("table", "source_table"))
+    checkpoint = f"{shared_folder(spark)}/streams/{database}/freshness_{uuid.uuid4().hex[:8]}"
+    jobs.stream_feed_freshness(streams, counts, result, checkpoint, CONFIG)
+    return result.read()
