@@ -103,7 +103,10 @@ class FeedTarget:
         order = ([PARTITION_COL] if self.partition_by else []) + [self.cluster_by]
         order += [k for k in self.keys if k not in order]
         exprs = [F.col(c).asc_nulls_first() for c in order]
-        return df.repartitionByRange(*exprs).sortWithinPartitions(*exprs)
+        # An explicit task count keeps adaptive execution from folding the layout
+        # shuffle into a single writer task; size it with spark.sql.shuffle.partitions.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(tasks, *exprs).sortWithinPartitions(*exprs)
 
     # -- writing ---------------------------------------------------------------------
     def overwrite(self, df: DataFrame) -> None:
