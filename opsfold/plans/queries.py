@@ -411,3 +411,32 @@ def stream_feed_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
     checkpoint = f"{shared_folder(spark)}/streams/{database}/freshness_{uuid.uuid4().hex[:8]}"
     jobs.stream_feed_freshness(streams, counts, result, checkpoint, CONFIG)
     return result.read()
+
+
+# ------------------------------------------------------------------ planning models
+def return_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chance that each current order item is returned, from a model fit on 80% of items."""
+    from opsfold.plans import models
+
+    scored, _auc = models.return_risk(
+        unified_feed(spark, raw_dir, "sale_orders"), unified_feed(spark, raw_dir, "return_invoices")
+    )
+    return scored
+
+
+def sku_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Next month's order items per SKU and facility from the unified order history."""
+    from opsfold.plans import models
+
+    return models.sku_demand_forecast(unified_feed(spark, raw_dir, "sale_orders"))
+
+
+def stock_reorder_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Facility and SKU pairs whose sellable stock will not last until open purchases arrive."""
+    from opsfold.plans import models
+
+    return models.stock_reorder_alerts(
+        unified_feed(spark, raw_dir, "inventory"),
+        unified_feed(spark, raw_dir, "purchase_orders"),
+        unified_feed(spark, raw_dir, "sale_orders"),
+    )
