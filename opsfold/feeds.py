@@ -321,7 +321,7 @@ RAW_TABLES: dict[str, str] = {
 
 
 def literal_spec(feed: str) -> FeedSpec:
-    """The feed as its original SQL models were written, where that differs from the declared grain.
+    """The feed at an alternative grain that some existing warehouse loads use.
 
     invoices: lines are numbered across every batch before old batches are dropped.
     inventory: one group per SKU whatever the facility, newest by business Updated only.

@@ -112,7 +112,7 @@ def unify_goods_receipts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _load(spark, raw_dir, "goods_receipts")
 
 
-# ---------------------------------------------------------- original-grain loads
+# ---------------------------------------------------------- alternative-grain loads
 def literal_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Invoices numbered across every batch before old batches are dropped."""
     return _load(spark, raw_dir, "invoices", literal_spec("invoices"))
