@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Iterable, Sequence
@@ -155,6 +156,7 @@ def unify_all(
     config: UnifyConfig = UnifyConfig(),
     feeds: Sequence[str] | None = None,
     rates_table: str | None = "exchange_rates",
+    parallel_feeds: int = 4,
 ) -> DataFrame:
     """Full load of every enabled feed into ``database``; one report row per feed.
 
@@ -170,16 +172,20 @@ def unify_all(
         *[F.count_if(feed_name_filter(FEEDS[f], F.col("name"))).alias(f) for f in chosen]
     ).first()
     rates = store.read(rates_table) if rates_table else None
-    report = []
-    for feed in chosen:
+
+    def load(feed: str) -> tuple[str, int, int]:
         spec = FEEDS[feed]
         n_sources = int(counts_row[feed] or 0)
         if n_sources == 0 or spec.raw_table not in available:
-            report.append((feed, n_sources, 0))
-            continue
+            return (feed, n_sources, 0)
         raw = store.read(spec.raw_table)
         assert_conforming(spec, raw)
         target = feed_target(spark, spec, database)
         full_load(target, unify(spec, raw, config, rates if spec.exchange_rates else None))
-        report.append((feed, n_sources, target.read().count()))
+        return (feed, n_sources, target.read().count())
+
+    # Feeds are independent: their Spark jobs are submitted from a few driver threads
+    # so small feeds do not wait behind large ones.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_feeds)) as pool:
+        report = list(pool.map(load, chosen))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -96,7 +96,7 @@ def feed_freshness(raw: Mapping[str, DataFrame], config: UnifyConfig = UnifyConf
 def freshness_from_counts(per_source: DataFrame) -> DataFrame:
     """Add ``lag_ms`` (table newest minus source newest) to per-source freshness counts."""
     newest = per_source.groupBy("table").agg(F.max("last_runtime").alias("_table_newest"))
-    return per_source.join(F.broadcast(newest), "table").select(
+    return per_source.join(newest, "table").select(
         "table",
         "source_table",
         F.col("rows").cast("long").alias("rows"),

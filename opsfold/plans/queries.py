@@ -138,6 +138,11 @@ def _two_runs(spark: SparkSession, raw_dir: str, feed: str, first_run_filter=Non
     )
 
 
+def incremental_load_sale_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sale orders kept current by incremental upsert: one row per item, with the day's rate."""
+    return _two_runs(spark, raw_dir, "sale_orders")
+
+
 def incremental_load_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _two_runs(spark, raw_dir, "invoices")
 

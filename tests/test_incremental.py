@@ -19,7 +19,7 @@ def _same(a, b):
 @pytest.mark.parametrize(
     "feed",
     [
-        "invoices", "shipping_packages", "inventory", "item_master", "purchase_orders",
+        "sale_orders", "invoices", "shipping_packages", "inventory", "item_master", "purchase_orders",
         "goods_receipts", "return_invoices", "reverse_pickups", "shelf_inventory",
     ],
 )
