@@ -77,7 +77,6 @@ def drop_stale_groups(updates: DataFrame, stored: DataFrame, keys: Sequence[str]
 class LoadReport:
     feed: str
     cutoff: int | None
-    new_sources: list[str]
     partitions_rewritten: int | None
     partitions_dropped: int | None
 
@@ -99,7 +98,7 @@ def incremental_load(
     """
     if not target.exists():
         full_load(target, unify(spec, raw, config, rates))
-        return LoadReport(spec.name, None, [], None, None)
+        return LoadReport(spec.name, None, None, None)
     stored = target.read()
     cutoff = lookback_cutoff(stored, config.lookback_ms)
     known = [r[0] for r in stored.select(SOURCE).distinct().collect()]
@@ -107,7 +106,7 @@ def incremental_load(
     if spec.dedup == LATEST_UPDATE:
         updates = drop_stale_groups(updates, stored, spec.merge_keys, _version_columns(spec))
     result = target.replace_groups(updates)
-    return LoadReport(spec.name, cutoff, [], result.get("partitions_rewritten"), result.get("partitions_dropped"))
+    return LoadReport(spec.name, cutoff, result.get("partitions_rewritten"), result.get("partitions_dropped"))
 
 
 def two_run_load(

@@ -128,6 +128,8 @@ class FeedTarget:
         Keys compare NULL-safe; a key's rows are replaced as a group.  Only the day
         partitions holding an update row or a replaced row are rewritten, and a
         partition left without rows is dropped.  Returns counts for reporting.
+        The partition overwrite sets the session's partition overwrite mode for its
+        duration, so run one upsert at a time per session.
         """
         if not self.exists():
             self.overwrite(updates)
@@ -163,8 +165,10 @@ class FeedTarget:
         finally:
             self.spark.conf.set(mode_key, previous)
         emptied = [d for d in touched if d not in still]
-        for day in emptied:
-            spec = "NULL" if day is None else f"DATE'{day.isoformat()}'"
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PARTITION_COL} = {spec})")
+        if emptied:
+            specs = ", ".join(
+                f"PARTITION ({PARTITION_COL} = {'NULL' if d is None else repr(d.isoformat())})" for d in emptied
+            )
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
         self.spark.sql(f"DROP TABLE {staged}")
         return {"partitions_rewritten": len(still), "partitions_dropped": len(emptied)}
