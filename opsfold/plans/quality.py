@@ -12,7 +12,7 @@ import datetime as _dt
 from functools import reduce
 from typing import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsfold.config import UnifyConfig
@@ -20,7 +20,8 @@ from opsfold.feeds import FEEDS, RAW_TABLES, RUNTIME, SOURCE, FeedSpec
 from opsfold.functions.labels import store_country
 from opsfold.functions.names import name_token
 from opsfold.functions.timestamps import is_bad_timestamp, parse_timestamp
-from opsfold.plans.unify import offset_minutes
+from opsfold.plans.schemas import check_schema, schema_report
+from opsfold.functions.names import offset_minutes
 from opsfold.sinks.target import FeedTarget
 from opsfold.sources.raw import feed_name_filter, normalize_loader_columns
 
@@ -41,7 +42,7 @@ VERSION_TIME_COLUMN = {
     "raw_goods_receipts": "GRNDate",
 }
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+_EPOCH_TEXT = "1970-01-01 00:00:00"  # a text literal, so no time zone is applied on the way in
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -54,7 +55,7 @@ def _normalized(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def epoch_millis_of_wall_clock(ts_ntz: Column) -> Column:
     """Milliseconds from 1970-01-01 00:00:00 to a wall-clock value read as UTC."""
-    return F.timestamp_diff("MILLISECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts_ntz)
+    return F.timestamp_diff("MILLISECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), ts_ntz)
 
 
 def discover_feed_sources(
@@ -304,8 +305,6 @@ def order_item_status_transitions(raw_sale_orders: DataFrame, config: UnifyConfi
         .groupBy(*keys, RUNTIME)
         .agg(F.min("SaleOrderItemStatus").alias("status"))
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys).orderBy(RUNTIME)
     steps = per_batch.select("status", F.lag("status").over(w).alias("prev"))
     return (
@@ -316,6 +315,5 @@ def order_item_status_transitions(raw_sale_orders: DataFrame, config: UnifyConfi
 
 
 def schema_checks(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataFrame:
-    from opsfold.plans.schemas import check_schema, schema_report
-
+    """One row per raw table: columns missing, unexpected or of another type, and the loader prefix found."""
     return schema_report(spark, [check_schema(FEEDS[TABLE_FEED[t]], df, t) for t, df in raw.items()])

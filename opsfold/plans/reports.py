@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsfold.feeds import RUNTIME, SOURCE
+from opsfold.feeds import FEEDS, RUNTIME, SOURCE
 from opsfold.functions.timestamps import parse_timestamp
 from opsfold.operators.dedup import keep_one
+from opsfold.sources.raw import normalize_loader_columns
 
 AUDIT = ("_last_updated", "_run_id")
 
@@ -171,9 +172,6 @@ def po_receipt_fill_rate(raw_purchase_orders: DataFrame, goods_receipts: DataFra
     The order side is the current raw purchase line per (source, PO, SKU): newest
     by parsed Updated then runtime, ties broken by the other columns.
     """
-    from opsfold.feeds import FEEDS
-    from opsfold.sources.raw import normalize_loader_columns
-
     po = normalize_loader_columns(raw_purchase_orders)
     keys = [name_column, "POCode", "ItemSkuCode"]
     rest = [c for c in FEEDS["purchase_orders"].raw_names if c not in keys] + ["_loader_user_id", "_loader_batch_id"]

@@ -36,33 +36,11 @@ from opsfold.feeds import (
     TYPE_CODES,
     FeedSpec,
 )
-from opsfold.functions.names import name_token
+from opsfold.functions.names import offset_minutes, tenant_columns
 from opsfold.functions.timestamps import parse_timestamp, shift_minutes
 from opsfold.operators.dedup import keep_latest, keep_one, number_rows
 from opsfold.operators.rates import attach_exchange_rate
-from opsfold.sources.raw import feed_name_filter, normalize_loader_columns
-
-
-def tenant_columns(config: UnifyConfig, name: Column) -> tuple[Column, Column]:
-    """``brand`` and ``store`` from the source table name, or the configured constants."""
-    brand = name_token(name, config.brand_position) if config.brand_position is not None else F.lit(config.default_brand)
-    store = name_token(name, config.store_position) if config.store_position is not None else F.lit(config.default_store)
-    return brand, store
-
-
-def offset_minutes(config: UnifyConfig, name: Column, store: Column) -> Column:
-    """Minutes to add to a source's local clock: per table name, else per store token, else 0."""
-    if not config.timezone_conversion:
-        return F.lit(0)
-    expr: Column = F.lit(0)
-    if config.store_offsets_hours:
-        pairs = []
-        for k, hours in config.store_offsets_hours.items():
-            pairs += [F.lit(k.upper()), F.lit(int(round(hours * 60)))]
-        expr = F.coalesce(F.try_element_at(F.create_map(*pairs), F.upper(store)), F.lit(0))
-    for table, hours in config.table_offsets_hours.items():
-        expr = F.when(F.lower(name) == F.lit(table.lower()), F.lit(int(round(hours * 60)))).otherwise(expr)
-    return expr
+from opsfold.sources.raw import normalize_loader_columns, scan_feed
 
 
 def lookback_filter(df: DataFrame, cutoff: int, known_sources: Iterable[str] | None = None) -> DataFrame:
@@ -125,7 +103,7 @@ def unify(
     """
     name_col = config.name_column
     df = normalize_loader_columns(raw)
-    df = df.where(feed_name_filter(spec, F.col(name_col)))
+    df = scan_feed(df, spec, name_col)
     df = _typed_raw(spec, df, name_col)
     if cutoff is not None:
         df = lookback_filter(df, cutoff, known_sources)

@@ -4,6 +4,7 @@ from opsfold.sources.raw import (
     RawStore,
     feed_name_filter,
     normalize_loader_columns,
+    scan_feed,
 )
 
-__all__ = ["RawStore", "feed_name_filter", "normalize_loader_columns"]
+__all__ = ["RawStore", "feed_name_filter", "normalize_loader_columns", "scan_feed"]

@@ -28,6 +28,11 @@ def feed_name_filter(spec: FeedSpec, name: Column) -> Column:
     return cond
 
 
+def scan_feed(raw: DataFrame, spec: FeedSpec, name_column: str = "source_table") -> DataFrame:
+    """Rows of the tables that belong to the feed (its name pattern, less its exclusion pattern)."""
+    return raw.where(feed_name_filter(spec, F.col(name_column)))
+
+
 def normalize_loader_columns(df: DataFrame) -> DataFrame:
     """Give the three loader columns their underscored names.
 
@@ -71,4 +76,8 @@ class RawStore:
         frames = [self.read(n).withColumn(name_column, F.lit(n)) for n in names]
         if not frames:
             raise ValueError("no source tables given")
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        while len(frames) > 1:  # balanced union keeps the plan shallow for many sources
+            pairs = zip(frames[::2], frames[1::2])
+            merged = [a.unionByName(b, allowMissingColumns=True) for a, b in pairs]
+            frames = merged + (frames[-1:] if len(frames) % 2 else [])
+        return frames[0]

@@ -16,7 +16,8 @@ from opsfold.operators.dedup import keep_latest, keep_one, number_rows
 from opsfold.operators.nested import flatten_json, unnest_array
 from opsfold.operators.rates import attach_exchange_rate
 from opsfold.plans.loads import lookback_cutoff
-from opsfold.plans.unify import lookback_filter, offset_minutes
+from opsfold.functions.names import offset_minutes
+from opsfold.plans.unify import lookback_filter
 from opsfold.sinks.target import FeedTarget, ensure_database
 
 
@@ -162,3 +163,29 @@ def test_upsert_replaces_groups_and_drops_emptied_partitions(spark):
     assert sorted((r.k, r.v, r.ts.day) for r in target.read().collect()) == [("A", 2, 3), ("B", 1, 2), ("C", 1, 2)]
     parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {target.name}").collect())
     assert parts == ["_partition_day=2024-01-02", "_partition_day=2024-01-03"]
+
+
+def test_merge_upsert_groups_null_keys_and_stale_updates(spark):
+    from opsfold.operators.upsert import merge_upsert
+
+    cur = spark.createDataFrame([("A", None, 1, 5), ("B", None, 1, 5), ("P1", None, 1, 5)], "k string, c string, v long, ver long")
+    upd = spark.createDataFrame([("B", None, 2, 6), ("C", None, 1, 6), ("P1", None, 9, 3)], "k string, c string, v long, ver long")
+    got = sorted((r.k, r.v) for r in merge_upsert(cur, upd, ["k", "c"], ["ver"]).collect())
+    assert got == [("A", 1), ("B", 2), ("C", 1), ("P1", 5)]
+    plain = sorted((r.k, r.v) for r in merge_upsert(cur, upd, ["k", "c"]).collect())
+    assert plain == [("A", 1), ("B", 2), ("C", 1), ("P1", 9)]
+
+
+def test_consolidate_and_read_sources_union_by_name(spark, tmp_path):
+    from opsfold.operators.projection import consolidate, exclude_columns, stamp_audit, tag_tenant
+    from opsfold.sources import RawStore
+
+    frames = [spark.createDataFrame([(i, f"Acme_US_t{i}_GRN")], "v long, source_table string") for i in range(5)]
+    union = consolidate(frames)
+    assert sorted(r.v for r in union.collect()) == [0, 1, 2, 3, 4]
+    tagged = exclude_columns(stamp_audit(tag_tenant(union, "source_table"), "r1"), "v")
+    assert set(tagged.columns) == {"source_table", "brand", "store", "_last_updated", "_run_id"}
+    for i in range(3):
+        spark.createDataFrame([(i,)], "v long").write.parquet(str(tmp_path / f"Acme_US_t{i}_GRN.parquet"))
+    read = RawStore(spark, str(tmp_path)).read_sources([f"Acme_US_t{i}_GRN" for i in range(3)])
+    assert sorted((r.v, r.source_table) for r in read.collect()) == [(i, f"Acme_US_t{i}_GRN") for i in range(3)]
