@@ -171,7 +171,7 @@ def test_merge_upsert_groups_null_keys_and_stale_updates(spark):
     cur = spark.createDataFrame([("A", None, 1, 5), ("B", None, 1, 5), ("P1", None, 1, 5)], "k string, c string, v long, ver long")
     upd = spark.createDataFrame([("B", None, 2, 6), ("C", None, 1, 6), ("P1", None, 9, 3)], "k string, c string, v long, ver long")
     got = sorted((r.k, r.v) for r in merge_upsert(cur, upd, ["k", "c"], ["ver"]).collect())
-    assert got == [("A", 1), ("B", 2), ("C", 1), ("P1", 5)]
+    assert got == [("A", 1), ("B", 2), ("C", 1), ("P1", 1)]
     plain = sorted((r.k, r.v) for r in merge_upsert(cur, upd, ["k", "c"]).collect())
     assert plain == [("A", 1), ("B", 2), ("C", 1), ("P1", 9)]
 
