@@ -54,7 +54,11 @@ def return_risk(sale_orders: DataFrame, return_invoices: DataFrame, max_iter: in
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = _features(return_labels(sale_orders, return_invoices)).withColumn("holdout", holdout_flag(sale_orders))
+    from opsfold.sinks.target import shared_folder
+
+    shared_folder(sale_orders.sparkSession)
+    # fitting makes several passes (indexers, optimiser); they read this checkpoint, not the feeds
+    data = _features(return_labels(sale_orders, return_invoices)).withColumn("holdout", holdout_flag(sale_orders)).checkpoint()
     indexers = [StringIndexer(inputCol=f"_c_{c}", outputCol=f"_i_{c}", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"_i_{c}" for c in CATEGORICAL], outputCols=[f"_o_{c}" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
@@ -90,18 +94,27 @@ def sku_demand_forecast(sale_orders: DataFrame) -> DataFrame:
     Months are counted back from the newest order month in the data; a month
     without orders counts as 0.
     """
-    monthly = sale_orders.where(F.col("order_date").isNotNull()).select(
-        F.col("ItemSKUCode").alias("sku"), F.col("Facility").alias("facility"), _month_start(F.col("order_date")).alias("month")
+    from opsfold.sinks.target import shared_folder
+
+    shared_folder(sale_orders.sparkSession)
+    monthly = (
+        sale_orders.where(F.col("order_date").isNotNull())
+        .groupBy(
+            F.col("ItemSKUCode").alias("sku"), F.col("Facility").alias("facility"), _month_start(F.col("order_date")).alias("month")
+        )
+        .agg(F.count(F.lit(1)).alias("items"))
+        .checkpoint()
     )
     last = monthly.agg(F.max("month")).first()[0]
     if last is None:
         return monthly.select("sku", "facility").limit(0)
     m1, m2, m3 = last, _add_months(last, -1), _add_months(last, -2)
+    in_month = lambda m: F.sum(F.when(F.col("month") == F.lit(m), F.col("items")).otherwise(F.lit(0)))
     counts = monthly.groupBy("sku", "facility").agg(
-        F.count_if(F.col("month") == F.lit(m1)).alias("items_last_month"),
-        F.count_if(F.col("month") == F.lit(m2)).alias("items_month_before"),
-        F.count_if(F.col("month") == F.lit(m3)).alias("items_two_months_before"),
-        F.count(F.lit(1)).alias("items_all_time"),
+        in_month(m1).alias("items_last_month"),
+        in_month(m2).alias("items_month_before"),
+        in_month(m3).alias("items_two_months_before"),
+        F.sum("items").alias("items_all_time"),
     )
     forecast = (
         F.lit(3.0) * F.col("items_last_month") + F.lit(2.0) * F.col("items_month_before") + F.col("items_two_months_before")
@@ -139,14 +152,24 @@ def stock_reorder_alerts(
     orders; arrival is the earliest parseable delivery date of an open purchase
     line, else ``default_lead_days`` after the newest order day.
     """
-    newest = sale_orders.agg(F.max(F.to_date("order_date"))).first()[0]
+    from opsfold.sinks.target import shared_folder
+
+    shared_folder(sale_orders.sparkSession)
+    daily = (
+        sale_orders.groupBy(
+            F.col("Facility").alias("facility"), F.col("ItemSKUCode").alias("sku"), F.to_date("order_date").alias("day")
+        )
+        .agg(F.count(F.lit(1)).alias("items"))
+        .checkpoint()
+    )
+    newest = daily.agg(F.max("day")).first()[0]
     if newest is None:
         newest = _dt.date(1970, 1, 1)
     since = newest - _dt.timedelta(days=demand_days - 1)
     demand = (
-        sale_orders.where(F.to_date("order_date") >= F.lit(since))
-        .groupBy(F.col("Facility").alias("facility"), F.col("ItemSKUCode").alias("sku"))
-        .agg((F.count(F.lit(1)) / F.lit(float(demand_days))).alias("daily_demand"))
+        daily.where(F.col("day") >= F.lit(since))
+        .groupBy("facility", "sku")
+        .agg((F.sum("items") / F.lit(float(demand_days))).alias("daily_demand"))
     )
     stock = (
         inventory.drop("_last_updated", "_run_id").distinct()

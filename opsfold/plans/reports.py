@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from opsfold.feeds import FEEDS, RUNTIME, SOURCE
 from opsfold.functions.timestamps import parse_timestamp
 from opsfold.operators.dedup import keep_one
+from opsfold.operators.quantiles import group_quantiles
 from opsfold.sources.raw import normalize_loader_columns
 
 AUDIT = ("_last_updated", "_run_id")
@@ -298,13 +299,10 @@ def order_to_package_lag_pairs(sale_orders: DataFrame, shipping_packages: DataFr
     return orders.join(packs, on, "inner").select("brand", "store", lag.alias("lag_hours")).where(F.col("lag_hours").isNotNull())
 
 
-def order_to_package_lag_quantiles(sale_orders: DataFrame, shipping_packages: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median and 90th-percentile order-to-package hours per tenant (approximate, bounded error)."""
+def order_to_package_lag_quantiles(sale_orders: DataFrame, shipping_packages: DataFrame) -> DataFrame:
+    """Median and 90th-percentile order-to-package hours per tenant, within one percentile rank."""
     pairs = order_to_package_lag_pairs(sale_orders, shipping_packages)
-    q = F.percentile_approx("lag_hours", [0.5, 0.9], accuracy)
-    return pairs.groupBy("brand", "store").agg(q.alias("_q")).select(
-        "brand", "store", F.col("_q")[0].cast("double").alias("p50_hours"), F.col("_q")[1].cast("double").alias("p90_hours")
-    )
+    return group_quantiles(pairs, ["brand", "store"], "lag_hours", [0.5, 0.9], ["p50_hours", "p90_hours"])
 
 
 def approx_distinct_skus_by_tenant_month(sale_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -314,14 +312,11 @@ def approx_distinct_skus_by_tenant_month(sale_orders: DataFrame, rsd: float = 0.
     )
 
 
-def approx_selling_price_quantiles(sale_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median, 90th and 99th percentile selling price per tenant and currency."""
-    q = F.percentile_approx(F.col("SellingPrice").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return (
-        sale_orders.where(F.col("SellingPrice").isNotNull())
-        .groupBy("brand", "store", F.col("Currency").alias("currency"))
-        .agg(q.alias("_q"))
-        .select("brand", "store", "currency", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+def approx_selling_price_quantiles(sale_orders: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile selling price per tenant and currency, within one percentile rank."""
+    priced = sale_orders.select("brand", "store", F.col("Currency").alias("currency"), "SellingPrice")
+    return group_quantiles(
+        priced, ["brand", "store", "currency"], "SellingPrice", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
     )
 
 
@@ -329,15 +324,18 @@ def top_skus(sale_orders: DataFrame, min_share: float = 0.01) -> DataFrame:
     """SKUs on at least ``min_share`` of order items, with their item counts.
 
     Counts are exact: a grouped count with map-side partial aggregation is as
-    cheap as a sketch here and makes the hot SKU one row per task.
+    cheap as a sketch here and makes the hot SKU one row per task.  The per-SKU
+    counts are checkpointed, so the total comes from them, not a second pass.
     """
-    total = sale_orders.count()
-    counts = sale_orders.where(F.col("ItemSKUCode").isNotNull()).groupBy(F.col("ItemSKUCode").alias("sku")).agg(
-        F.count(F.lit(1)).alias("items")
+    from opsfold.sinks.target import shared_folder
+
+    shared_folder(sale_orders.sparkSession)
+    counts = (
+        sale_orders.groupBy(F.col("ItemSKUCode").alias("sku")).agg(F.count(F.lit(1)).alias("items")).checkpoint()
     )
-    return (
-        counts.where(F.col("items") >= F.lit(total * min_share))
-        .select("sku", F.col("items").cast("double").alias("items"))
+    total = counts.agg(F.sum("items")).first()[0] or 0
+    return counts.where(F.col("sku").isNotNull() & (F.col("items") >= F.lit(total * min_share))).select(
+        "sku", F.col("items").cast("double").alias("items")
     )
 
 
