@@ -261,6 +261,11 @@ def daily_order_value_by_currency(spark: SparkSession, raw_dir: str) -> DataFram
     return reports.daily_order_value_by_currency(unified_feed(spark, raw_dir, "sale_orders"))
 
 
+def order_value_in_base_currency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly selling value per tenant in the base currency, from each order day's rate."""
+    return reports.order_value_in_base_currency(unified_feed(spark, raw_dir, "sale_orders"), CONFIG.base_currency)
+
+
 def monthly_tax_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.monthly_tax_by_state(unified_feed(spark, raw_dir, "sale_orders"))
 

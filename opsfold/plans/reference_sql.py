@@ -258,6 +258,15 @@ SELECT brand, store, strftime(order_date, '%Y-%m') AS month, regexp_replace(Ship
 FROM so GROUP BY ALL
 """
 
+ORDER_VALUE_IN_BASE_CURRENCY_SQL = f"""
+WITH so AS ({U['sale_orders']})
+SELECT brand, store, strftime(order_date, '%Y-%m') AS month, count(*) AS items,
+       sum(CASE WHEN exchange_currency_code = 'USD' AND exchange_currency_rate <> 0
+                THEN CAST(SellingPrice AS DOUBLE) / CAST(exchange_currency_rate AS DOUBLE) END) AS selling_value_base,
+       count(*) FILTER (WHERE NOT coalesce(exchange_currency_code = 'USD' AND exchange_currency_rate <> 0, false)) AS unconverted_items
+FROM so GROUP BY ALL
+"""
+
 RATE_COVERAGE_GAPS_SQL = f"""
 WITH so AS ({U['sale_orders']}),
 days AS (SELECT CAST(order_date - to_minutes({OFFSET_MINUTES.replace('source_table', '_source_table')}) AS DATE) AS order_day, Currency AS currency FROM so)
@@ -404,6 +413,7 @@ ORACLES = {
     "flatten_item_taxes_json": FLATTEN_ITEM_TAXES_JSON_SQL,
     "daily_order_value_by_currency": DAILY_ORDER_VALUE_BY_CURRENCY_SQL,
     "monthly_tax_by_state": MONTHLY_TAX_BY_STATE_SQL,
+    "order_value_in_base_currency": ORDER_VALUE_IN_BASE_CURRENCY_SQL,
     "rate_coverage_gaps": RATE_COVERAGE_GAPS_SQL,
     "add_calendar_interval": ADD_CALENDAR_INTERVAL_SQL,
     "return_rate_by_sku": RETURN_RATE_BY_SKU_SQL,

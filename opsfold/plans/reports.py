@@ -48,6 +48,22 @@ def daily_order_value_by_currency(sale_orders: DataFrame) -> DataFrame:
     )
 
 
+def order_value_in_base_currency(sale_orders: DataFrame, base_currency: str = "USD") -> DataFrame:
+    """Selling value per tenant and month converted to the base currency with each row's attached rate.
+
+    A rate row reads "one unit of the base currency is ``value`` units of the order
+    currency", so the base amount is the selling price divided by the rate.  Rows
+    without a base-currency rate (or with a zero rate) are counted, not converted.
+    """
+    converted = (F.col("exchange_currency_code") == F.lit(base_currency)) & (F.col("exchange_currency_rate") != F.lit(0))
+    amount = F.when(converted, F.col("SellingPrice").cast("double") / F.col("exchange_currency_rate").cast("double"))
+    return sale_orders.groupBy("brand", "store", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(amount).alias("selling_value_base"),
+        F.count_if(~F.coalesce(converted, F.lit(False))).alias("unconverted_items"),
+    )
+
+
 def monthly_tax_by_state(sale_orders: DataFrame) -> DataFrame:
     """Order items and GST components per tenant, month and shipping state."""
     return sale_orders.groupBy(
