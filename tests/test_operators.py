@@ -189,3 +189,39 @@ def test_consolidate_and_read_sources_union_by_name(spark, tmp_path):
         spark.createDataFrame([(i,)], "v long").write.parquet(str(tmp_path / f"Acme_US_t{i}_GRN.parquet"))
     read = RawStore(spark, str(tmp_path)).read_sources([f"Acme_US_t{i}_GRN" for i in range(3)])
     assert sorted((r.v, r.source_table) for r in read.collect()) == [(i, f"Acme_US_t{i}_GRN") for i in range(3)]
+
+
+def test_config_table_offsets_constant_tenant_and_disabled_feeds(spark, sf001):
+    from opsfold import FEEDS, unify
+    from opsfold.plans.loads import scratch_database, unify_all
+    from opsfold.sources import RawStore
+
+    store = RawStore(spark, sf001)
+    raw = store.read("raw_goods_receipts")
+    name = raw.select("source_table").where(F.col("source_table").like("%\\_US\\_%")).first()[0]
+    base = UnifyConfig()
+    shifted = UnifyConfig(table_offsets_hours={name.upper(): 1.0}, brand_position=None, default_brand="House")
+    a = unify(FEEDS["goods_receipts"], raw, base).where(F.col("_source_table") == name)
+    b = unify(FEEDS["goods_receipts"], raw, shifted).where(F.col("_source_table") == name)
+    pairs = a.select("GRNCode", "ItemSkuCode", "_loader_batch_runtime", F.col("GRNDate").alias("a")).join(
+        b.select("GRNCode", "ItemSkuCode", "_loader_batch_runtime", F.col("GRNDate").alias("b"), "brand"),
+        ["GRNCode", "ItemSkuCode", "_loader_batch_runtime"],
+    ).where(F.col("a").isNotNull()).collect()
+    assert pairs and all(r.b - r.a == dt.timedelta(hours=8) for r in pairs)  # US -7 replaced by +1
+    assert {r.brand for r in pairs} == {"House"}
+
+    report = unify_all(
+        spark, store, ["raw_goods_receipts"],
+        scratch_database(spark), UnifyConfig(disabled_feeds=frozenset({"goods_receipts"})), feeds=["goods_receipts", "vendors"],
+    )
+    assert {r.feed: (r.source_tables, r.rows) for r in report.collect()} == {"vendors": (0, 0)}
+
+
+def test_conversion_off_keeps_both_fallbacks(spark, sf001):
+    from opsfold import FEEDS, unify
+    from opsfold.sources import RawStore
+
+    store = RawStore(spark, sf001)
+    off = unify(FEEDS["sale_orders"], store.read("raw_sale_orders"), UnifyConfig(currency_conversion=False), store.read("exchange_rates"))
+    bad = off.where((F.col("exchange_currency_rate") != 1) | ~F.col("exchange_currency_code").eqNullSafe(F.col("Currency")))
+    assert bad.count() == 0
