@@ -122,6 +122,11 @@ class FeedTarget:
         df.write.format("parquet").mode("overwrite").saveAsTable(staging)
         return staging
 
+    def _drop_staging(self, *tables: str) -> None:
+        """Drop staging tables this upsert made (managed tables: their files go with them)."""
+        for t in tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {t}")
+
     def replace_groups(self, updates: DataFrame) -> dict:
         """Upsert: replace every stored row whose key occurs in ``updates`` by the update rows.
 
@@ -135,7 +140,10 @@ class FeedTarget:
             self.overwrite(updates)
             return {"rows_written": None, "partitions_rewritten": None, "partitions_dropped": 0}
         stored = self._stored()
-        incoming = self._with_partition(updates)
+        # The update plan (an incremental dedup) is evaluated once, into a staging table;
+        # the touched-day list, the layout sample and the rewrite all read that copy.
+        staged_updates = self._stage(self._with_partition(updates))
+        incoming = self.spark.table(staged_updates)
         touched_keys = incoming.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
         replaced = stored.join(touched_keys, _null_safe_keys(stored, touched_keys, self.keys, "_u_"), "left_semi")
         survivors = stored.join(touched_keys, _null_safe_keys(stored, touched_keys, self.keys, "_u_"), "left_anti")
@@ -143,13 +151,14 @@ class FeedTarget:
         if not self.partition_by:
             staged = self._stage(survivors.unionByName(incoming.select(*columns)))
             self.spark.table(staged).select(*columns).write.insertInto(self.name, overwrite=True)
-            self.spark.sql(f"DROP TABLE {staged}")
+            self._drop_staging(staged, staged_updates)
             return {"partitions_rewritten": 0, "partitions_dropped": 0}
         days = (
             incoming.select(PARTITION_COL).unionByName(replaced.select(PARTITION_COL)).distinct().collect()
         )
         touched = [r[0] for r in days]
         if not touched:
+            self._drop_staging(staged_updates)
             return {"partitions_rewritten": 0, "partitions_dropped": 0}
         in_touched = F.col(PARTITION_COL).isin([d for d in touched if d is not None])
         if any(d is None for d in touched):
@@ -170,5 +179,5 @@ class FeedTarget:
                 f"PARTITION ({PARTITION_COL} = {'NULL' if d is None else repr(d.isoformat())})" for d in emptied
             )
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-        self.spark.sql(f"DROP TABLE {staged}")
+        self._drop_staging(staged, staged_updates)
         return {"partitions_rewritten": len(still), "partitions_dropped": len(emptied)}
