@@ -107,6 +107,38 @@ UNIFIED = {feed: unified_sql(feed) for feed in (
     "inventory", "shelf_inventory", "item_master", "purchase_orders", "goods_receipts",
 )}
 
+def literal_unified_sql(feed: str) -> str:
+    """The alternative-grain loads, written as window queries over the raw rows."""
+    if feed == "invoices":
+        spec = FEEDS[feed]
+        part = _partition(spec.keys)
+        rest = [n for n in spec.raw_names if n not in ("InvoiceTax", "InvoiceTotal")] + ["_loader_user_id", "_loader_batch_id"]
+        order = ", ".join(f"{c} ASC NULLS FIRST" for c in ["_loader_batch_runtime", "InvoiceTax", "InvoiceTotal"] + rest)
+        return (
+            f"WITH src AS ({_source(feed)}), "
+            f"seq AS (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS _seq_id FROM src), "
+            f"kept AS (SELECT * EXCLUDE (_best) FROM (SELECT *, max(_loader_batch_runtime) OVER (PARTITION BY {part}) AS _best FROM seq) "
+            f"WHERE _loader_batch_runtime IS NOT DISTINCT FROM _best) "
+            f"SELECT {_project(feed)} FROM kept"
+        )
+    if feed == "inventory":
+        rank = f"dense_rank() OVER (PARTITION BY source_table, ItemSkuCode ORDER BY {_parsed('Updated')} DESC NULLS LAST)"
+        return (
+            f"WITH src AS ({_source(feed)}), kept AS (SELECT * EXCLUDE (_r) FROM (SELECT *, {rank} AS _r FROM src) WHERE _r = 1) "
+            f"SELECT {_project(feed)} FROM kept"
+        )
+    if feed == "reverse_pickups":
+        part = "source_table, ReversePickupCreated, ItemSkuCode, ReversePickupNo"
+        return (
+            f"WITH src AS ({_source(feed)}), kept AS (SELECT * EXCLUDE (_best) FROM (SELECT *, max(_loader_batch_runtime) "
+            f"OVER (PARTITION BY {part}) AS _best FROM src) WHERE _loader_batch_runtime IS NOT DISTINCT FROM _best) "
+            f"SELECT {_project(feed)} FROM kept"
+        )
+    raise KeyError(feed)
+
+
+LITERAL_UNIFIED = {f: literal_unified_sql(f) for f in ("invoices", "inventory", "reverse_pickups")}
+
 RAW_TABLE_KEYS = {
     "raw_sale_orders": ("sale_orders", "_loader_batch_runtime"),
     "raw_invoices": ("invoices", "_loader_batch_runtime"),

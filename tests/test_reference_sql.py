@@ -3,7 +3,7 @@
 import pytest
 
 from opsfold.plans import queries as q
-from opsfold.plans.reference_sql import ORACLES, UNIFIED
+from opsfold.plans.reference_sql import LITERAL_UNIFIED, ORACLES, UNIFIED
 from tests.support import assert_same_rows, duckdb_for
 
 FOLDERS = ["sf0.01", "odd"]
@@ -29,3 +29,9 @@ def test_unify_matches_reference_sql(spark, folder, feed):
     con = duckdb_for(folder)
     loaded = getattr(q, f"unify_{feed}")(spark, folder)
     assert_same_rows(loaded, con, UNIFIED[feed])
+
+
+@pytest.mark.parametrize("feed", sorted(LITERAL_UNIFIED))
+def test_alternative_grain_matches_reference_sql(spark, folder, feed):
+    con = duckdb_for(folder)
+    assert_same_rows(getattr(q, f"literal_{feed}")(spark, folder), con, LITERAL_UNIFIED[feed])
