@@ -83,8 +83,11 @@ def number_rows(
     small table, and the offset is joined back on (group, task).
     """
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + [c.asc_nulls_first() for c in order_cols]
+    # An explicit partition count keeps adaptive execution from coalescing this
+    # shuffle, so both reads of it (counts and rows) see the same task ids.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(*sort_exprs)
+        df.repartitionByRange(tasks, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.spark_partition_id())
