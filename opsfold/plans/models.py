@@ -105,9 +105,7 @@ def sku_demand_forecast(sale_orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("items"))
         .checkpoint()
     )
-    last = monthly.agg(F.max("month")).first()[0]
-    if last is None:
-        return monthly.select("sku", "facility").limit(0)
+    last = monthly.agg(F.max("month")).first()[0] or _dt.date(1970, 1, 1)  # no orders: an empty forecast
     m1, m2, m3 = last, _add_months(last, -1), _add_months(last, -2)
     in_month = lambda m: F.sum(F.when(F.col("month") == F.lit(m), F.col("items")).otherwise(F.lit(0)))
     counts = monthly.groupBy("sku", "facility").agg(
