@@ -41,3 +41,25 @@ def test_hot_key_dedup_is_exact_and_split(spark):
     want = sorted((k or "", v) for _, k, rt, v in rows if rt == best[k])
     assert got == want
     assert "SortMergeJoin" in plan and "skew=true" in plan
+
+
+def test_upsert_with_a_hot_stored_key_replaces_exactly(spark):
+    import datetime as dt
+
+    from opsfold.operators.upsert import merge_upsert
+    from opsfold.sinks.target import FeedTarget, ensure_database
+
+    day = dt.datetime(2024, 1, 1)
+    stored_rows = [("S", None if i % 3 == 0 else f"k{i}", i, day + dt.timedelta(days=i % 5)) for i in range(9_000)]
+    update_rows = [("S", None, -1, day + dt.timedelta(days=9)), ("S", "k1", -2, day), ("S", "new", -3, day)]
+    schema = "src string, k string, v long, ts timestamp_ntz"
+    stored = spark.createDataFrame(stored_rows, schema)
+    updates = spark.createDataFrame(update_rows, schema)
+    db = ensure_database(spark, "opsfold_skew_upsert")
+    target = FeedTarget(spark, db, "t", "ts", "k", ("src", "k"))
+    target.overwrite(stored)
+    target.replace_groups(updates)
+    got = sorted((r.k or "", r.v) for r in target.read().collect())
+    want = sorted((r.k or "", r.v) for r in merge_upsert(stored, updates, ["src", "k"]).collect())
+    assert got == want
+    assert ("", -1) in got and sum(1 for k, _ in got if k == "") == 1
