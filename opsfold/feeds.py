@@ -37,7 +37,8 @@ LATEST_UPDATE = "latest_update"  # every row greatest by (parsed Updated, runtim
 ONE_ROW = "one_row"  # exactly one row: newest batch, then least by the other columns
 
 
-def _cols(spec: str) -> tuple[tuple[str, str], ...]:
+def parse_columns(spec: str) -> tuple[tuple[str, str], ...]:
+    """``"A B:l C:t"`` -> ``(("A", ""), ("B", "l"), ("C", "t"))``: a report's columns in order, with type codes."""
     out = []
     for item in spec.split():
         name, _, code = item.partition(":")
@@ -103,7 +104,7 @@ class FeedSpec:
 
 
 # Business columns of each report, in report order (names are the reports' own spellings).
-SALE_ORDER_COLUMNS = _cols("""
+SALE_ORDER_COLUMNS = parse_columns("""
 NotificationEmail NotificationMobile SaleOrderItemCode DisplayOrderCode ReversePickupCode
 ReversePickupCreatedDate ReversePickupReason RequireCustomization:b COD:b ShippingAddressId Category
 InvoiceCode InvoiceCreated ShippingAddressState ShippingAddressCountry ShippingAddressPincode
@@ -124,7 +125,7 @@ ShippingAddressPhone BillingAddressId BillingAddressName BillingAddressLine1 Bil
 BillingAddressCity BillingAddressCountry BillingAddressPhone
 """)
 
-INVOICE_COLUMNS = _cols("""
+INVOICE_COLUMNS = parse_columns("""
 OrderNo InvoiceNo ShippingPackageCode ShippingPackageStatusCode InvoiceCreatedDate:t ChannelInvoiceCreatedDate
 CustomerName SKUCode SKUName Quantity:l InvoiceTax:d InvoiceTotal:d InvoiceCancelled:b HSNCode
 GSTTaxTypeCode CGST:d IGST:d SGST:d UTGST:d CGSTRate:d IGSTRate:d SGSTRate:d UTGSTRate:d
@@ -133,7 +134,7 @@ EWayBillDate EWayBillNo EWayBillValidTill TaxTypeCode VAT:d CST:d AdditionalTax:
 AdditionalTaxPercentage:d TaxPercentage:d CESS:d
 """)
 
-SHIPPING_PACKAGE_COLUMNS = _cols("""
+SHIPPING_PACKAGE_COLUMNS = parse_columns("""
 Facility ShippingPackageNo Status InvoiceCode EWayBillNo EWayBillDate EWayBillValidTill ShippingProvider
 ShippingCourier ShippingMethod CashOnDelivery:b ShippingAddressName ShippingAddressLine1
 ShippingAddressLine2 ShippingAddressCity ShippingAddressState ShippingAddressPincode ShippingAddressPhone
@@ -143,18 +144,18 @@ Height:d Created:t DispatchTime ShippingManifestCode ReturnTime ShipmentTracking
 DeliveryTime Updated Channel CollectableAmount:d
 """)
 
-RETURN_INVOICE_COLUMNS = _cols("""
+RETURN_INVOICE_COLUMNS = parse_columns("""
 DisplayOrderCode InvoiceCode ReturnInvoiceCode ShippingPackageCode ShippingPackageStatusCode ReturnDate:t
 CustomerName ItemSKUCode ItemTypeName Quantity:l UnitPrice:d CGST:d IGST:d SGST:d UTGST:d
 CESS:d CGSTRate:d IGSTRate:d SGSTRate:d UTGSTRate:d CESSRate:d Facility
 """)
 
-COURIER_RETURN_COLUMNS = _cols("""
+COURIER_RETURN_COLUMNS = parse_columns("""
 Facility SaleOrderNo ShippingProvider AWBNo SaleOrderItem SKUCode ReturnDate:t ReturnManifestCode
 ReturnReason ReturnStatus InventoryType PutawayComment PutawayNo
 """)
 
-REVERSE_PICKUP_COLUMNS = _cols("""
+REVERSE_PICKUP_COLUMNS = parse_columns("""
 SaleOrderItemCode SaleOrderReceived OriginalSaleOrderCode ItemName ItemSkuCode ReversePickupNo TrackingNo
 DispatchedDate ReferenceCode BulkReturnId ReversePickupCreated:t ReversePickupLastUpdated ReversePickupStatus
 ReversePickupAction ReturnReason ReplacementSaleOrderCode ChannelName TotalReceivedItems:l QCComment
@@ -162,18 +163,18 @@ ReversePickupCreatedBy PutawayCode PutawayCreatedBy PutawayStatus PutawayLastUpd
 Facility
 """)
 
-INVENTORY_COLUMNS = _cols("""
+INVENTORY_COLUMNS = parse_columns("""
 Facility ItemTypeName ItemSkuCode Ean UPC ISBN Color Size CategoryName MRP:d OpenSale:l
 Inventory:l InventoryBlocked:l BadInventory:l PutawayPending:l PendingInventoryAssessment:l
 StockInTransfer:l OpenPurchase:l Enabled:b Updated:t CostPrice:d
 """)
 
-SHELF_INVENTORY_COLUMNS = _cols("""
+SHELF_INVENTORY_COLUMNS = parse_columns("""
 Facility ItemTypeSKUCode ItemTypeName InventoryType Shelf Quantity:l QuantityBlocked:l
 QuantityNotFound:l QuantityDamaged:l Priority:l Section BatchCode Expiry
 """)
 
-ITEM_MASTER_COLUMNS = _cols("""
+ITEM_MASTER_COLUMNS = parse_columns("""
 CategoryCode ProductCode Name Description ScanIdentifier RequiresCustomization:b Length_mm_:d
 Width_mm_:d Height_mm_:d Weight_gms_:d EAN UPC ISBN Color Size Brand ItemDetailFields Tags
 ImageUrl ProductPageUrl TaxTypeCode GSTTaxTypeCode BasePrice:d CostPrice:d TAT:l MRP:d Updated:t
@@ -182,7 +183,7 @@ TaxCalculationType BatchGroup GRNexpirytolerance_inDays_:l Dispatchexpirytoleran
 Returnexpirytolerance_inDays_:l Expirable:b DetermineExpiryFrom ShelfLife:l ExpiryDate Facility
 """)
 
-PURCHASE_ORDER_COLUMNS = _cols("""
+PURCHASE_ORDER_COLUMNS = parse_columns("""
 POCode Created POCreatedBy POApprovedDate DeliveryDate ItemTypeName ItemSkuCode Category HSNCode
 GSTTaxTypeCode VendorName VendorCode VendorSkuCode OrderQuantity:l RecievedQuantity:l
 RejectedQuantity:l PendingQuantity:l Facility SubTotal:d CGST:d IGST:d SGST:d UTGST:d
@@ -190,7 +191,7 @@ CESS:d CGSTRate:d IGSTRate:d SGSTRate:d UTGSTRate:d CESSRate:d Total:d PurchaseO
 RejectionReason Updated:t Type POAgeing_Days_:l UnitPrice:d
 """)
 
-GOODS_RECEIPT_COLUMNS = _cols("""
+GOODS_RECEIPT_COLUMNS = parse_columns("""
 GRNCode GRNDate:t GRNCreatedBy ItemSkuCode ItemTypeName ItemTypeColor ItemTypeSize ItemTypeBrand Facility
 Category BatchCode AdditionalCost:d VendorSkuCode VendorName VendorCode GRNInvoiceNo GRNInvoiceDate
 POCode PODate QuantityReceived:l QuantityRejected:l PercentageRejection:d
@@ -198,19 +199,19 @@ ValuesofGoodsReceivedwithouttaxes:d ValuesofGoodsReceivedwithtaxes:d ValuesofGoo
 ValuesofGoodsRejectedwithtaxes:d RejectionReason GrnitemStatus Updated ExpiryDate
 """)
 
-PUTAWAY_COLUMNS = _cols("""
+PUTAWAY_COLUMNS = parse_columns("""
 PutawayItemId ShelfCode PutawayCode Created:t CreatedBy Type ItemTypeskuCode Name Category
 PutawayQuantity:l StatusCode Updated InventoryType BatchCode Facility
 """)
 
-GATEPASS_COLUMNS = _cols("""
+GATEPASS_COLUMNS = parse_columns("""
 GatepassCode GatepassCreatedBy Type GatepassStatus GatepassCreatedAt:t GatepassUpdatedAt Purpose Reference
 ToParty ItemName ItemSkuCode Color Size Brand HSNCode UnitPrice:d Quantity:l ReceivedQuantity:l
 InventoryType GatepassItemStatus Shelf Reason GatepassItemCreated GatepassItemUpdated GatepassOrderCode
 Facility
 """)
 
-VENDOR_COLUMNS = _cols("""
+VENDOR_COLUMNS = parse_columns("""
 VendorCode VendorName PAN TIN Created CSTNumber ServiceTaxNumber GSTNumber Website PrimaryContactName
 PrimaryContactEmail PrimaryContactPhone ShippingAddressLine1 ShippingAddressLine2 ShippingAddressCity
 ShippingAddressState ShippingAddressPincode ShippingAddressPhone BillingAddressLine1 BillingAddressLine2
@@ -219,7 +220,7 @@ AgreementName AgreementStartTime AgreementEndTime AgreementText AcceptsCForm:b T
 RegisteredDealer:b Username Enabled:b Updated:t Facility
 """)
 
-VENDOR_ITEM_COLUMNS = _cols("""
+VENDOR_ITEM_COLUMNS = parse_columns("""
 Facility ProductCode ProductName UnitPrice:d Inventory:l VendorCode VendorSkuCode
 LeadTime_inHours_:l Priority:l Enabled:b Updated:t
 """)
