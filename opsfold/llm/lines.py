@@ -24,20 +24,26 @@ PERCENT = 80
 _STEP = np.uint64(0x9E3779B97F4A7C55)
 
 
-def _runs(data: np.ndarray) -> np.ndarray:
-    """The shingle that starts at each byte, A-Z as a-z, as a hash."""
+def _runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The shingle that starts at each byte, A-Z as a-z, as a hash; a shorter line is one by itself."""
     low = data | np.where((data >= 65) & (data <= 90), 32, 0).astype(np.uint8)
     padded = np.concatenate([low, np.zeros(SHINGLE - 1, np.uint8)]).astype(np.uint64)
     runs = np.zeros(len(data), dtype=np.uint64)
     for i in range(SHINGLE):
         runs = runs * np.uint64(257) + padded[i : i + len(data)]
+    short = ends - starts < SHINGLE
+    starts, ends = starts[short], ends[short]
+    alone = np.zeros(len(starts), dtype=np.uint64)
+    for i in range(SHINGLE):
+        alone = alone * np.uint64(257) + np.where(starts + i < ends, padded[starts + i], np.uint64(0))
+    runs[starts] = alone
     return mix(runs)
 
 
 def line_signatures(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every line of the texts that holds more than white space, its hash and its bands.
 
-    Shingles are runs of bytes, A-Z as a-z.  A line shorter than a shingle is one, with what follows it.
+    Shingles are runs of bytes, A-Z as a-z.  A line shorter than a shingle is one by itself.
     """
     cuts = np.unique(np.concatenate([bounds, np.flatnonzero(data == 10) + 1]))
     solid = np.flatnonzero(data > 32)
@@ -45,7 +51,7 @@ def line_signatures(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     starts, ends = solid[first[first < last]], solid[last[first < last] - 1] + 1
     if not len(starts):
         return starts, ends, np.zeros(0, np.int64), np.zeros((0, BANDS), np.int64)
-    runs = _runs(data)
+    runs = _runs(data, starts, ends)
     size = np.maximum(ends - starts - SHINGLE + 1, 1)
     begins = np.concatenate([[0], np.cumsum(size)[:-1]])
     at = np.arange(size.sum()) + np.repeat(starts - begins, size)
@@ -85,7 +91,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, bounds in text_chunks(batch.column("words")):
-            runs = _runs(data)
+            runs = _runs(data, bounds[:-1], bounds[1:])
             sets = [np.unique(runs[a : max(b - SHINGLE + 1, a + 1)]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
             values = pa.array(np.concatenate(sets).view(np.int64))
