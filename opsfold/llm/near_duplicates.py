@@ -5,20 +5,21 @@
    shingle, the second, shifted circularly by k places, ranks the positions for
    coordinate k.  Coordinates are combined into bands.
 2. Documents with equal sets form a class, and only its least id goes on.
-3. Within a band's bucket every class is first compared with one leader, so a group of
+3. Within a band's bucket every class is compared with one leader at a time, so a group of
    thousands of copies costs thousands of comparisons.  The links found are contracted to
-   components; then only classes of a bucket that are still in different components are
-   compared with each other.
+   components, and other leaders follow until they link little more.  Only then are
+   classes of a bucket that are still in different components compared with each other.
 4. Every comparison that the sketches don't rule out is confirmed on the full sets.
 
-A pair at the threshold shares a band with probability 0.9998, and its 128-bit sketches
-pass with a chance of miss near one in a million.
+A pair at the threshold shares a band with probability 0.9998, and its 1024-bit sketches
+pass but for a chance near one in thirty thousand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from .words import mix, shingle_sets, text_chunks
 
 UNIVERSE = 1 << 20
 BANDS, ROWS = 16, 3
-SKETCH_BITS = 128
+SKETCH_BITS = 1024
 
 
 @cache
@@ -48,8 +49,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     for i, own in enumerate(sets):
         # The first permutation is the mixed hash, cut to the universe.
         at = (mix(own ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(44)).astype(np.int64)
-        for part in range(0, len(at), 4096):
-            np.minimum(out[i], _shifted()[at[part : part + 4096]].min(axis=0), out=out[i])
+        for part in range(0, len(at), 512):
+            np.minimum(out[i], _shifted()[at[part : part + 512]].min(axis=0), out=out[i])
     return out
 
 
@@ -99,8 +100,8 @@ def _could_match(a: str, b: str, percent: int) -> Column:
     """Sizes and sketches that leave a similarity of ``percent`` possible."""
     share = percent / 100
     expected = SKETCH_BITS * (1 - share) / 2
-    most = int(expected + 5 * (expected * (1 + share) / 2) ** 0.5) + 1
-    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(2)), F.lit(0))
+    most = int(expected + 4 * (expected * (1 + share) / 2) ** 0.5) + 1
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
     return (small * 100 >= large * percent) & (apart <= most)
 
@@ -136,27 +137,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     )
     copies = filled.join(classes.select("content", "n_shingles", "class_id"), ["content", "n_shingles"]).select("doc_id", "class_id")
     entries = classes.select("class_id", "n_shingles", "sketch", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(
-        F.count(F.lit(1)).alias("members"), F.min(F.struct("class_id", "n_shingles", "sketch")).alias("leader")
-    ).where("members > 1").select("band", "leader.*")
+    buckets = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = entries.join(buckets.select("band"), "band", "left_semi").checkpoint()
-    led = (
-        shared.alias("x").join(buckets.alias("y"), "band")
-        .where((F.col("y.class_id") < F.col("x.class_id")) & _could_match("x", "y", percent))
-        .select(F.col("y.class_id").alias("a"), F.col("x.class_id").alias("b")).distinct().checkpoint()
-    )
-    links = _confirmed(led, docs, width, percent).checkpoint()
-    groups = connected_components(links, "a", "b")
-    grouped = shared.join(groups, shared["class_id"] == groups["node"], "left").select(
-        "band", "class_id", "n_shingles", "sketch", F.coalesce("component", "class_id").alias("component")
-    )
+    pair = [F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")]
+    apart = (F.col("x.component") != F.col("y.component")) & _could_match("x", "y", percent)
+    links, tried, grouped = None, None, shared.withColumn("component", F.col("class_id"))
+    for turn in count():
+        # Another leader each time, until few of a round's comparisons find a new link.
+        leaders = grouped.groupBy("band").agg(
+            F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), "class_id", "n_shingles", "sketch", "component")).alias("leader")
+        ).select("band", "leader.*")
+        led = grouped.alias("x").join(leaders.alias("y"), "band").where(apart).select(*pair).distinct()
+        led = (led if tried is None else led.join(tried, ["a", "b"], "left_anti")).checkpoint()
+        found = _confirmed(led, docs, width, percent).checkpoint()
+        tried = led if tried is None else tried.unionByName(led)
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links, "a", "b")
+        grouped = shared.join(groups, shared["class_id"] == groups["node"], "left").select(
+            *shared.columns, F.coalesce("component", "class_id").alias("component")
+        ).checkpoint()
+        if found.count() * 20 <= led.count():
+            break
     mixed = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = grouped.join(mixed.select("band"), "band", "left_semi")
-    rest = (
-        apart.alias("x").join(apart.alias("y"), "band")
-        .where((F.col("x.class_id") < F.col("y.class_id")) & (F.col("x.component") != F.col("y.component")) & _could_match("x", "y", percent))
-        .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct().join(led, ["a", "b"], "left_anti").checkpoint()
-    )
+    left = grouped.join(mixed.select("band"), "band", "left_semi")
+    rest = left.alias("x").join(left.alias("y"), "band").where((F.col("x.class_id") < F.col("y.class_id")) & apart).select(*pair).distinct()
+    rest = rest.join(tried, ["a", "b"], "left_anti").checkpoint()
     links = links.unionByName(_confirmed(rest, docs, width, percent)).unionByName(copies.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(links, "a", "b")
     component = F.coalesce("component", "doc_id")
