@@ -32,6 +32,7 @@ from .words import mix, shingle_sets, text_chunks
 UNIVERSE = 1 << 20
 BANDS, ROWS = 16, 3
 SKETCH_BITS = 1024
+MAX_BROADCAST_IDS = 1_000_000
 
 
 @cache
@@ -96,22 +97,30 @@ def _shingles(width: int):
     return run
 
 
-def _could_match(a: str, b: str, percent: int) -> Column:
-    """Sizes and sketches that leave a similarity of ``percent`` possible."""
+def _close_sizes(percent: int) -> Column:
+    """Set sizes of x and y that leave a similarity of ``percent`` possible."""
+    return F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
+
+
+def _close_sketches(percent: int) -> Column:
+    """Whether the sketches of x and y differ in no more bits than such sets' may."""
     share = percent / 100
     expected = SKETCH_BITS * (1 - share) / 2
     most = int(expected + 4 * (expected * (1 + share) / 2) ** 0.5) + 1
-    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (small * 100 >= large * percent) & (apart <= most)
+    return sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0)) <= most
+
+
+def _only(frame: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``frame`` whose ``doc_id`` is in ``ids``; a bounded number of ids spares a shuffle of ``frame``."""
+    ids = ids.distinct().checkpoint()
+    return frame.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingles(width), "doc_id long, shingles array<long>")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set"))
+    own = _only(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    left = own.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set"))
+    right = own.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set"))
     shared = F.size(F.array_intersect("left_set", "right_set")).cast("long")
     union = F.size("left_set") + F.size("right_set") - shared
     return pairs.join(left, "a").join(right, "b").where(shared * 100 >= union * percent).select("a", "b")
@@ -136,20 +145,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     copies = filled.join(classes.select("content", "n_shingles", "class_id"), ["content", "n_shingles"]).select("doc_id", "class_id")
-    entries = classes.select("class_id", "n_shingles", "sketch", F.explode("bands").alias("band"))
+    entries = classes.select("class_id", "n_shingles", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = entries.join(buckets.select("band"), "band", "left_semi").checkpoint()
+    sets = _only(docs, shared.select(F.col("class_id").alias("doc_id"))).mapInArrow(_shingles(width), "doc_id long, shingles array<long>").checkpoint()
     pair = [F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")]
-    apart = (F.col("x.component") != F.col("y.component")) & _could_match("x", "y", percent)
+    apart = (F.col("x.component") != F.col("y.component")) & _close_sizes(percent)
     links, tried, grouped = None, None, shared.withColumn("component", F.col("class_id"))
     for turn in count():
         # Another leader each time, until few of a round's comparisons find a new link.
         leaders = grouped.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), "class_id", "n_shingles", "sketch", "component")).alias("leader")
+            F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), "class_id", "n_shingles", "component")).alias("leader")
         ).select("band", "leader.*")
         led = grouped.alias("x").join(leaders.alias("y"), "band").where(apart).select(*pair).distinct()
         led = (led if tried is None else led.join(tried, ["a", "b"], "left_anti")).checkpoint()
-        found = _confirmed(led, docs, width, percent).checkpoint()
+        found = _confirmed(led, sets, percent).checkpoint()
         tried = led if tried is None else tried.unionByName(led)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links, "a", "b")
@@ -159,10 +169,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         if found.count() * 20 <= led.count():
             break
     mixed = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    left = grouped.join(mixed.select("band"), "band", "left_semi")
-    rest = left.alias("x").join(left.alias("y"), "band").where((F.col("x.class_id") < F.col("y.class_id")) & apart).select(*pair).distinct()
+    left = grouped.join(mixed.select("band"), "band", "left_semi").join(classes.select("class_id", "sketch"), "class_id")
+    rest = left.alias("x").join(left.alias("y"), "band").where((F.col("x.class_id") < F.col("y.class_id")) & apart & _close_sketches(percent)).select(*pair).distinct()
     rest = rest.join(tried, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(_confirmed(rest, docs, width, percent)).unionByName(copies.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b")))
+    links = links.unionByName(_confirmed(rest, sets, percent)).unionByName(copies.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(links, "a", "b")
     component = F.coalesce("component", "doc_id")
     return prints.join(groups, prints["doc_id"] == groups["node"], "left").select(
