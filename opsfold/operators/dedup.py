@@ -22,6 +22,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsfold.sinks.target import shared_folder
+
 
 def _and(conds: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
@@ -80,17 +82,17 @@ def number_rows(
     Rows are range-partitioned on (group, order) and sorted inside each task, so
     even a group holding a third of the table is split across tasks.  Each task's
     share of a group is counted, the counts of earlier tasks are summed on that
-    small table, and the offset is joined back on (group, task).
+    small table, and the offset is joined back on (group, task).  Counts and rows
+    are read from one written copy, since ranges are sampled anew when planned twice.
     """
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + [c.asc_nulls_first() for c in order_cols]
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # shuffle, so both reads of it (counts and rows) see the same task ids.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_folder(df.sparkSession)
     ranged = (
-        df.repartitionByRange(tasks, *sort_exprs)
+        df.repartitionByRange(*sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
     )
     counts = ranged.groupBy(*group_cols, "_pid").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")

@@ -27,9 +27,15 @@ def unnest_nested(
     return unnest_array(staged, "_child", pos_col, elem_col, outer)
 
 
+def _list_of(text: F.Column, element: T.DataType) -> F.Column:
+    parsed = F.from_json(text, T.ArrayType(element), {"mode": "FAILFAST"})
+    problem = F.concat(F.lit("not a JSON array: "), F.substring(text, 1, 100))
+    return F.when(text.isNull() | text.rlike(r"^\s*\["), parsed).otherwise(F.raise_error(problem))
+
+
 def parse_json_array(column: str, element: T.DataType) -> F.Column:
     """Parse JSON text into an array; text that is not a JSON array raises."""
-    return F.from_json(F.col(column), T.ArrayType(element), {"mode": "FAILFAST"})
+    return _list_of(F.col(column), element)
 
 
 def flatten_json(
@@ -56,6 +62,6 @@ def flatten_json_nested(
     child = F.col(parent_elem).getField(child_field)
     field_type = df.select(child.alias("_c")).schema["_c"].dataType
     if isinstance(field_type, T.StringType):
-        child = F.from_json(child, T.ArrayType(element), {"mode": "FAILFAST"})
+        child = _list_of(child, element)
     staged = df.withColumn("_child", child)
     return unnest_array(staged, "_child", pos_col, elem_col, outer)

@@ -1,11 +1,10 @@
-"""Per-group quantiles with a bounded rank error, exact where a group is small.
-
-A group of at most ``small_group_rows`` values is collected (bounded) and sorted,
-so its quantiles are exact; the value returned lies inside both the interpolated
-and the order-statistic definitions of the quantile band [q - tol, q + tol] when
-the two overlap, and inside the order-statistic band otherwise.  Larger groups use ``percentile_approx``, a mergeable sketch whose
-rank error (n / accuracy) is far inside the band, so no group is ever gathered into
-one task whole.
+"""Exact per-group quantiles, by the same method at every group size.
+
+The values of all groups are numbered in order over many tasks, so no group is gathered
+into one.  Only the few ranks that the quantiles need are then brought together.  A
+result lies inside both the interpolated and the order-statistic definitions of the
+quantile band [q - tol, q + tol] when the two overlap, and inside the order-statistic
+band otherwise.
 """
 
 from __future__ import annotations
@@ -16,9 +15,11 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .dedup import number_rows
+
 
 def _at(arr: Column, pos: Column) -> Column:
-    return F.element_at(arr, pos.cast("int"))
+    return F.element_at(arr, pos.cast("long"))
 
 
 def _continuous(arr: Column, n: Column, p: float) -> Column:
@@ -41,8 +42,7 @@ def _banded(arr: Column, n: Column, q: float, tol: float) -> Column:
     """The interpolated quantile, moved into the order-statistic band when it lies outside.
 
     Where the interpolated and order-statistic bands overlap the result is in both;
-    where they do not (tiny groups), it follows the order-statistic definition,
-    as ``percentile_approx`` does for large groups.
+    where they do not (tiny groups), it follows the order-statistic definition.
     """
     center = _continuous(arr, n, q)
     d_lo, d_hi = _discrete(arr, n, q - tol), _discrete(arr, n, q + tol)
@@ -53,32 +53,23 @@ def _banded(arr: Column, n: Column, q: float, tol: float) -> Column:
     return F.when(lo <= hi, both).otherwise(ranks_only)
 
 
+def _ranks(n: Column, p: float) -> list[Column]:
+    """The ranks that ``_continuous`` and ``_discrete`` read for ``p``."""
+    p = min(max(p, 0.0), 1.0)
+    low = F.floor(F.lit(p) * (n - F.lit(1)))
+    return [low + 1, F.least(low + 2, n), F.least(F.greatest(F.ceil(F.lit(p) * n), F.lit(1)), n)]
+
+
 def group_quantiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value: str,
-    quantiles: Sequence[float],
-    names: Sequence[str],
-    tolerance: float = 0.01,
-    small_group_rows: int = 100_000,
-    accuracy: int = 10_000,
+    df: DataFrame, group_cols: Sequence[str], value: str, quantiles: Sequence[float], names: Sequence[str], tolerance: float = 0.01
 ) -> DataFrame:
     """One row per group (NULL keys form groups) with a column per requested quantile (double)."""
     vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    small_keys = sizes.where(F.col("_n") <= small_group_rows).select(
-        *[F.col(g).alias(f"_g_{g}") for g in group_cols], "_n"
-    )
-    on = reduce(lambda a, b: a & b, [vals[g].eqNullSafe(small_keys[f"_g_{g}"]) for g in group_cols])
-    small_rows = vals.join(small_keys, on, "left_semi")
-    large_rows = vals.join(small_keys, on, "left_anti")
-
-    small = small_rows.groupBy(*group_cols).agg(
-        F.array_sort(F.collect_list("_v")).alias("_arr"), F.count(F.lit(1)).alias("_n")
-    )
-    small = small.select(
-        *group_cols, *[_banded(F.col("_arr"), F.col("_n"), q, tolerance).alias(n) for q, n in zip(quantiles, names)]
-    )
-    large = large_rows.groupBy(*group_cols).agg(F.percentile_approx("_v", list(quantiles), accuracy).alias("_q"))
-    large = large.select(*group_cols, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
-    return small.unionByName(large)
+    numbered = number_rows(vals, group_cols, [F.col("_v")], "_rank").checkpoint()
+    sizes = numbered.groupBy(*group_cols).agg(F.max("_rank").alias("_n"))
+    sizes = sizes.select(*[F.col(g).alias(f"_g_{i}") for i, g in enumerate(group_cols)], "_n")
+    on = reduce(lambda a, b: a & b, [numbered[g].eqNullSafe(sizes[f"_g_{i}"]) for i, g in enumerate(group_cols)])
+    needed = F.array(*[r.cast("long") for q in quantiles for p in (q - tolerance, q, q + tolerance) for r in _ranks(F.col("_n"), p)])
+    few = numbered.join(sizes, on).where(F.array_contains(needed, F.col("_rank")))
+    by_rank = few.groupBy(*group_cols, "_n").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_by_rank"))
+    return by_rank.select(*group_cols, *[_banded(F.col("_by_rank"), F.col("_n"), q, tolerance).alias(n) for q, n in zip(quantiles, names)])

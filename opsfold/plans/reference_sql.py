@@ -293,9 +293,9 @@ FROM so GROUP BY ALL
 ORDER_VALUE_IN_BASE_CURRENCY_SQL = f"""
 WITH so AS ({U['sale_orders']})
 SELECT brand, store, strftime(order_date, '%Y-%m') AS month, count(*) AS items,
-       sum(CASE WHEN exchange_currency_code = 'USD' AND exchange_currency_rate <> 0
+       sum(CASE WHEN exchange_currency_code = 'USD' AND exchange_currency_rate <> 0 AND (Currency = 'USD' OR exchange_currency_rate <> 1)
                 THEN CAST(SellingPrice AS DOUBLE) / CAST(exchange_currency_rate AS DOUBLE) END) AS selling_value_base,
-       count(*) FILTER (WHERE NOT coalesce(exchange_currency_code = 'USD' AND exchange_currency_rate <> 0, false)) AS unconverted_items
+       count(*) FILTER (WHERE NOT coalesce(exchange_currency_code = 'USD' AND exchange_currency_rate <> 0 AND (Currency = 'USD' OR exchange_currency_rate <> 1), false)) AS unconverted_items
 FROM so GROUP BY ALL
 """
 
@@ -359,8 +359,8 @@ FROM a FULL OUTER JOIN b ON a.facility = b.facility AND a.sku = b.sku WHERE coal
 
 ORDER_FULFILMENT_FUNNEL_SQL = f"""
 WITH so AS ({U['sale_orders']}), inv AS ({U['invoices']}), sp AS ({U['shipping_packages']}), ri AS ({U['return_invoices']}),
-o AS (SELECT DISTINCT brand, store, DisplayOrderCode AS ord FROM so WHERE DisplayOrderCode IS NOT NULL)
-SELECT brand, store, count(*) AS orders,
+o AS (SELECT DISTINCT brand, store, DisplayOrderCode AS ord FROM so)
+SELECT brand, store, count(ord) AS orders,
   count(*) FILTER (WHERE EXISTS (SELECT 1 FROM inv WHERE inv.brand = o.brand AND inv.store = o.store AND inv.OrderNo = o.ord)) AS invoiced,
   count(*) FILTER (WHERE EXISTS (SELECT 1 FROM so s JOIN sp ON sp.brand = s.brand AND sp.store = s.store AND sp.SaleOrderCode = s.SaleOrderCode
                                  WHERE s.brand = o.brand AND s.store = o.store AND s.DisplayOrderCode = o.ord)) AS packed,

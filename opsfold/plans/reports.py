@@ -54,8 +54,11 @@ def order_value_in_base_currency(sale_orders: DataFrame, base_currency: str = "U
     A rate row reads "one unit of the base currency is ``value`` units of the order
     currency", so the base amount is the selling price divided by the rate.  Rows
     without a base-currency rate (or with a zero rate) are counted, not converted.
+    A day's rate without a value is attached as 1; another currency at 1 is
+    therefore taken as a row without a rate.
     """
     converted = (F.col("exchange_currency_code") == F.lit(base_currency)) & (F.col("exchange_currency_rate") != F.lit(0))
+    converted = converted & ((F.col("Currency") == F.lit(base_currency)) | (F.col("exchange_currency_rate") != F.lit(1)))
     amount = F.when(converted, F.col("SellingPrice").cast("double") / F.col("exchange_currency_rate").cast("double"))
     return sale_orders.groupBy("brand", "store", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("items"),
@@ -279,7 +282,7 @@ def order_fulfilment_funnel(
 ) -> DataFrame:
     """Per tenant: current orders, and how many were invoiced, packed and returned."""
     tenant = ["brand", "store"]
-    orders = sale_orders.where(F.col("DisplayOrderCode").isNotNull()).select(*tenant, F.col("DisplayOrderCode").alias("order")).distinct()
+    orders = sale_orders.select(*tenant, F.col("DisplayOrderCode").alias("order")).distinct()
     invoiced = invoices.select(*tenant, F.col("OrderNo").alias("order")).distinct().withColumn("_inv", F.lit(1))
     returned = return_invoices.select(*tenant, F.col("DisplayOrderCode").alias("order")).distinct().withColumn("_ret", F.lit(1))
     order_codes = sale_orders.where(F.col("DisplayOrderCode").isNotNull()).select(
@@ -293,7 +296,7 @@ def order_fulfilment_funnel(
         .join(returned, [*tenant, "order"], "left")
     )
     return flagged.groupBy(*tenant).agg(
-        F.count(F.lit(1)).alias("orders"),
+        F.count("order").alias("orders"),
         F.count("_inv").alias("invoiced"),
         F.count("_pack").alias("packed"),
         F.count("_ret").alias("returned"),

@@ -30,8 +30,9 @@ PARTITION_COL = "_partition_day"
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for tables that jobs write: ``spark.checkpoint.dir``.
 
-    Read from the session; only when the session names none (a local run or a
-    test) is a fresh folder made and registered as the checkpoint folder.
+    Read from the session.  When it names none, a local run gets a fresh folder,
+    registered as the checkpoint folder; on a cluster, where a folder of one machine
+    would scatter tables over the workers' disks, that is an error.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -39,6 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     made = tempfile.mkdtemp(prefix="opsfold-")
     spark.sparkContext.setCheckpointDir(made)
     return made

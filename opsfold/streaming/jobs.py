@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opsfold.config import UnifyConfig
 from opsfold.feeds import LATEST_UPDATE, RUNTIME, FeedSpec
-from opsfold.plans.loads import _version_columns, drop_stale_groups
+from opsfold.plans.loads import RUNTIME, _version_columns, drop_stale_groups
 from opsfold.plans.quality import freshness_from_counts
 from opsfold.plans.unify import unify
 from opsfold.sinks.target import FeedTarget
@@ -53,8 +53,8 @@ def stream_upsert_feed(
         if not target.exists():
             target.overwrite(updates)
             return
-        if spec.dedup == LATEST_UPDATE:
-            updates = drop_stale_groups(updates, target.read(), spec.merge_keys, _version_columns(spec))
+        version = _version_columns(spec) if spec.dedup == LATEST_UPDATE else [RUNTIME]
+        updates = drop_stale_groups(updates, target.read(), spec.merge_keys, version)
         target.replace_groups(updates)
 
     query = (

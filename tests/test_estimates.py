@@ -96,12 +96,12 @@ def test_lag_quantiles_per_tenant(spark, sf001):
             _assert_in_band(getattr(got[k], name), values, qv)
 
 
-def test_large_groups_use_the_sketch_and_stay_in_band(spark):
+def test_groups_of_all_sizes_stay_in_band(spark):
     from opsfold.operators.quantiles import group_quantiles
 
     rows = [("big", float(i % 997)) for i in range(20_000)] + [("small", float(i)) for i in range(7)] + [(None, 1.0), (None, None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in group_quantiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"], small_group_rows=1000).collect()}
+    got = {r.g: r for r in group_quantiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"]).collect()}
     for g in ("big", "small", None):
         values = [v for k, v in rows if k == g and v is not None]
         _assert_in_band(got[g].p50, values, 0.5)

@@ -225,3 +225,36 @@ def test_conversion_off_keeps_both_fallbacks(spark, sf001):
     off = unify(FEEDS["sale_orders"], store.read("raw_sale_orders"), UnifyConfig(currency_conversion=False), store.read("exchange_rates"))
     bad = off.where((F.col("exchange_currency_rate") != 1) | ~F.col("exchange_currency_code").eqNullSafe(F.col("Currency")))
     assert bad.count() == 0
+
+
+def test_number_rows_does_not_depend_on_shuffle_reuse(spark):
+    df = spark.range(120_000).selectExpr("id % 3 AS g", "id % 50000 AS a", "uuid() AS extra")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = number_rows(df, ["g"], [F.col("a")], "seq")
+        row = got.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("seq").alias("d"), F.max("seq").alias("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert [(r.n, r.d, r.m) for r in row] == [(40_000, 40_000, 40_000)] * 3
+
+
+def test_json_text_that_is_no_list_is_an_error(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import types as T
+
+    from opsfold.operators.nested import flatten_json
+
+    element = T.StructType([T.StructField("sku", T.StringType())])
+    for text in ('{"sku":"a"}', ""):
+        with pytest.raises(PySparkException):
+            flatten_json(spark.createDataFrame([(text,)], "t string"), "t", element, "pos", "item").collect()
+
+
+def test_shared_folder_is_never_made_up_on_a_cluster():
+    from types import SimpleNamespace as Made
+
+    from opsfold.sinks.target import shared_folder
+
+    context = Made(getConf=lambda: {}, getCheckpointDir=lambda: None, master="spark://head:7077")
+    with pytest.raises(ValueError):
+        shared_folder(Made(sparkContext=context))
