@@ -17,6 +17,7 @@ from opsfold.llm.near_duplicates import near_duplicates
 from opsfold.llm.neighbours import nearest_neighbours
 from opsfold.llm.pages import extract_pages
 from opsfold.llm.personal_data import find_spans, personal_data, train_tagger
+from opsfold.llm.queries import document_personal_data
 from opsfold.llm.scoring import HiddenMarkovModel, score_texts
 from opsfold.llm.sharding import assign_shards, lookup_table
 from opsfold.llm.tagging import Tagger
@@ -194,6 +195,24 @@ def test_personal_data(spark):
     assert train_tagger(docs.where("doc_id = 3")) is None
 
 
+def test_personal_data_of_a_table(spark, tmp_path):
+    # Addresses made up for the test.
+    rows = [(1, "write to ann@example.org or bob@example.org from 10.0.0.1"), (2, None), (3, "nothing here")]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    assert [(found[i]["n_email"], found[i]["n_ip"], found[i]["n_card"], found[i]["n_phone"]) for i in (1, 2, 3)] == [(2, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+    assert found[1]["spans"] == "email:9:24,email:28:43,ip:49:57"
+
+
+def test_near_duplicates_among_documents_that_quote_one_passage(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, 60)
+    rows = [(i, f"{passage} {sentence(rng, 25)}") for i in range(60)]
+    rows += [(100 + i, f"{t} end") for i, t in rows[:5]]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame(spark, rows)).collect()}
+    assert found == {i: i % 100 for i, _ in rows}
+
+
 def test_mix(spark):
     assert share_out([100, 100, 0], [1, 9, 5], 3) == [20.0, 180.0, 0.0]
     assert share_out([10, 190], [5, 1], 3) == [30.0, 170.0]
