@@ -21,6 +21,7 @@ from .words import mix, text_chunks
 
 SHINGLE, BANDS, ROWS = 8, 8, 3
 PERCENT = 80
+MAX_BROADCAST_LINES = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C55)
 
 
@@ -88,14 +89,24 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, data, bounds in text_chunks(batch.column("words")):
+def _alike(percent: int):
+    """Keep the pairs of lines whose full shingle sets reach the similarity."""
+
+    def sets(lines: pa.Array) -> Iterator[np.ndarray]:
+        for _, data, bounds in text_chunks(lines):
             runs = _runs(data, bounds[:-1], bounds[1:])
-            sets = [np.unique(runs[a : max(b - SHINGLE + 1, a + 1)]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
-            values = pa.array(np.concatenate(sets).view(np.int64))
-            yield pa.record_batch({"line": batch.column("line").slice(row, len(sets)), "shingles": pa.ListArray.from_arrays(offsets, values)})
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                yield np.unique(runs[a : max(b - SHINGLE + 1, a + 1)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for left, right in zip(sets(batch.column("left_words")), sets(batch.column("right_words")), strict=True):
+                shared = len(np.intersect1d(left, right, assume_unique=True))
+                near.append(shared * 100 >= (len(left) + len(right) - shared) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return run
 
 
 def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -106,16 +117,16 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = rows.select("row", "text").mapInArrow(_lines, "row long, place long, line long, bands array<long>, words string")
     firsts = found.groupBy("line").agg(F.min(F.struct("row", "place")).alias("first"))
     bucket = Window.partitionBy("band").orderBy("line")
-    entries = found.select("line", F.explode("bands").alias("band")).distinct()
+    entries = found.groupBy("line").agg(F.first("bands").alias("bands")).select("line", F.explode("bands").alias("band"))
     beside = entries.select(F.col("line").alias("b"), F.lag("line").over(bucket).alias("before"), F.first("line").over(bucket).alias("first")).where("first <> b")
     near = beside.select("b", F.explode(F.array("before", "first")).alias("a")).distinct().checkpoint()
-    wanted = near.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    sets = found.select("line", "words").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words"))
-    sets = sets.mapInArrow(_line_sets, "line long, shingles array<long>").checkpoint()
-    pairs = near.join(sets.select(F.col("line").alias("a"), F.col("shingles").alias("left_set")), "a")
-    pairs = pairs.join(sets.select(F.col("line").alias("b"), F.col("shingles").alias("right_set")), "b")
-    shared = F.size(F.array_intersect("left_set", "right_set"))
-    links = pairs.where(shared * 100 >= (F.size("left_set") + F.size("right_set") - shared) * percent).select("a", "b")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("line")).distinct().checkpoint()
+    # A bounded number of lines to compare spares a shuffle of all lines' text.
+    wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_LINES else wanted
+    words = found.select("line", "words").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words")).checkpoint()
+    pairs = near.join(words.select(F.col("line").alias("a"), F.col("words").alias("left_words")), "a")
+    pairs = pairs.join(words.select(F.col("line").alias("b"), F.col("words").alias("right_words")), "b")
+    links = pairs.mapInArrow(_alike(percent), "a long, b long")
     groups = connected_components(links, "a", "b").checkpoint()
     # The first line of each component stays, and the first of each line that has no link.
     grouped = firsts.join(groups, firsts["line"] == groups["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
