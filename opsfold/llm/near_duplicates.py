@@ -9,6 +9,7 @@
    thousands of copies costs thousands of comparisons.  The links found are contracted to
    components, and other leaders follow until they link little more.  Only then are
    classes of a bucket that are still in different components compared with each other.
+   Classes with too many shingles of their own to be near any other take no part.
 4. Every comparison that the sketches don't rule out is confirmed on the full sets.
 
 A pair at the threshold shares a band with probability 0.9998, and its 1024-bit sketches
@@ -33,6 +34,7 @@ UNIVERSE = 1 << 20
 BANDS, ROWS = 16, 3
 SKETCH_BITS = 1024
 MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_SHINGLES = 2_000_000
 
 
 @cache
@@ -97,9 +99,23 @@ def _shingles(width: int):
     return run
 
 
-def _close_sizes(percent: int) -> Column:
-    """Set sizes of x and y that leave a similarity of ``percent`` possible."""
-    return F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
+def _with_common(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``common``, how many of a class's shingles others have too; without classes where these are too few for a link.
+
+    No similarity exceeds the share of common shingles, so documents that only quote the
+    same passage leave here, before they are compared with each other.
+    """
+    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    single = held.groupBy("shingle").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("holders")).where("holders = 1")
+    own = single.groupBy("class_id").agg(F.count(F.lit(1)).alias("own"))
+    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    return entries.join(own, "class_id", "left").withColumn("common", common).where(F.col("common") * 100 >= F.col("n_shingles") * percent).drop("own")
+
+
+def _common_enough(percent: int) -> Column:
+    """Whether x and y reach the similarity if all common shingles of the one with fewer are the other's."""
+    shared = F.least("x.common", "y.common")
+    return shared * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - shared) * percent
 
 
 def _close_sketches(percent: int) -> Column:
@@ -117,10 +133,16 @@ def _only(frame: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+    """The pairs (a, b) whose full shingle sets reach the similarity.
+
+    Sets that are small in all go to every task, so that a document in many pairs isn't sent once for each.
+    """
     own = _only(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    total = own.agg(F.sum(F.size("shingles"))).first()[0] or 0
     left = own.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set"))
     right = own.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set"))
+    if total <= MAX_BROADCAST_SHINGLES:
+        left, right = F.broadcast(left), F.broadcast(right)
     shared = F.size(F.array_intersect("left_set", "right_set")).cast("long")
     union = F.size("left_set") + F.size("right_set") - shared
     return pairs.join(left, "a").join(right, "b").where(shared * 100 >= union * percent).select("a", "b")
@@ -149,13 +171,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     buckets = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = entries.join(buckets.select("band"), "band", "left_semi").checkpoint()
     sets = _only(docs, shared.select(F.col("class_id").alias("doc_id"))).mapInArrow(_shingles(width), "doc_id long, shingles array<long>").checkpoint()
+    shared = _with_common(shared, sets, percent).checkpoint()
     pair = [F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")]
-    apart = (F.col("x.component") != F.col("y.component")) & _close_sizes(percent)
+    apart = (F.col("x.component") != F.col("y.component")) & _common_enough(percent)
     links, tried, grouped = None, None, shared.withColumn("component", F.col("class_id"))
     for turn in count():
         # Another leader each time, until few of a round's comparisons find a new link.
         leaders = grouped.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), "class_id", "n_shingles", "component")).alias("leader")
+            F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), "class_id", "n_shingles", "common", "component")).alias("leader")
         ).select("band", "leader.*")
         led = grouped.alias("x").join(leaders.alias("y"), "band").where(apart).select(*pair).distinct()
         led = (led if tried is None else led.join(tried, ["a", "b"], "left_anti")).checkpoint()
@@ -169,8 +192,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         if found.count() * 20 <= led.count():
             break
     mixed = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    left = grouped.join(mixed.select("band"), "band", "left_semi").join(classes.select("class_id", "sketch"), "class_id")
-    rest = left.alias("x").join(left.alias("y"), "band").where((F.col("x.class_id") < F.col("y.class_id")) & apart & _close_sketches(percent)).select(*pair).distinct()
+    left = grouped.join(mixed.select("band"), "band", "left_semi").join(classes.select("class_id", "bands", "sketch"), "class_id")
+    # A pair that shares several bands is made in the first of them only.
+    once = (F.col("x.class_id") < F.col("y.class_id")) & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band"))
+    rest = left.alias("x").join(left.alias("y"), "band").where(apart & _close_sketches(percent) & once).select(*pair)
     rest = rest.join(tried, ["a", "b"], "left_anti").checkpoint()
     links = links.unionByName(_confirmed(rest, sets, percent)).unionByName(copies.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(links, "a", "b")
