@@ -94,8 +94,10 @@ def incremental_load(
     source the target has never seen is read in full.  The filter runs before
     dedup, so it reaches the Parquet scan.  Each touched key's rows are replaced
     as a group; for feeds versioned by business time, a group older than the
-    stored one is ignored.  Only touched day partitions are rewritten.
+    stored one is ignored.  Only touched day partitions are rewritten.  A raw table
+    whose schema does not conform stops the load before anything is written.
     """
+    assert_conforming(spec, raw, name_column=config.name_column)
     if not target.exists():
         full_load(target, unify(spec, raw, config, rates))
         return LoadReport(spec.name, None, None, None)

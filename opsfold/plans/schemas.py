@@ -52,9 +52,9 @@ def check_schema(spec: FeedSpec, df: DataFrame, table: str | None = None, name_c
     return SchemaCheck(table or spec.raw_table, missing, extra, mistyped, prefix)
 
 
-def assert_conforming(spec: FeedSpec, df: DataFrame, table: str | None = None) -> None:
+def assert_conforming(spec: FeedSpec, df: DataFrame, table: str | None = None, name_column: str = "source_table") -> None:
     """Stop a feed load whose raw table lacks a column or carries a wrong type."""
-    check = check_schema(spec, df, table)
+    check = check_schema(spec, df, table, name_column)
     if not check.conforms:
         raise SchemaMismatch(
             f"{check.table}: missing {check.missing_columns}, mistyped {check.mistyped_columns}"

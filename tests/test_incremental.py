@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from opsfold.feeds import FEEDS
 from opsfold.plans import queries as q
+from opsfold.plans.loads import feed_target, incremental_load, scratch_database
+from opsfold.plans.schemas import SchemaMismatch
 from tests.support import rows_of_spark
 
 IGNORE = ("_last_updated", "_run_id")
@@ -45,3 +48,12 @@ def test_stream_freshness_equals_batch(spark, sf001):
     got = q.stream_feed_freshness(spark, sf001)
     want = q.feed_freshness_by_source(spark, sf001)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+def test_incremental_load_stops_at_a_wrong_type(spark, sf001):
+    spec = FEEDS["shelf_inventory"]
+    raw = spark.read.parquet(f"{sf001}/{spec.raw_table}.parquet")
+    target = feed_target(spark, spec, scratch_database(spark))
+    with pytest.raises(SchemaMismatch):
+        incremental_load(target, spec, raw.withColumn("Quantity", raw["Quantity"].cast("string")))
+    assert not target.exists()
