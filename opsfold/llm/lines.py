@@ -2,14 +2,17 @@
 
 A line is compared by its character 8-shingles, letter case and white space at its ends
 apart.  Equal lines are brought together by their hash.  MinHash signatures of the rest are
-cut into bands; within a band's bucket, sorted, each line is compared with the first and with the one
-before it, exactly and on the full sets.  The components of these links, found by distributed
-union-find, keep one line each: the first one, by document and place.
+cut into bands.  Within a band's bucket all lines are compared with a leader, exactly and on
+the full sets, and the links found are contracted to components by distributed union-find.
+Lines that are still in different components then meet ever more leaders, until every line
+of the bucket has been one.  Every component keeps one line: the first one, by document and
+place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,10 @@ from .words import mix, text_chunks
 
 SHINGLE, BANDS, ROWS = 8, 8, 3
 PERCENT = 80
+#: Every turn has so many times the leaders of the one before.
+LEADERS = 16
 MAX_BROADCAST_LINES = 1_000_000
+MAX_BROADCAST_BYTES = 64_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C55)
 
 
@@ -92,44 +98,84 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _alike(percent: int):
     """Keep the pairs of lines whose full shingle sets reach the similarity."""
 
-    def sets(lines: pa.Array) -> Iterator[np.ndarray]:
+    def sets(lines: pa.Array) -> list[np.ndarray]:
+        found = []
         for _, data, bounds in text_chunks(lines):
             runs = _runs(data, bounds[:-1], bounds[1:])
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                yield np.unique(runs[a : max(b - SHINGLE + 1, a + 1)])
+            found += [np.unique(runs[a : max(b - SHINGLE + 1, a + 1)]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = []
-            for left, right in zip(sets(batch.column("left_words")), sets(batch.column("right_words")), strict=True):
-                shared = len(np.intersect1d(left, right, assume_unique=True))
-                near.append(shared * 100 >= (len(left) + len(right) - shared) * percent)
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            if not batch.num_rows:
+                continue
+            # The set of a line in many pairs of the batch is made once.
+            (a, left), (b, right) = (np.unique(batch.column(side).to_numpy(), return_index=True) for side in "ab")
+            left, right = sets(batch.column("left_words").take(pa.array(left))), sets(batch.column("right_words").take(pa.array(right)))
+            at, to = np.searchsorted(a, batch.column("a").to_numpy()), np.searchsorted(b, batch.column("b").to_numpy())
+            near = np.zeros(batch.num_rows, dtype=bool)
+            order = np.argsort(at, kind="stable")
+            for pairs in np.split(order, np.flatnonzero(np.diff(at[order])) + 1):
+                own, others = left[at[pairs[0]]], [right[i] for i in to[pairs]]
+                sizes = np.array([len(x) for x in others])
+                every = np.concatenate(others)
+                same = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+                shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes) - sizes)
+                near[pairs] = shared * 100 >= (len(own) + sizes - shared) * percent
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return run
 
 
+def _line_groups(entries: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+    """Components (``node``, ``component``) of lines linked by the similarity, among those that share a bucket.
+
+    ``entries`` has a row (``line``, ``band``, ``bands``) for each line and bucket, ``words`` the text of each ``line``.
+    """
+    left, right = (words.select(F.col("line").alias(a), F.col("words").alias(b)) for a, b in (("a", "left_words"), ("b", "right_words")))
+    if (words.agg(F.sum(F.octet_length("words") + 16)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        left, right = F.broadcast(left), F.broadcast(right)
+    groups = None
+    members = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
+    largest = members.agg(F.max("members")).first()[0] or 0
+    # A line leads once as many leaders are wanted as its place among the bucket's lines, by a hash, says.
+    place = F.pmod(F.xxhash64("line", "band"), F.lit(1 << 30)) / (1 << 30) * F.col("members")
+    left_over = entries.join(members, "band").select("line", "band", "bands", place.alias("place"), F.col("line").alias("component")).checkpoint()
+    for turn in count():
+        wanted = LEADERS**turn
+        x, y = left_over.alias("x"), left_over.where(F.col("place") < wanted).alias("y")
+        apart = (F.col("x.component") != F.col("y.component")) & ((F.col("x.place") >= wanted) | (F.col("x.line") < F.col("y.line")))
+        # A pair that shares several buckets is compared in the first of them only.
+        once = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")
+        pairs = x.join(y, "band").where(apart & once).select(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
+        links = pairs.join(left, "a").join(right, "b").select("a", "b", "left_words", "right_words").mapInArrow(_alike(percent), "a long, b long")
+        if groups is not None:
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = connected_components(links, "a", "b").checkpoint()
+        if wanted >= largest:
+            return groups
+        left_over = left_over.where(F.col("place") >= wanted).drop("component").join(groups.withColumnRenamed("node", "line"), "line", "left")
+        left_over = left_over.withColumn("component", F.coalesce("component", "line")).checkpoint()
+
+
 def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """For texts (``row``, an integer in which they are ordered, and ``text``) the places from 0 of lines that occur before.
 
     One row (``row``, ``removed``) for each text that has any.
     """
-    found = rows.select("row", "text").mapInArrow(_lines, "row long, place long, line long, bands array<long>, words string")
-    firsts = found.groupBy("line").agg(F.min(F.struct("row", "place")).alias("first"))
-    bucket = Window.partitionBy("band").orderBy("line")
-    entries = found.groupBy("line").agg(F.first("bands").alias("bands")).select("line", F.explode("bands").alias("band"))
-    beside = entries.select(F.col("line").alias("b"), F.lag("line").over(bucket).alias("before"), F.first("line").over(bucket).alias("first")).where("first <> b")
-    near = beside.select("b", F.explode(F.array("before", "first")).alias("a")).distinct().checkpoint()
-    wanted = near.select(F.explode(F.array("a", "b")).alias("line")).distinct().checkpoint()
+    read = rows.select("row", "text").mapInArrow(_lines, "row long, place long, line long, bands array<long>, words string")
+    found = read.select("row", "place", "line", "bands").checkpoint()
+    lines = found.groupBy("line").agg(F.min(F.struct("row", "place")).alias("first"), F.first("bands").alias("bands"))
+    entries = lines.select("line", "bands", F.explode("bands").alias("band"))
+    buckets = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    entries = entries.join(buckets.select("band"), "band", "left_semi").checkpoint()
+    wanted = entries.select("line").distinct().checkpoint()
     # A bounded number of lines to compare spares a shuffle of all lines' text.
     wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_LINES else wanted
-    words = found.select("line", "words").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words")).checkpoint()
-    pairs = near.join(words.select(F.col("line").alias("a"), F.col("words").alias("left_words")), "a")
-    pairs = pairs.join(words.select(F.col("line").alias("b"), F.col("words").alias("right_words")), "b")
-    links = pairs.mapInArrow(_alike(percent), "a long, b long")
-    groups = connected_components(links, "a", "b").checkpoint()
+    words = read.select("line", "words").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words")).checkpoint()
+    groups = _line_groups(entries, words, percent)
     # The first line of each component stays, and the first of each line that has no link.
-    grouped = firsts.join(groups, firsts["line"] == groups["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
+    grouped = lines.join(groups, lines["line"] == groups["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
     return found.select("row", "place").join(kept, ["row", "place"], "left_anti").groupBy("row").agg(F.collect_list("place").alias("removed"))
 

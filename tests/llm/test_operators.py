@@ -235,3 +235,13 @@ def test_repeated_lines(spark):
     rows = [(1, f"{line}\nfirst one of its own\n\nab"), (2, f"second words here\n {line} \n\nab\ncd"), (3, near.upper()), (4, None), (5, "")]
     found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in deduplicate_lines(frame(spark, rows).coalesce(1)).collect()}
     assert found == {1: (rows[0][1], 4, 0), 2: ("second words here\n\ncd", 5, 2), 3: ("", 1, 1), 4: (None, 0, 0), 5: ("", 1, 0)}
+
+
+def test_repeated_lines_among_many_of_one_template(spark):
+    rng = random.Random(8)
+    template, rows = sentence(rng, 30).split(), []
+    for i in range(60):
+        line = " ".join([*template[:15], f"{rng.choice(WORDS)}{100 + i}{rng.choice(WORDS)}", *template[15:]])
+        rows += [(i, line), (1000 + i, f"{line} end")]
+    found = {r["doc_id"]: r["n_removed"] for r in deduplicate_lines(frame(spark, sorted(rows)).coalesce(1), 95).collect()}
+    assert found == {i: int(i >= 1000) for i, _ in rows}
