@@ -1,11 +1,11 @@
 """Mix sources to target weights with a low-discrepancy schedule of equal-token blocks.
 
 Every source gets a target share of all tokens by its weight, at most ``max_epochs`` times
-what it has; what a source cannot take is shared out again.  The mix is a row of slots of
-``block`` tokens.  Slot i lies at the i-th van der Corput point of [0, 1), and the source
-whose stretch of the cumulative weights holds that point fills it, so that every part of
-the mix is close to the target shares.  A source's slots, ranked, take its blocks in turn:
-its documents in shuffled order, cut into stretches of ``block`` tokens.
+what it has; what a source cannot take is shared out again.  A source's documents in
+shuffled order are cut into equal blocks of about ``block`` words.  The mix takes all blocks
+as often as they fit into the target.  For the rest it takes blocks in van der Corput order,
+so that every part of the source is equally present, and of the last one only as many words
+as are still missing.
 """
 
 from __future__ import annotations
@@ -53,13 +53,13 @@ def share_out(sizes: list[int], weights: list[float], max_epochs: float) -> list
                 targets[i] = left * weights[i] / total
             break
         for i in full:
-            targets[i] = max_epochs * sizes[i]
+            targets[i] = float(max_epochs * sizes[i])
             left -= targets[i]
         open_ -= full
     return targets
 
 
-def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3, block: int = BLOCK, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3, block: int = BLOCK, seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``source``): what the mix takes of it.
 
     Sources in code-point order, NULL last, have the weights of ``cycle`` in turn.  ``size``
@@ -67,39 +67,41 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3), max_epoch
     share of it, ``taken`` the words that the mix takes, repeats counted.  NULL and empty
     texts have size 0 and nothing is taken.  No row is taken more than ``max_epochs`` times.
     The order depends on ids, texts and ``seed`` alone, so another run gives the same mix;
-    equal rows may change places with each other.
+    equal rows may change places with each other.  Columns named in ``keep`` are carried along.
     """
-    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("shuffle")).checkpoint()
+    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("shuffle"), *keep).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")).collect()  # one row per source
     sources.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8", "surrogatepass")))
     sizes = [r["source_size"] for r in sources]
     targets = share_out(sizes, [cycle[i % len(cycle)] for i in range(len(sources))], max_epochs)
     total = sum(sizes)
     if not total:
-        return sized.select("doc_id", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("taken"))
+        return sized.select("doc_id", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("taken"), *keep)
     spark = docs.sparkSession
-    plan, edge = [], 0.0
+    plan = []
     for i, (r, target) in enumerate(zip(sources, targets, strict=True)):
-        plan.append((i, r["source"], r["source_size"], target, edge, edge + target / total, -(-r["n"] // GROUP_ROWS)))
-        edge += target / total
-    plan = F.broadcast(spark.createDataFrame(plan, "place int, name string, source_size long, target double, low double, high double, groups long"))
-
-    # The schedule: slot i at the i-th van der Corput point, the binary digits of i mirrored.
-    slots = max(1, round(total / block))
-    digits = max(1, (slots - 1).bit_length())
-    point = F.conv(F.reverse(F.lpad(F.bin("id"), digits, "0")), 2, 10).cast("double") / float(1 << digits)
-    schedule = spark.range(slots).select("id", (F.col("id") / GROUP_ROWS).cast("long").alias("stretch"), point.alias("point"))
-    schedule = schedule.join(plan, (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high"))).select("id", "stretch", "place", "source_size", F.lit(1).alias("one"))
-    ranked = running_start(schedule, ["place"], "stretch", ["id"], "one", "rank")
-    blocks = F.ceil(F.col("source_size") / block)
-    epoch = F.floor(F.col("rank") / blocks)
-    uses = ranked.where(epoch < max_epochs).groupBy("place", (F.col("rank") % blocks).alias("block")).agg(F.count(F.lit(1)).alias("times"))
+        passes, rest = divmod(round(target), max(r["source_size"], 1))
+        blocks = max(1, round(r["source_size"] / block))
+        plan.append((i, r["source"], r["source_size"], target, passes, rest, blocks, (blocks - 1).bit_length(), -(-r["n"] // GROUP_ROWS)))
+    most = max(r[7] for r in plan)
+    plan = F.broadcast(spark.createDataFrame(plan, "place int, name string, source_size long, target double, passes long, rest long, blocks long, digits int, groups long"))
+
+    # The schedule: the binary digits of the turn, mirrored, are the block's number.
+    schedule = spark.range(1 << most).join(plan.where("source_size > 0"), F.expr("id < shiftleft(1L, digits)"))
+    mirrored = F.when(F.col("digits") == 0, F.lit(0)).otherwise(F.conv(F.reverse(F.lpad(F.bin("id"), F.col("digits"), F.lit("0"))), 2, 10)).cast("long")
+    schedule = schedule.withColumn("block", mirrored).where("block < blocks").select(
+        "place", "id", (F.col("id") / GROUP_ROWS).cast("long").alias("stretch"), "block", "rest",
+        F.expr("block * source_size div blocks").alias("from"), F.expr("(block + 1) * source_size div blocks - block * source_size div blocks").alias("length"),
+    )
+    scheduled = running_start(schedule, ["place"], "stretch", ["id"], "length", "ahead")
+    uses = scheduled.where("ahead < rest").select("place", "block", "from", (F.col("from") + F.least("length", F.col("rest") - F.col("ahead"))).alias("to"))
 
     # The documents of each source in shuffled order, cut into the same blocks.
     placed = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumn("part", F.pmod("shuffle", F.col("groups")))
     placed = running_start(placed, ["place"], "part", ["shuffle", "doc_id", "size"], "size", "start").withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block)
+    first, last = (F.expr(f"(({x} + 1) * blocks - 1) div source_size") for x in ("start", "(start + size - 1)"))
     pieces = placed.where("size > 0").select("row", "place", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
-    inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest(F.col("start"), F.col("block") * block)
-    taken = pieces.join(uses, ["place", "block"]).groupBy("row").agg(F.sum(inside * F.col("times")).cast("long").alias("taken"))
-    return placed.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    inside = F.greatest(F.least(F.col("start") + F.col("size"), F.col("to")) - F.greatest("start", "from"), F.lit(0))
+    extra = pieces.join(uses, ["place", "block"]).groupBy("row").agg(F.sum(inside).alias("extra"))
+    taken = (F.col("passes") * F.col("size") + F.coalesce("extra", F.lit(0))).cast("long").alias("taken")
+    return placed.join(extra, "row", "left").select("doc_id", "size", "source_size", "target", taken, *keep)

@@ -245,3 +245,12 @@ def test_repeated_lines_among_many_of_one_template(spark):
         rows += [(i, line), (1000 + i, f"{line} end")]
     found = {r["doc_id"]: r["n_removed"] for r in deduplicate_lines(frame(spark, sorted(rows)).coalesce(1), 95).collect()}
     assert found == {i: int(i >= 1000) for i, _ in rows}
+
+
+def test_mix_meets_the_targets_of_small_sources(spark):
+    rng = random.Random(9)
+    sizes = {"a": 30_000, "b": 2_100, "c": 500}
+    rows = [(i, sentence(rng, 50), s) for s, n in sizes.items() for i in range(n // 50)]
+    found = mix_sources(frame(spark, rows, "doc_id long, text string, source string"), cycle=(1, 5, 9), keep=("source",))
+    sums = found.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    assert len(sums) == 3 and all(abs(r["taken"] - r["target"]) <= 0.5 for r in sums)
