@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opsfold.llm.decontamination import benchmark_leaks
 from opsfold.llm.language import accepted, identify, train_language_model
-from opsfold.llm.mixing import mix_sources
+from opsfold.llm.mixing import mix_sources, n_words
 from opsfold.llm.near_duplicates import near_duplicates
 from opsfold.llm.queries import SHARDS
 from opsfold.llm.sharding import assign_shards
@@ -28,37 +28,44 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.where(accepted(identify(model, F.col("text"))))
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a key of each row that stays the same for all uses of the result."""
+    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of every group, and one row of each repeated id.
+    """Keep the document with the least id of every group.
 
+    Rows that repeat an id are copies only if their texts are near duplicates or both blank.
     Documents without an id stay.
     """
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        return left
-    one = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(one)
+    keyed = with_row_keys(docs.orderBy("doc_id"))
+    own = keyed.where("doc_id is not null")
+    dropped = near_duplicates(own.select(F.col("_row").alias("doc_id"), "text")).where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    blank = own.where(n_words(F.col("text")) == 0).select("doc_id", "_row")
+    first = blank.groupBy("doc_id").agg(F.min("_row").alias("_first"))
+    dropped = dropped.unionByName(blank.join(first, "doc_id").where("_row > _first").select("_row"))
+    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold an item of the benchmark, each row by its own text."""
+    keyed = with_row_keys(docs)
+    leaks = benchmark_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come close to their target shares.
 
     A document appears as often as the mix takes it, rounded to whole copies by a hash of
-    its id, so that the expected number of words is the mix's.
+    its id and text, so that the expected number of words is the mix's.
     """
-    taken = mix_sources(docs).where("doc_id is not null and taken > 0").groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).alias("_copies"))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(41)), F.lit(1_000_000)) / 1_000_000
-    taken = taken.withColumn("_copies", F.floor(F.col("_copies") + part).cast("int")).where("_copies > 0")
-    mixed = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return mixed.select(*docs.columns)
+    keyed = with_row_keys(docs)
+    taken = mix_sources(keyed, keep=("_row",)).where("taken > 0").select("_row", (F.col("taken") / F.col("size")).alias("_copies"))
+    part = F.pmod(F.xxhash64("doc_id", "text", F.lit(41)), F.lit(1_000_000)) / 1_000_000
+    mixed = keyed.join(taken, "_row").withColumn("_copies", F.floor(F.col("_copies") + part).cast("int")).where("_copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_duplicates, mix_to_weights
 from opsfold.llm.components import connected_components
 from opsfold.llm.decontamination import benchmark_leaks
 from opsfold.llm.language import accepted, identify, train_language_model
@@ -254,3 +255,15 @@ def test_mix_meets_the_targets_of_small_sources(spark):
     found = mix_sources(frame(spark, rows, "doc_id long, text string, source string"), cycle=(1, 5, 9), keep=("source",))
     sums = found.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
     assert len(sums) == 3 and all(abs(r["taken"] - r["target"]) <= 0.5 for r in sums)
+
+
+def test_pipeline_keeps_documents_without_an_id_and_other_texts_of_one_id(spark):
+    rng = random.Random(10)
+    texts = [sentence(rng, 30) for _ in range(6)]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (1, texts[2], "a"), (1, texts[3], "a"), (1, texts[3], "a"), (2, texts[4], "a"), (3, texts[4], "a"), (4, "", "a"), (4, None, "a")]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    kept = keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.where("text <> ''").collect()) == sorted([(0, texts[0]), (0, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4])])
+    assert kept.where("doc_id = 4").count() == 1
+    mixed = mix_to_weights(spark, docs.where("text <> ''"), "")
+    assert sorted(r["text"] for r in mixed.collect()) == sorted(t for _, t, _ in rows if t)
