@@ -59,8 +59,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    return assign_shards(_table(spark, folder, "documents").select("doc_id", "source", "n_chars"), SHARDS)
+    """Every document, whole, with its shard."""
+    return assign_shards(_table(spark, folder, "documents"), SHARDS)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

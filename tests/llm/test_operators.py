@@ -18,7 +18,7 @@ from opsfold.llm.near_duplicates import near_duplicates
 from opsfold.llm.neighbours import nearest_neighbours
 from opsfold.llm.pages import extract_pages
 from opsfold.llm.personal_data import find_spans, personal_data, train_tagger
-from opsfold.llm.queries import document_personal_data
+from opsfold.llm.queries import document_personal_data, document_shards
 from opsfold.llm.scoring import HiddenMarkovModel, score_texts
 from opsfold.llm.sharding import assign_shards, lookup_table
 from opsfold.llm.tagging import Tagger
@@ -267,3 +267,9 @@ def test_pipeline_keeps_documents_without_an_id_and_other_texts_of_one_id(spark)
     assert kept.where("doc_id = 4").count() == 1
     mixed = mix_to_weights(spark, docs.where("text <> ''"), "")
     assert sorted(r["text"] for r in mixed.collect()) == sorted(t for _, t, _ in rows if t)
+
+
+def test_shards_hold_whole_documents(spark, tmp_path):
+    frame(spark, [(1, "some text", "en")], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = document_shards(spark, str(tmp_path)).collect()
+    assert row[:3] == (1, "some text", "en") and row["shard"].startswith("shard-")
