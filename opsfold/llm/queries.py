@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsfold.sinks.target import shared_folder
+
+from .archives import read_archives, record_figures, write_archives
 from .decontamination import benchmark_leaks
 from .language import identify, train_language_model
 from .lines import deduplicate_lines
@@ -13,6 +18,7 @@ from .near_duplicates import near_duplicates
 from .neighbours import nearest_neighbours
 from .pages import extract_pages
 from .personal_data import KINDS, personal_data, train_tagger
+from .phrases import collocations
 from .scoring import score_texts
 from .sharding import assign_shards
 
@@ -90,3 +96,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much the mix of sources takes of every document."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is found in web archives written from the whole table."""
+    archives = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    pages = _table(spark, folder, "pages")
+    write_archives(pages.select(F.col("page_id").cast("long").alias("id"), "url", F.col("html").alias("payload")), archives)
+    return record_figures(read_archives(spark, archives)).withColumnRenamed("id", "page_id")
