@@ -24,6 +24,8 @@ from opsfold.plans.loads import scratch_database
 PIECE_MARKS = "[.,;:!?\n\x0b\x0c\r]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 1_000_000
+# Off, Spark merges relations bucketed by text on text and position as they lie.
+SHUFFLE_BY_WHOLE_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def _placed_words(text: Column) -> Column:
@@ -69,6 +71,16 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, best: int =
     text has no words, a NULL language is ``und``, repeated rows count as often as they occur,
     and other columns are ignored.  Without frequent phrases the result is empty.
     """
+    spark = docs.sparkSession
+    whole_key = spark.conf.get(SHUFFLE_BY_WHOLE_KEY)
+    spark.conf.set(SHUFFLE_BY_WHOLE_KEY, "false")
+    try:
+        return _mined(docs, least, longest, best, absorbed_percent)
+    finally:
+        spark.conf.set(SHUFFLE_BY_WHOLE_KEY, whole_key)
+
+
+def _mined(docs: DataFrame, least: int, longest: int, best: int, absorbed_percent: int) -> DataFrame:
     spark = docs.sparkSession
     database = scratch_database(spark, "phrases")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
