@@ -99,7 +99,7 @@ def _mined(docs: DataFrame, least: int, longest: int, best: int, absorbed_percen
     words = stored(words.withColumn("id", F.monotonically_increasing_id()).withColumn("words", F.array("id")), "words")
 
     codes = broadcast_if_bounded(forms.join(words, ["lang", "phrase"]).select("lang", "word", "id"), BROADCAST_ROWS)
-    placed = texts.withColumn("text_no", F.monotonically_increasing_id()).repartition(buckets, "text_no")
+    placed = texts.withColumn("text_no", F.monotonically_increasing_id()).repartition(buckets, "text_no").sortWithinPartitions("text_no")
     placed = placed.select("text_no", "lang", _placed_words(F.col("text"))).join(codes, ["lang", "word"])
     single = stored(placed.select("text_no", "pos", "id"), "places_1", sorted_by_place=True)
 
