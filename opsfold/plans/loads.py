@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 from typing import Iterable, Sequence
 
@@ -17,7 +17,7 @@ from opsfold.feeds import FEEDS, LATEST_UPDATE, RUNTIME, SOURCE, FeedSpec
 from opsfold.plans.schemas import assert_conforming
 from opsfold.plans.unify import unify
 from opsfold.sinks.target import FeedTarget, ensure_database
-from opsfold.sources.raw import RawStore, feed_name_filter, normalize_loader_columns
+from opsfold.sources.raw import RawStore, feed_name_filter, normalize_loader_columns, scan_feed
 
 
 def feed_target(spark: SparkSession, spec: FeedSpec, database: str, table: str | None = None) -> FeedTarget:
@@ -75,10 +75,14 @@ def drop_stale_groups(updates: DataFrame, stored: DataFrame, keys: Sequence[str]
 
 @dataclass
 class LoadReport:
+    """What an incremental load found and did."""
+
     feed: str
-    cutoff: int | None
-    partitions_rewritten: int | None
-    partitions_dropped: int | None
+    source_tables: int = 0
+    new_sources: int = 0
+    cutoff: int = 0
+    rows_read: int = 0
+    rows: int = 0
 
 
 def incremental_load(
@@ -91,46 +95,33 @@ def incremental_load(
     """Upsert the rows that changed since the target's newest batch, less the look-back.
 
     The cutoff and the set of sources already loaded come from the target; a
-    source the target has never seen is read in full.  The filter runs before
-    dedup, so it reaches the Parquet scan.  Each touched key's rows are replaced
-    as a group; for feeds versioned by business time, a group older than the
-    stored one is ignored.  Only touched day partitions are rewritten.  A raw table
-    whose schema does not conform stops the load before anything is written.
+    source the target has never seen is read in full, and rows without a batch
+    runtime are never read.  The filter runs before dedup, so it reaches the
+    Parquet scan.  Each touched key's rows are replaced as a group; for feeds
+    versioned by business time, a group older than the stored one is ignored.
+    Only touched day partitions are rewritten.  A raw table whose schema does not
+    conform stops the load before anything is written.
     """
     assert_conforming(spec, raw, name_column=config.name_column)
+    known, cutoff = [], 0
+    if target.exists():
+        stored = target.read()
+        cutoff = lookback_cutoff(stored, config.lookback_ms)
+        known = [r[0] for r in stored.select(SOURCE).distinct().collect()]
+    runtime, name = F.col(RUNTIME), F.col(config.name_column)
+    sources = scan_feed(normalize_loader_columns(raw), spec, config.name_column).groupBy(name.alias("name")).agg(
+        F.count(F.when(~name.isin(known) | (runtime >= cutoff), runtime)).alias("read")
+    ).collect()
+    report = LoadReport(spec.name, len(sources), sum(r.name not in known for r in sources), cutoff, sum(r.read for r in sources))
+    updates = unify(spec, raw, config, rates, cutoff=cutoff, known_sources=known, number_lines=True)
     if not target.exists():
-        full_load(target, unify(spec, raw, config, rates))
-        return LoadReport(spec.name, None, None, None)
-    stored = target.read()
-    cutoff = lookback_cutoff(stored, config.lookback_ms)
-    known = [r[0] for r in stored.select(SOURCE).distinct().collect()]
-    updates = unify(spec, raw, config, rates, cutoff=cutoff, known_sources=known)
-    if spec.dedup == LATEST_UPDATE:
-        updates = drop_stale_groups(updates, stored, spec.merge_keys, _version_columns(spec))
-    result = target.replace_groups(updates)
-    return LoadReport(spec.name, cutoff, result.get("partitions_rewritten"), result.get("partitions_dropped"))
-
-
-def two_run_load(
-    spark: SparkSession,
-    spec: FeedSpec,
-    raw: DataFrame,
-    first_run_before: int,
-    config: UnifyConfig = UnifyConfig(),
-    rates: DataFrame | None = None,
-    database: str | None = None,
-    first_run_filter=None,
-) -> DataFrame:
-    """Full load of the rows delivered before ``first_run_before`` (epoch ms), then an
-    incremental load over everything; returns the target after the second run."""
-    raw = normalize_loader_columns(raw)
-    target = feed_target(spark, spec, database or scratch_database(spark), f"{spec.name}_{uuid.uuid4().hex[:6]}")
-    first = raw.where(F.col(RUNTIME) < F.lit(first_run_before))
-    if first_run_filter is not None:
-        first = raw.where(first_run_filter)
-    full_load(target, unify(spec, first, config, rates))
-    incremental_load(target, spec, raw, config, rates)
-    return target.read()
+        full_load(target, updates)
+    elif report.rows_read:
+        if spec.dedup == LATEST_UPDATE:
+            updates = drop_stale_groups(updates, stored, spec.merge_keys, _version_columns(spec))
+        target.replace_groups(updates)
+    report.rows = target.read().count()
+    return report
 
 
 # ---------------------------------------------------------------- run every feed
@@ -182,7 +173,7 @@ def unify_all(
         raw = store.read(spec.raw_table)
         assert_conforming(spec, raw)
         target = feed_target(spark, spec, database)
-        full_load(target, unify(spec, raw, config, rates if spec.exchange_rates else None))
+        full_load(target, unify(spec, raw, config, rates if spec.exchange_rates else None, number_lines=True))
         return (feed, n_sources, target.read().count())
 
     # Feeds are independent: their Spark jobs are submitted from a few driver threads
@@ -190,3 +181,38 @@ def unify_all(
     with ThreadPoolExecutor(max_workers=max(1, parallel_feeds)) as pool:
         report = list(pool.map(load, chosen))
     return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+INCREMENTAL_REPORT = "feed string, source_tables long, new_sources long, cutoff long, rows_read long, rows long"
+
+
+def incremental_load_all(
+    spark: SparkSession,
+    store: RawStore,
+    database: str,
+    config: UnifyConfig = UnifyConfig(),
+    feeds: Sequence[str] | None = None,
+    rates_table: str = "exchange_rates",
+    parallel_feeds: int = 4,
+) -> DataFrame:
+    """The scheduled run: bring every enabled feed's target in ``database`` up to date.
+
+    The landing folder is listed anew, so a table delivered since the last run joins its
+    feed by name and is read in full.  All load state is in the targets, which are named
+    after their feeds.  Returns one row per feed: its source tables, those new to the
+    target, the cutoff, and the rows read and stored.  A feed without sources is reported
+    with zeros; one whose sources do not fit its report stops the run.
+    """
+    tables = store.tables()
+    rates = store.read(rates_table) if rates_table in tables else None
+
+    def load(feed: str) -> LoadReport:
+        spec = FEEDS[feed]
+        raw = store.read_feed(spec, tables, config.name_column)
+        if raw is None or scan_feed(raw, spec, config.name_column).isEmpty():
+            return LoadReport(feed)
+        return incremental_load(feed_target(spark, spec, database), spec, raw, config, rates if spec.exchange_rates else None)
+
+    chosen = [f for f in (feeds or list(FEEDS)) if config.feed_enabled(f)]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_feeds)) as pool:
+        return spark.createDataFrame([astuple(r) for r in pool.map(load, chosen)], INCREMENTAL_REPORT)

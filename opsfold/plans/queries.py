@@ -17,7 +17,7 @@ from opsfold.config import UnifyConfig
 from opsfold.feeds import FEEDS, RAW_TABLES, RUNTIME, SOURCE, FeedSpec, literal_spec
 from opsfold.operators import nested
 from opsfold.plans import quality, reports
-from opsfold.plans.loads import feed_target, full_load, scratch_database, two_run_load, unify_all
+from opsfold.plans.loads import feed_target, full_load, scratch_database, unify_all
 from opsfold.plans.schemas import assert_conforming
 from opsfold.plans.unify import unify
 from opsfold.sinks.target import FeedTarget
@@ -25,9 +25,6 @@ from opsfold.sources.raw import RawStore
 
 CONFIG = UnifyConfig()
 
-# First incremental test run: batches delivered before 2024-07-01 00:00:00 UTC.
-FIRST_RUN_BEFORE_MS = 1_719_792_000_000
-
 
 def _store(spark: SparkSession, raw_dir: str) -> RawStore:
     return RawStore(spark, raw_dir)
@@ -50,7 +47,7 @@ def load_feed(spark: SparkSession, spec: FeedSpec, raw: DataFrame, rates: DataFr
     """Full load of one feed into a fresh target; returns the stored rows."""
     assert_conforming(spec, raw)
     target = feed_target(spark, spec, scratch_database(spark))
-    full_load(target, unify(spec, raw, CONFIG, rates))
+    full_load(target, unify(spec, raw, CONFIG, rates, number_lines=True))
     return target.read()
 
 
@@ -112,6 +109,26 @@ def unify_goods_receipts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _load(spark, raw_dir, "goods_receipts")
 
 
+def unify_courier_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current order items brought back by couriers."""
+    return _load(spark, raw_dir, "courier_returns")
+
+
+def unify_putaways(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current moves of stock onto shelves."""
+    return _load(spark, raw_dir, "putaways")
+
+
+def unify_gatepasses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current moves of stock out of warehouses."""
+    return _load(spark, raw_dir, "gatepasses")
+
+
+def unify_vendor_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current price and lead time of every vendor's products."""
+    return _load(spark, raw_dir, "vendor_items")
+
+
 # ---------------------------------------------------------- alternative-grain loads
 def literal_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Invoices numbered across every batch before old batches are dropped."""
@@ -128,63 +145,6 @@ def literal_reverse_pickups(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _load(spark, raw_dir, "reverse_pickups", literal_spec("reverse_pickups"))
 
 
-# ------------------------------------------------------------- incremental loads
-def _two_runs(spark: SparkSession, raw_dir: str, feed: str, first_run_filter=None) -> DataFrame:
-    spec = FEEDS[feed]
-    store = _store(spark, raw_dir)
-    rates = store.read("exchange_rates") if spec.exchange_rates else None
-    return two_run_load(
-        spark, spec, store.read(spec.raw_table), FIRST_RUN_BEFORE_MS, CONFIG, rates, first_run_filter=first_run_filter
-    )
-
-
-def incremental_load_sale_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Sale orders kept current by incremental upsert: one row per item, with the day's rate."""
-    return _two_runs(spark, raw_dir, "sale_orders")
-
-
-def incremental_load_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "invoices")
-
-
-def incremental_load_shipping_packages(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "shipping_packages")
-
-
-def incremental_load_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "inventory")
-
-
-def incremental_load_item_master(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "item_master")
-
-
-def incremental_load_purchase_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "purchase_orders")
-
-
-def incremental_load_goods_receipts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "goods_receipts")
-
-
-def incremental_load_return_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "return_invoices")
-
-
-def incremental_load_reverse_pickups(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "reverse_pickups")
-
-
-def incremental_load_shelf_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _two_runs(spark, raw_dir, "shelf_inventory")
-
-
-def backfill_new_source(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Shipping packages loaded without one tenant's tables, then incrementally with them:
-    the unseen sources are read in full despite the look-back."""
-    return _two_runs(spark, raw_dir, "shipping_packages", first_run_filter=~F.col("source_table").startswith("Ardent_"))
-
-
 # ----------------------------------------------------------- runs and discovery
 def unify_all_feeds(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full load of every enabled feed, reporting sources found and rows written per feed."""

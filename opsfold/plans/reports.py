@@ -88,8 +88,7 @@ def order_invoice_reconciliation(sale_orders: DataFrame, invoices: DataFrame) ->
         "brand", "store", F.col("DisplayOrderCode").alias("order_code"), F.col("ItemSKUCode").alias("sku")
     ).agg(F.count(F.lit(1)).alias("ordered_items"))
     invoiced = (
-        current_rows(invoices)
-        .where(~F.coalesce(F.col("InvoiceCancelled"), F.lit(False)))
+        invoices.where(~F.coalesce(F.col("InvoiceCancelled"), F.lit(False)))
         .groupBy(
             F.col("brand").alias("i_brand"),
             F.col("store").alias("i_store"),

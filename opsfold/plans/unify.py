@@ -24,6 +24,7 @@ from typing import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opsfold.config import UnifyConfig
 from opsfold.feeds import (
@@ -44,19 +45,24 @@ from opsfold.sources.raw import normalize_loader_columns, scan_feed
 
 
 def lookback_filter(df: DataFrame, cutoff: int, known_sources: Iterable[str] | None = None) -> DataFrame:
-    """Incremental read: rows with runtime >= cutoff (inclusive; NULL runtime never passes),
-    plus every row of a source not in ``known_sources``."""
+    """Incremental read: rows with runtime >= cutoff (inclusive), and the older rows of a source
+    not in ``known_sources``; a NULL runtime never passes."""
     cond = F.col(RUNTIME) >= F.lit(cutoff)
     if known_sources is not None:
-        cond = cond | ~F.col(SOURCE).isin(list(known_sources))
+        cond = cond | (~F.col(SOURCE).isin(list(known_sources)) & F.col(RUNTIME).isNotNull())
     return df.where(cond)
 
 
 def _typed_raw(spec: FeedSpec, df: DataFrame, name_column: str) -> DataFrame:
-    """Select the columns the feed needs, name column first; missing loader columns are NULL."""
+    """Select the columns the feed needs, name column first; missing loader columns are NULL.
+
+    A number column keeps its type, which may be wider than the report's.
+    """
+    numbers = {f.name.lower() for f in df.schema if isinstance(f.dataType, T.NumericType)}
     cols = [F.col(name_column).alias(SOURCE)]
     for n, code in spec.columns:
-        cols.append(F.col(n).cast(TYPE_CODES[code]).alias(n) if code not in ("", "t") else F.col(n))
+        as_is = code in ("", "t") or (code in ("d", "l") and n.lower() in numbers)
+        cols.append(F.col(n).alias(n) if as_is else F.col(n).cast(TYPE_CODES[code]).alias(n))
     present = {c.lower() for c in df.columns}
     for n in LOADER_COLUMNS:
         cols.append(F.col(n) if n.lower() in present else F.lit(None).cast("string" if n == "_loader_user_id" else "long").alias(n))
@@ -94,12 +100,15 @@ def unify(
     cutoff: int | None = None,
     known_sources: Iterable[str] | None = None,
     now: _dt.datetime | None = None,
+    number_lines: bool = False,
 ) -> DataFrame:
     """Unified rows of one feed from a raw table (or a union of raw tables).
 
     ``rates`` enables the exchange-rate columns for feeds that carry them (the
     columns are present either way).  ``cutoff``/``known_sources`` make it an
     incremental read.  ``now`` pins ``_last_updated`` for repeatable output.
+    ``number_lines`` adds ``_seq_id`` to feeds that number their lines, as loads do: it
+    sorts and writes the kept rows at once, while everything else is only planned.
     """
     name_col = config.name_column
     df = normalize_loader_columns(raw)
@@ -107,10 +116,11 @@ def unify(
     df = _typed_raw(spec, df, name_col)
     if cutoff is not None:
         df = lookback_filter(df, cutoff, known_sources)
-    if spec.sequence_order and spec.sequence_before_dedup:
+    number_lines = number_lines and bool(spec.sequence_order)
+    if number_lines and spec.sequence_before_dedup:
         df = _sequence(spec, df)
     df = dedup(spec, df)
-    if spec.sequence_order and not spec.sequence_before_dedup:
+    if number_lines and not spec.sequence_before_dedup:
         df = _sequence(spec, df)
     if spec.exchange_rates:
         day = F.to_date(parse_timestamp(spec.rate_time_column))
@@ -118,10 +128,12 @@ def unify(
         df = attach_exchange_rate(
             df, use, day, spec.currency_column, config.base_currency, config.max_broadcast_rate_rows
         )
-    return project(spec, df, config, now)
+    return project(spec, df, config, now, number_lines)
 
 
-def project(spec: FeedSpec, df: DataFrame, config: UnifyConfig, now: _dt.datetime | None = None) -> DataFrame:
+def project(
+    spec: FeedSpec, df: DataFrame, config: UnifyConfig, now: _dt.datetime | None = None, numbered: bool = False
+) -> DataFrame:
     """Output columns in feed order: tenant, business columns, rates, loader, audit, sequence, source."""
     name = F.col(SOURCE)
     brand, store = tenant_columns(config, name)
@@ -141,7 +153,7 @@ def project(spec: FeedSpec, df: DataFrame, config: UnifyConfig, now: _dt.datetim
     out += [F.col(c) for c in LOADER_COLUMNS]
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     out += [stamp.alias("_last_updated"), F.lit(config.run_id).alias("_run_id")]
-    if spec.sequence_order:
+    if numbered:
         out.append(F.col("_seq_id"))
     out.append(name.alias(SOURCE))
     return df.select(*out)

@@ -5,13 +5,14 @@ feed's partition timestamp (a derived ``_partition_day`` column) and clustered
 inside each file by the feed's cluster column, so row-group statistics prune
 lookups by that column.
 
-Writes go through Spark's table writer only: a full load overwrites the table; an
-upsert stages the new content of the touched partitions as a table of its own,
-overwrites exactly those partitions from it (dynamic partition overwrite) and
-drops the partitions whose last rows moved elsewhere.  An unpartitioned target
-is replaced as a whole from its staged copy.  Plain Parquet has no transactions:
-loads are single-writer, and a failed upsert is repaired by re-running it, since
-the staged copy is complete before the target is touched.
+New content is always written beside the old, in a folder of its own, and the
+table is pointed at it once it is complete: a write that fails leaves every
+stored row where it was.  An unpartitioned table changes its location in one
+step.  An upsert of a partitioned table moves only the day partitions that hold
+an update or a replaced row; the table notes the folder before they move, so the
+next load finishes a switch that was interrupted.  Loads are single-writer.
+Folders of earlier content stay behind for readers that still use them; remove
+them when none does.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_COL = "_partition_day"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
+SWITCHING = "opsfold.switching"  # table property: folder of an upsert whose partitions are being switched
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -112,12 +115,24 @@ class FeedTarget:
         return df.repartitionByRange(tasks, *exprs).sortWithinPartitions(*exprs)
 
     # -- writing ---------------------------------------------------------------------
+    def _new_folder(self) -> str:
+        location = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        return f"{location}/{self.table}-{uuid.uuid4().hex[:12]}"
+
     def overwrite(self, df: DataFrame) -> None:
         """Full load: replace the whole table with ``df``."""
-        writer = self._clustered(self._with_partition(df)).write.format("parquet").mode("overwrite")
+        new = f"`{self.database}`.`{self.table}__{uuid.uuid4().hex[:12]}`"
+        writer = self._clustered(self._with_partition(df)).write.format("parquet").option("path", self._new_folder())
         if self.partition_by:
             writer = writer.partitionBy(PARTITION_COL)
-        writer.saveAsTable(self.name)
+        writer.saveAsTable(new)
+        old = None
+        if self.exists():
+            old = f"`{self.database}`.`{self.table}__{uuid.uuid4().hex[:12]}`"
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {old}")
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.name}")
+        if old:
+            self.spark.sql(f"DROP TABLE {old}")
 
     def _stage(self, df: DataFrame) -> str:
         """Write ``df`` as a staging table in the target's database; returns its name."""
@@ -125,62 +140,71 @@ class FeedTarget:
         df.write.format("parquet").mode("overwrite").saveAsTable(staging)
         return staging
 
-    def _drop_staging(self, *tables: str) -> None:
-        """Drop staging tables this upsert made (managed tables: their files go with them)."""
-        for t in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {t}")
-
     def replace_groups(self, updates: DataFrame) -> dict:
         """Upsert: replace every stored row whose key occurs in ``updates`` by the update rows.
 
         Keys compare NULL-safe; a key's rows are replaced as a group.  Only the day
         partitions holding an update row or a replaced row are rewritten, and a
         partition left without rows is dropped.  Returns counts for reporting.
-        The partition overwrite sets the session's partition overwrite mode for its
-        duration, so run one upsert at a time per session.
         """
         if not self.exists():
             self.overwrite(updates)
-            return {"rows_written": None, "partitions_rewritten": None, "partitions_dropped": 0}
+            return {"partitions_rewritten": None, "partitions_dropped": 0}
+        self.finish_switch()
         stored = self._stored()
         # The update plan (an incremental dedup) is evaluated once, into a staging table;
         # the touched-day list, the layout sample and the rewrite all read that copy.
-        staged_updates = self._stage(self._with_partition(updates))
-        incoming = self.spark.table(staged_updates)
-        touched_keys = incoming.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
-        replaced = stored.join(touched_keys, _null_safe_keys(stored, touched_keys, self.keys, "_u_"), "left_semi")
-        survivors = stored.join(touched_keys, _null_safe_keys(stored, touched_keys, self.keys, "_u_"), "left_anti")
-        columns = stored.columns
-        if not self.partition_by:
-            staged = self._stage(survivors.unionByName(incoming.select(*columns)))
-            self.spark.table(staged).select(*columns).write.insertInto(self.name, overwrite=True)
-            self._drop_staging(staged, staged_updates)
-            return {"partitions_rewritten": 0, "partitions_dropped": 0}
-        days = (
-            incoming.select(PARTITION_COL).unionByName(replaced.select(PARTITION_COL)).distinct().collect()
-        )
-        touched = [r[0] for r in days]
+        staged = self._stage(self._with_partition(updates))
+        try:
+            incoming = self.spark.table(staged)
+            touched_keys = incoming.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
+            same_key = _null_safe_keys(stored, touched_keys, self.keys, "_u_")
+            survivors = stored.join(touched_keys, same_key, "left_anti")
+            content = survivors.unionByName(incoming.select(*stored.columns))
+            if not self.partition_by:
+                folder = self._new_folder()
+                self._clustered(content).write.parquet(folder)
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+                return {"partitions_rewritten": 0, "partitions_dropped": 0}
+            replaced = stored.join(touched_keys, same_key, "left_semi")
+            days = incoming.select(PARTITION_COL).unionByName(replaced.select(PARTITION_COL)).distinct()
+            return self._replace_days(content, [r[0] for r in days.collect()])
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+
+    def _replace_days(self, content: DataFrame, touched: list) -> dict:
+        """Write the touched days of ``content`` to a new folder and switch their partitions to it."""
         if not touched:
-            self._drop_staging(staged_updates)
             return {"partitions_rewritten": 0, "partitions_dropped": 0}
         in_touched = F.col(PARTITION_COL).isin([d for d in touched if d is not None])
         if any(d is None for d in touched):
             in_touched = in_touched | F.col(PARTITION_COL).isNull()
-        content = survivors.where(in_touched).unionByName(incoming.select(*columns))
-        staged = self._stage(self._clustered(content))
-        still = {r[0] for r in self.spark.table(staged).select(PARTITION_COL).distinct().collect()}
-        mode_key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(mode_key)
-        self.spark.conf.set(mode_key, "dynamic")
-        try:
-            self.spark.table(staged).select(*columns).write.insertInto(self.name, overwrite=True)
-        finally:
-            self.spark.conf.set(mode_key, previous)
-        emptied = [d for d in touched if d not in still]
-        if emptied:
-            specs = ", ".join(
-                f"PARTITION ({PARTITION_COL} = {'NULL' if d is None else repr(d.isoformat())})" for d in emptied
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-        self._drop_staging(staged, staged_updates)
-        return {"partitions_rewritten": len(still), "partitions_dropped": len(emptied)}
+        folder = self._new_folder()
+        content = content.where(in_touched)
+        self._clustered(content).write.partitionBy(PARTITION_COL).parquet(f"{folder}/rows")
+        written = self.spark.read.schema(content.schema).parquet(f"{folder}/rows").select(PARTITION_COL).distinct()
+        kept = {r[0] for r in written.collect()}
+        plan = self.spark.createDataFrame([(d, d in kept) for d in touched], "day date, kept boolean")
+        plan.coalesce(1).write.parquet(f"{folder}/days")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{SWITCHING}' = '{folder}')")
+        self.finish_switch()
+        return {"partitions_rewritten": len(kept), "partitions_dropped": len(touched) - len(kept)}
+
+    def finish_switch(self) -> None:
+        """Point the partitions of a complete upsert at their new folder, if one is noted.
+
+        Can be repeated: a switch that was interrupted is simply done again.
+        """
+        noted = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+        folder = noted.get(SWITCHING)
+        if not folder:
+            return
+        days = self.spark.read.parquet(f"{folder}/days").collect()
+        named = {r.day: f"PARTITION ({PARTITION_COL} = {'NULL' if r.day is None else repr(r.day.isoformat())})" for r in days}
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(named.values())}")
+        places = [
+            f"{named[r.day]} LOCATION '{folder}/rows/{PARTITION_COL}={r.day.isoformat() if r.day else NULL_FOLDER}'" for r in days if r.kept
+        ]
+        if places:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(places)}")
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ('{SWITCHING}')")

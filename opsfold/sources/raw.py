@@ -10,13 +10,14 @@ newly delivered table joins its feed on the next run with no configuration.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsfold.feeds import LOADER_COLUMNS, FeedSpec
+from opsfold.sources.drift import consolidate
 
 
 def feed_name_filter(spec: FeedSpec, name: Column) -> Column:
@@ -28,6 +29,15 @@ def feed_name_filter(spec: FeedSpec, name: Column) -> Column:
     return cond
 
 
+def is_feed_name(spec: FeedSpec, name: str) -> bool:
+    """:func:`feed_name_filter` for one name."""
+
+    def like(pattern: str) -> bool:
+        return re.fullmatch(".*".join(map(re.escape, pattern.split("%"))), name.lower()) is not None
+
+    return like(spec.pattern) and not (spec.not_pattern and like(spec.not_pattern))
+
+
 def scan_feed(raw: DataFrame, spec: FeedSpec, name_column: str = "source_table") -> DataFrame:
     """Rows of the tables that belong to the feed (its name pattern, less its exclusion pattern)."""
     return raw.where(feed_name_filter(spec, F.col(name_column)))
@@ -68,16 +78,24 @@ class RawStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def read_sources(self, names: Iterable[str], name_column: str = "source_table") -> DataFrame:
-        """Union per-source tables (one dataset per delivered table), tagging each row with its name.
+    def tables(self) -> list[str]:
+        """Names of the datasets that lie in the landing folder now."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(self.path("*"))
+        found = hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(hadoop) or []
+        before, after = self.layout.rsplit("/", 1)[-1].split("{table}")
+        names = (status.getPath().getName() for status in found)
+        return sorted(name[len(before) : len(name) - len(after)] for name in names)
+
+    def read_feed(self, spec: FeedSpec, tables: Iterable[str], name_column: str = "source_table") -> DataFrame | None:
+        """Raw rows of a feed from the given tables, or None if it has none.
 
-        Schemas are unioned by name; a source missing a column gets NULL there.
+        They are the feed's landing table, which tags its rows with their source, and every
+        table whose own name belongs to the feed.
         """
-        frames = [self.read(n).withColumn(name_column, F.lit(n)) for n in names]
-        if not frames:
-            raise ValueError("no source tables given")
-        while len(frames) > 1:  # balanced union keeps the plan shallow for many sources
-            pairs = zip(frames[::2], frames[1::2])
-            merged = [a.unionByName(b, allowMissingColumns=True) for a, b in pairs]
-            frames = merged + (frames[-1:] if len(frames) % 2 else [])
-        return frames[0]
+        tables = list(tables)
+        sources = {name: self.read(name) for name in tables if is_feed_name(spec, name)}
+        landed = [self.read(spec.raw_table)] if spec.raw_table in tables else []
+        if sources:
+            delivered = consolidate(spec, sources, name_column)
+            return normalize_loader_columns(landed[0]).unionByName(delivered) if landed else delivered
+        return landed[0] if landed else None

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from opsfold.config import UnifyConfig
 from opsfold.feeds import LATEST_UPDATE, RUNTIME, FeedSpec
-from opsfold.plans.loads import RUNTIME, _version_columns, drop_stale_groups
+from opsfold.plans.loads import _version_columns, drop_stale_groups
 from opsfold.plans.quality import freshness_from_counts
+from opsfold.plans.schemas import assert_conforming
 from opsfold.plans.unify import unify
 from opsfold.sinks.target import FeedTarget
 from opsfold.sources.raw import normalize_loader_columns
@@ -45,11 +46,13 @@ def stream_upsert_feed(
     time then runtime, for feeds versioned by business time), so micro-batches may
     arrive in any order and a replayed micro-batch changes nothing.  One loader
     batch must not be split across files of different micro-batches.  Runs until
-    the files present at start are consumed.
+    the files present at start are consumed.  A stream whose schema does not conform
+    to the report is refused before it starts.
     """
+    assert_conforming(spec, stream, name_column=config.name_column)
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        updates = unify(spec, batch, config)
+        updates = unify(spec, batch, config, number_lines=True)
         if not target.exists():
             target.overwrite(updates)
             return
