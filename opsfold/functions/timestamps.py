@@ -8,6 +8,8 @@ of minutes per source.  Minutes, not hours, so half-hour offsets survive.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,22 @@ def is_bad_timestamp(col: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit("")) & parse_timestamp(c).isNull()
 
 
+# Ways in which reports write a time: the shape of the text, and how it becomes TS_FORMAT.
+YEAR_FIRST = (_TS_SHAPE, "$0")
+DAY_FIRST = (r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$", "$3-$2-$1 $4:00")
+
+
+def read_time(col: Column | str, formats: Sequence[tuple[str, str]] = (YEAR_FIRST, DAY_FIRST)) -> Column:
+    """Read free text in the first of several ``formats`` that fits: a struct of ``time`` and ``unreadable``.
+
+    White space around the text doesn't matter.  NULL and blank text are missing: ``time`` is NULL
+    and ``unreadable`` false.  Text in no format, or with an impossible date, is unreadable.
+    """
+    text = F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+    time = F.coalesce(*[F.when(text.rlike(shape), parse_timestamp(F.regexp_replace(text, shape, iso))) for shape, iso in formats])
+    return F.struct(time.alias("time"), ((F.coalesce(text, F.lit("")) != "") & time.isNull()).alias("unreadable"))
+
+
 def shift_minutes(ts: Column, minutes: Column | int) -> Column:
     m = F.lit(minutes) if isinstance(minutes, int) else minutes
     return F.timestamp_add("MINUTE", m, ts)

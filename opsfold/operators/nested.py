@@ -7,10 +7,15 @@ join would; pass ``outer=True`` to keep them.
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsfold.sinks.target import shared_folder
+
 
 def unnest_array(df: DataFrame, column: str, pos_col: str, elem_col: str, outer: bool = True) -> DataFrame:
     """One row per element of ``column`` with its 1-based position."""
@@ -65,3 +70,27 @@ def flatten_json_nested(
         child = _list_of(child, element)
     staged = df.withColumn("_child", child)
     return unnest_array(staged, "_child", pos_col, elem_col, outer)
+
+
+def flatten_json_values(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """One row per string, number, boolean or null in JSON text of any structure, with its path.
+
+    Returns ``keys``, ``path`` (as in ``[0].taxes[1].amount``) and ``value`` as text, NULL for a JSON null.
+    Values are unpacked level by level until none is nested, so no field has to be declared.
+    NULL text and empty lists and objects give no row; text that is not JSON raises an error.
+    """
+    shared_folder(df.sparkSession)
+    level = df.where(F.col(column).isNotNull()).select(*keys, F.lit("").alias("path"), F.parse_json(column).alias("value"))
+    leaves = []
+    while True:
+        level = level.withColumn("nested", F.schema_of_variant("value").rlike("^(ARRAY|OBJECT)<")).checkpoint()
+        text = F.when(~F.is_variant_null("value"), F.variant_get("value", "$", "string"))
+        leaves.append(level.where(~F.col("nested")).select(*keys, "path", text.alias("value")))
+        inner = level.where("nested")
+        if inner.isEmpty():
+            return reduce(DataFrame.unionByName, leaves)
+        parts = df.sparkSession.tvf.variant_explode(F.col("value").outer())
+        inner = inner.lateralJoin(parts.toDF("pos", "key", "part"))
+        field = F.concat(F.when(F.col("path") == "", "").otherwise("."), "key")
+        step = F.coalesce(field, F.concat(F.lit("["), F.col("pos").cast("string"), F.lit("]")))
+        level = inner.select(*keys, F.concat("path", step).alias("path"), F.col("part").alias("value"))

@@ -6,7 +6,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 from functools import reduce
-from typing import Iterable, Sequence
+from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from opsfold.feeds import FEEDS, LATEST_UPDATE, RUNTIME, SOURCE, FeedSpec
 from opsfold.plans.schemas import assert_conforming
 from opsfold.plans.unify import unify
 from opsfold.sinks.target import FeedTarget, ensure_database
+from opsfold.sources.drift import consolidate
 from opsfold.sources.raw import RawStore, feed_name_filter, normalize_loader_columns, scan_feed
 
 
@@ -44,6 +45,21 @@ def full_load(target: FeedTarget, unified: DataFrame) -> FeedTarget:
     return target
 
 
+def load_sources(
+    target: FeedTarget,
+    spec: FeedSpec,
+    sources: Mapping[str, DataFrame],
+    config: UnifyConfig = UnifyConfig(),
+    rates: DataFrame | None = None,
+) -> FeedTarget:
+    """Full load of a feed from one table per source (name to rows), whose schemas may have drifted apart.
+
+    Number columns take a type that holds all sources' values; any other difference stops
+    the load before anything is written.
+    """
+    return full_load(target, unify(spec, consolidate(spec, sources, config.name_column), config, rates, number_lines=True))
+
+
 def lookback_cutoff(stored: DataFrame, lookback_ms: int) -> int:
     """Newest stored batch runtime less the look-back; 0 when the target holds no runtime."""
     newest = stored.agg(F.max(RUNTIME)).first()[0]

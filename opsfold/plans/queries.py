@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from opsfold.config import UnifyConfig
 from opsfold.feeds import FEEDS, RAW_TABLES, RUNTIME, SOURCE, FeedSpec, literal_spec
 from opsfold.operators import nested
-from opsfold.plans import quality, reports
+from opsfold.plans import history, quality, reports, stock
 from opsfold.plans.loads import feed_target, full_load, scratch_database, unify_all
 from opsfold.plans.schemas import assert_conforming
 from opsfold.plans.unify import unify
@@ -223,7 +223,10 @@ def daily_order_value_by_currency(spark: SparkSession, raw_dir: str) -> DataFram
 
 def order_value_in_base_currency(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly selling value per tenant in the base currency, from each order day's rate."""
-    return reports.order_value_in_base_currency(unified_feed(spark, raw_dir, "sale_orders"), CONFIG.base_currency)
+    store = _store(spark, raw_dir)
+    known = store.read("exchange_rates").where("value <> 0")  # so that an attached rate is one to convert at
+    orders = unify(FEEDS["sale_orders"], store.read("raw_sale_orders"), CONFIG, known)
+    return reports.order_value_in_base_currency(orders, CONFIG.base_currency)
 
 
 def monthly_tax_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -313,6 +316,32 @@ def bundle_component_explosion(spark: SparkSession, raw_dir: str) -> DataFrame:
     return explode_bundles(unified_feed(spark, raw_dir, "item_master"))
 
 
+def carrier_transit_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How long each carrier takes from dispatch to delivery."""
+    return reports.carrier_transit_times(unified_feed(spark, raw_dir, "sale_orders"))
+
+
+def trace_returned_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What became of every order item that came back."""
+    feeds = ["sale_orders", "courier_returns", "reverse_pickups", "putaways", "return_invoices"]
+    return reports.trace_returned_items(*[unified_feed(spark, raw_dir, f) for f in feeds])
+
+
+def month_end_stock_valuation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stock as it was known at each month end, valued at cost."""
+    return stock.month_end_stock_valuation(_store(spark, raw_dir).read("raw_inventory_snapshots"), CONFIG)
+
+
+def item_master_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of every catalogue record, with the period in which it was valid."""
+    return history.item_master_history(_store(spark, raw_dir).read("raw_item_master"), CONFIG)
+
+
+def stock_movement_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily moves of stock per facility and SKU, with a running balance."""
+    return stock.stock_movement_ledger(*[unified_feed(spark, raw_dir, f) for f in ("putaways", "invoices", "gatepasses")])
+
+
 # ------------------------------------------------------------------ nested data
 ORDER_ITEM_JSON = T.StructType(
     [
@@ -366,6 +395,11 @@ def flatten_item_taxes_json(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def flatten_json_without_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every value in the orders' item lists with its path, whatever fields they hold."""
+    return nested.flatten_json_values(_store(spark, raw_dir).read("nested_orders"), "items_json", ["order_id"])
+
+
 # ------------------------------------------------------------------ streaming
 def stream_feed_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-source freshness maintained by a stream over the raw report files; the figures once drained."""
@@ -374,7 +408,7 @@ def stream_feed_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
     from opsfold.sinks.target import shared_folder
     from opsfold.streaming import jobs
 
-    streams = {t: jobs.raw_table_stream(spark, raw_dir, f"{t}.parquet") for t in RAW_TABLES.values()}
+    streams = {t: jobs.raw_table_stream(spark, _store(spark, raw_dir).path(t)) for t in RAW_TABLES.values()}
     database = scratch_database(spark)
     counts = FeedTarget(spark, database, "freshness_counts", None, "source_table", ("table", "source_table", "runtime"))
     result = FeedTarget(spark, database, "feed_freshness", None, "table", ("table", "source_table"))
@@ -405,8 +439,9 @@ def stock_reorder_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Facility and SKU pairs whose sellable stock will not last until open purchases arrive."""
     from opsfold.plans import models
 
+    every_line = FEEDS["purchase_orders"].with_(keys=("POCode", "ItemSkuCode"))  # one SKU can be on several open orders
     return models.stock_reorder_alerts(
         unified_feed(spark, raw_dir, "inventory"),
-        unified_feed(spark, raw_dir, "purchase_orders"),
+        unified_feed(spark, raw_dir, "purchase_orders", every_line),
         unified_feed(spark, raw_dir, "sale_orders"),
     )

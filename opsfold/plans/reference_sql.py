@@ -8,7 +8,7 @@ come from the feed specs, since both sides must agree on the report schemas.
 
 from __future__ import annotations
 
-from opsfold.feeds import FEEDS
+from opsfold.feeds import FEEDS, RAW_TABLES
 
 TS_OK = "regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
 STORE = "string_split(source_table, '_')[2]"
@@ -105,6 +105,7 @@ def unified_sql(feed: str) -> str:
 UNIFIED = {feed: unified_sql(feed) for feed in (
     "sale_orders", "invoices", "shipping_packages", "return_invoices", "reverse_pickups",
     "inventory", "shelf_inventory", "item_master", "purchase_orders", "goods_receipts",
+    "courier_returns", "putaways", "gatepasses", "vendor_items",
 )}
 
 def literal_unified_sql(feed: str) -> str:
@@ -398,6 +399,7 @@ SELECT feed, sku, count(*) AS rows FROM refs WHERE sku IS NOT NULL AND sku NOT I
 LOOKBACK_CUTOFFS_SQL = " UNION ALL ".join(
     f"SELECT '{f}' AS feed, max(_loader_batch_runtime) AS max_runtime, coalesce(max(_loader_batch_runtime) - 2592000000, 0) AS cutoff FROM ({sql})"
     for f, sql in UNIFIED.items()
+    if f in RAW_TABLES
 )
 
 CROSS_TENANT_KEY_COLLISIONS_SQL = " UNION ALL ".join(
@@ -405,6 +407,7 @@ CROSS_TENANT_KEY_COLLISIONS_SQL = " UNION ALL ".join(
     f"SELECT DISTINCT [{', '.join(f'CAST({FEEDS[f].out_name(k)} AS VARCHAR)' for k in FEEDS[f].keys)}] AS key_parts, _source_table FROM ({sql})"
     f") GROUP BY key_parts HAVING count(*) >= 2"
     for f, sql in UNIFIED.items()
+    if f in RAW_TABLES
 )
 
 VERSION_CHURN_BY_SOURCE_SQL = " UNION ALL ".join(
@@ -462,3 +465,77 @@ ORACLES = {
     "version_churn_by_source": VERSION_CHURN_BY_SOURCE_SQL,
     "po_receipt_fill_rate": PO_RECEIPT_FILL_RATE_SQL,
 }
+
+
+def _time(c: str) -> str:
+    """A time in either of the two forms in which free text holds it."""
+    text = f"regexp_replace({c}, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')"
+    day_first = f"CASE WHEN regexp_full_match({text}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({text}, '%d/%m/%Y %H:%M') END"
+    return f"coalesce({_parsed(text)}, {day_first})"
+
+
+def _blank(c: str) -> str:
+    return f"regexp_full_match(coalesce({c}, ''), '\\s*')"
+
+
+ORACLES["carrier_transit_times"] = f"""
+WITH t AS (
+    SELECT brand, store, Shippingprovider AS provider, {_time('DispatchDate')} AS sent, {_time('DeliveryTime')} AS came,
+           (sent IS NULL AND NOT {_blank('DispatchDate')}) OR (came IS NULL AND NOT {_blank('DeliveryTime')}) AS bad
+    FROM ({UNIFIED['sale_orders']}))
+SELECT brand, store, provider, count(*) AS items, count(*) FILTER (came >= sent) AS delivered, count(*) FILTER (came < sent) AS reversed,
+       count(*) FILTER (bad) AS unreadable, median(epoch(came - sent)) FILTER (came >= sent) / 3600 AS median_hours
+FROM t GROUP BY ALL
+"""
+
+ORACLES["trace_returned_items"] = f"""
+WITH o AS ({UNIFIED['sale_orders']}), c AS ({UNIFIED['courier_returns']}), p AS ({UNIFIED['reverse_pickups']}),
+     s AS ({UNIFIED['putaways']}), n AS ({UNIFIED['return_invoices']}),
+     b AS (SELECT brand, store, SaleOrderNo AS ord, SaleOrderItem AS item, PutawayNo AS put, 1 AS kind FROM c
+           UNION ALL SELECT brand, store, NULL, SaleOrderItemCode, PutawayCode, 2 FROM p),
+     f AS (SELECT _source_table, DisplayOrderCode AS order_code, SaleOrderItemCode AS item_code, ItemSKUCode AS sku,
+        EXISTS (SELECT 1 FROM b WHERE kind = 1 AND b.brand = o.brand AND b.store = o.store AND item = SaleOrderItemCode AND ord = DisplayOrderCode) AS by_courier,
+        EXISTS (SELECT 1 FROM b WHERE kind = 2 AND b.brand = o.brand AND b.store = o.store AND item = SaleOrderItemCode) AS by_pickup,
+        EXISTS (SELECT 1 FROM b JOIN s ON s.brand = b.brand AND s.store = b.store AND s.PutawayCode = b.put
+                WHERE b.brand = o.brand AND b.store = o.store AND item = SaleOrderItemCode AND (kind = 2 OR ord = DisplayOrderCode)
+                  AND s.ItemTypeskuCode = o.ItemSKUCode) AS restocked,
+        EXISTS (SELECT 1 FROM n WHERE n.brand = o.brand AND n.store = o.store AND n.DisplayOrderCode = o.DisplayOrderCode
+                AND n.ItemSKUCode = o.ItemSKUCode) AS credited FROM o)
+SELECT * FROM f WHERE by_courier OR by_pickup
+"""
+
+# One deduplication per month, over the rows that had arrived by its end.
+ORACLES["month_end_stock_valuation"] = f"""
+WITH raw AS (SELECT *, date_trunc('month', make_timestamp(_loader_batch_runtime * 1000)) AS came FROM ({_source('inventory')})),
+     months AS (SELECT unnest(generate_series(min(came), max(came), INTERVAL 1 MONTH)) AS m FROM raw),
+     ranked AS (SELECT *, dense_rank() OVER (PARTITION BY m, source_table, Facility, ItemSkuCode
+                ORDER BY {_parsed('Updated')} DESC NULLS LAST, _loader_batch_runtime DESC) AS place FROM months JOIN raw ON came <= m),
+     kept AS (SELECT DISTINCT * FROM ranked WHERE place = 1)
+SELECT strftime(m, '%Y-%m') AS month, {BRAND} AS brand, {STORE} AS store, Facility AS facility, count(DISTINCT ItemSkuCode) AS skus,
+       sum(coalesce(Inventory, 0)) AS units, coalesce(sum(Inventory * CostPrice), 0) AS stock_value,
+       sum(CASE WHEN CostPrice IS NULL THEN coalesce(Inventory, 0) ELSE 0 END) AS unpriced_units
+FROM kept GROUP BY ALL
+"""
+
+ORACLES["stock_movement_ledger"] = f"""
+WITH p AS (SELECT DISTINCT * FROM ({UNIFIED['putaways']})), i AS (SELECT DISTINCT * EXCLUDE (_seq_id) FROM ({UNIFIED['invoices']})),
+     g AS (SELECT DISTINCT * FROM ({UNIFIED['gatepasses']})),
+     m AS (SELECT brand, store, Facility AS facility, ItemTypeskuCode AS sku, Created::DATE AS day, coalesce(PutawayQuantity, 0) AS a, 0 AS b, 0 AS c FROM p
+           UNION ALL SELECT brand, store, Facility, SKUCode, InvoiceCreatedDate::DATE, 0, coalesce(Quantity, 0), 0 FROM i WHERE InvoiceCancelled IS DISTINCT FROM true
+           UNION ALL SELECT brand, store, Facility, ItemSkuCode, GatepassCreatedAt::DATE, 0, 0, coalesce(Quantity, 0) FROM g),
+     d AS (SELECT brand, store, facility, sku, day, sum(a) AS put_away, sum(b) AS sold, sum(c) AS moved_out FROM m
+           WHERE facility IS NOT NULL AND sku IS NOT NULL AND day IS NOT NULL GROUP BY ALL)
+SELECT *, sum(put_away - sold - moved_out) OVER (PARTITION BY brand, store, facility, sku ORDER BY day) AS balance FROM d
+"""
+
+_ITEM = [n for n in FEEDS["item_master"].raw_names if n != "Updated"]
+ORACLES["item_master_history"] = f"""
+WITH one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_table, ProductCode, ComponentProductCode, Updated
+        ORDER BY _loader_batch_runtime DESC NULLS LAST, {', '.join(f'{c} ASC NULLS FIRST' for c in _ITEM)}) AS _r FROM ({_source('item_master')})) WHERE _r = 1),
+     old AS (SELECT *, row({', '.join(_ITEM)}) AS content, lag(row({', '.join(_ITEM)})) OVER w AS before, row_number() OVER w AS place FROM one
+        WINDOW w AS (PARTITION BY source_table, ProductCode, ComponentProductCode ORDER BY Updated ASC NULLS FIRST)),
+     changed AS (SELECT *, {_shifted('Updated')} AS valid_from FROM old WHERE place = 1 OR content IS DISTINCT FROM before)
+SELECT {BRAND} AS brand, {STORE} AS store, {', '.join('Brand AS brandname' if c == 'Brand' else c for c in _ITEM)},
+       row_number() OVER w AS version, valid_from, lead(valid_from) OVER w AS valid_to, source_table AS _source_table
+FROM changed WINDOW w AS (PARTITION BY source_table, ProductCode, ComponentProductCode ORDER BY Updated ASC NULLS FIRST)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsfold.feeds import FEEDS, RUNTIME, SOURCE
-from opsfold.functions.timestamps import parse_timestamp
+from opsfold.functions.timestamps import parse_timestamp, read_time
 from opsfold.operators.dedup import keep_one
 from opsfold.operators.quantiles import group_quantiles
 from opsfold.sources.raw import normalize_loader_columns
@@ -53,12 +53,10 @@ def order_value_in_base_currency(sale_orders: DataFrame, base_currency: str = "U
 
     A rate row reads "one unit of the base currency is ``value`` units of the order
     currency", so the base amount is the selling price divided by the rate.  Rows
-    without a base-currency rate (or with a zero rate) are counted, not converted.
-    A day's rate without a value is attached as 1; another currency at 1 is
-    therefore taken as a row without a rate.
+    without a base-currency rate are counted, not converted.  Attach rates that have a
+    value other than zero, so that a currency at par differs from a missing rate.
     """
-    converted = (F.col("exchange_currency_code") == F.lit(base_currency)) & (F.col("exchange_currency_rate") != F.lit(0))
-    converted = converted & ((F.col("Currency") == F.lit(base_currency)) | (F.col("exchange_currency_rate") != F.lit(1)))
+    converted = F.col("exchange_currency_code") == F.lit(base_currency)
     amount = F.when(converted, F.col("SellingPrice").cast("double") / F.col("exchange_currency_rate").cast("double"))
     return sale_orders.groupBy("brand", "store", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("items"),
@@ -366,3 +364,53 @@ def add_calendar_interval_to_orders(sale_orders: DataFrame, months: int = 1) ->
         "order_date",
         F.timestamp_add("MONTH", F.lit(months), F.col("order_date")).alias("due_date"),
     )
+
+
+def carrier_transit_times(sale_orders: DataFrame) -> DataFrame:
+    """Hours from dispatch to delivery per tenant and carrier, and how many times could not be read.
+
+    The median is exact.  It keeps a count per distinct number of seconds, which stays small
+    however many parcels a carrier has.
+    """
+    sent, came = F.col("sent.time"), F.col("came.time")
+    seconds = F.timestamp_diff("SECOND", sent, came)
+    rows = sale_orders.select("brand", "store", F.col("Shippingprovider").alias("provider"), read_time("DispatchDate").alias("sent"), read_time("DeliveryTime").alias("came"))
+    return rows.groupBy("brand", "store", "provider").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(came >= sent).alias("delivered"),
+        F.count_if(came < sent).alias("reversed"),
+        F.count_if(F.col("sent.unreadable") | F.col("came.unreadable")).alias("unreadable"),
+        (F.percentile(F.when(came >= sent, seconds), 0.5) / 3600).alias("median_hours"),
+    )
+
+
+def trace_returned_items(
+    sale_orders: DataFrame, courier_returns: DataFrame, reverse_pickups: DataFrame, putaways: DataFrame, return_invoices: DataFrame
+) -> DataFrame:
+    """Every order item that came back, with flags for how, and whether it was restocked and credited.
+
+    All evidence is reduced to distinct keys before it is joined, so repeated returns, putaways
+    and credits add no rows.  Text matches exactly, within one brand and store.
+    """
+    tenant = ["brand", "store"]
+
+    def keyed(rows: DataFrame, **columns: str) -> DataFrame:
+        return rows.select(*tenant, *[F.col(old).alias(new) for new, old in columns.items()])
+
+    courier = keyed(courier_returns, order_code="SaleOrderNo", item_code="SaleOrderItem", putaway="PutawayNo")
+    pickups = keyed(reverse_pickups, item_code="SaleOrderItemCode", putaway="PutawayCode")
+    shelved = keyed(putaways, putaway="PutawayCode", sku="ItemTypeskuCode").distinct()
+    evidence = {
+        "by_courier": courier.drop("putaway"),
+        "by_pickup": pickups.drop("putaway"),
+        "courier_restocked": courier.join(shelved, [*tenant, "putaway"]).drop("putaway"),
+        "pickup_restocked": pickups.join(shelved, [*tenant, "putaway"]).drop("putaway"),
+        "credited": keyed(return_invoices, order_code="DisplayOrderCode", sku="ItemSKUCode"),
+    }
+    items = sale_orders.select(SOURCE, *tenant, F.col("DisplayOrderCode").alias("order_code"), F.col("SaleOrderItemCode").alias("item_code"), F.col("ItemSKUCode").alias("sku"))
+    for flag, keys in evidence.items():
+        items = items.join(keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left").fillna(False, [flag])
+        if flag == "by_pickup":
+            items = items.where("by_courier or by_pickup")
+    restocked = (F.col("courier_restocked") | F.col("pickup_restocked")).alias("restocked")
+    return items.select(SOURCE, "order_code", "item_code", "sku", "by_courier", "by_pickup", restocked, "credited")

@@ -20,17 +20,19 @@ from opsfold.sources.raw import normalize_loader_columns
 
 
 def raw_table_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet report files in ``folder`` that match ``file_glob``.
+    """A stream of the Parquet report files at ``path``, a folder that files arrive in or a single file.
 
     The schema is taken from the files already there, so later files must share it.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
+    return reader.parquet(path)
 
 
 def stream_upsert_feed(

@@ -13,7 +13,8 @@ import duckdb
 RAW_VIEWS = [
     "raw_sale_orders", "raw_invoices", "raw_shipping_packages", "raw_return_invoices", "raw_reverse_pickups",
     "raw_inventory_snapshots", "raw_shelf_inventory", "raw_item_master", "raw_purchase_orders",
-    "raw_goods_receipts", "exchange_rates", "nested_orders",
+    "raw_goods_receipts", "raw_courier_returns", "raw_putaways", "raw_gatepasses", "raw_vendor_items",
+    "exchange_rates", "nested_orders",
 ]
 
 

@@ -176,19 +176,14 @@ def test_merge_upsert_groups_null_keys_and_stale_updates(spark):
     assert plain == [("A", 1), ("B", 2), ("C", 1), ("P1", 9)]
 
 
-def test_consolidate_and_read_sources_union_by_name(spark, tmp_path):
+def test_consolidate_unions_by_name(spark):
     from opsfold.operators.projection import consolidate, exclude_columns, stamp_audit, tag_tenant
-    from opsfold.sources import RawStore
 
     frames = [spark.createDataFrame([(i, f"Acme_US_t{i}_GRN")], "v long, source_table string") for i in range(5)]
     union = consolidate(frames)
     assert sorted(r.v for r in union.collect()) == [0, 1, 2, 3, 4]
     tagged = exclude_columns(stamp_audit(tag_tenant(union, "source_table"), "r1"), "v")
     assert set(tagged.columns) == {"source_table", "brand", "store", "_last_updated", "_run_id"}
-    for i in range(3):
-        spark.createDataFrame([(i,)], "v long").write.parquet(str(tmp_path / f"Acme_US_t{i}_GRN.parquet"))
-    read = RawStore(spark, str(tmp_path)).read_sources([f"Acme_US_t{i}_GRN" for i in range(3)])
-    assert sorted((r.v, r.source_table) for r in read.collect()) == [(i, f"Acme_US_t{i}_GRN") for i in range(3)]
 
 
 def test_config_table_offsets_constant_tenant_and_disabled_feeds(spark, sf001):

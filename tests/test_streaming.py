@@ -24,12 +24,12 @@ def test_restart_resumes_without_loss_or_duplication(spark, sf001):
     checkpoint = os.path.join(shared_folder(spark), f"ckpt-{uuid.uuid4().hex[:8]}")
 
     early.repartition(3, "_loader_batch_runtime").write.parquet(os.path.join(landing, "part=1"))
-    stream_upsert_feed(raw_table_stream(spark, landing, "*.parquet", 1), spec, target, checkpoint)
+    stream_upsert_feed(raw_table_stream(spark, landing, 1), spec, target, checkpoint)
     # the stream stopped; more files land, and the same query restarts from its checkpoint
     late.repartition(3, "_loader_batch_runtime").write.parquet(os.path.join(landing, "part=2"))
-    stream_upsert_feed(raw_table_stream(spark, landing, "*.parquet", 1), spec, target, checkpoint)
+    stream_upsert_feed(raw_table_stream(spark, landing, 1), spec, target, checkpoint)
     # a third start with nothing new changes nothing
-    stream_upsert_feed(raw_table_stream(spark, landing, "*.parquet", 1), spec, target, checkpoint)
+    stream_upsert_feed(raw_table_stream(spark, landing, 1), spec, target, checkpoint)
 
     want = unify(spec, raw)
     cols = [c for c in want.columns if c not in ("_last_updated", "_run_id")]
