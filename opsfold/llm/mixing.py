@@ -1,21 +1,22 @@
 """Mix sources to target weights with a low-discrepancy schedule of equal-token blocks.
 
 Every source gets a target share of all tokens by its weight, at most ``max_epochs`` times
-what it has; what a source cannot take is shared out again.  A source's documents in
-shuffled order are cut into equal blocks of about ``block`` words.  The mix takes all blocks
-as often as they fit into the target.  For the rest it takes blocks in van der Corput order,
-so that every part of the source is equally present, and of the last one only as many words
-as are still missing.
+what it has; what a source cannot take is shared out again.  The mix is a row of slots.  Slot i
+lies at the i-th van der Corput point of [0, 1), and the source whose stretch of the cumulative
+shares holds that point fills it, so that every part of the mix is close to the targets.  A
+source's slots, ranked, take its blocks in turn: its documents in shuffled order, cut into equal
+blocks of about ``block`` words.  Its last slot takes only the words still missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 2_000
 GROUP_ROWS = 10_000
+CELLS = 1024
 
 
 def n_words(text: Column) -> Column:
@@ -59,6 +60,32 @@ def share_out(sizes: list[int], weights: list[float], max_epochs: float) -> list
     return targets
 
 
+def mix_schedule(spark: SparkSession, slots: dict[int, int]) -> DataFrame:
+    """The order in which sources fill the mix: ``slot`` from 0, ``place`` and its ``rank`` from 0 among the source's slots.
+
+    ``slots`` says how many each source (an integer place) gets.  The points are spread so evenly
+    that a source meets at most a few slots too many or too few; the former are left out, the
+    latter follow at the end.
+    """
+    total, edge, stretches = sum(slots.values()), 0, []
+    for place, own in sorted(slots.items()):
+        stretches.append((place, own, edge / max(total, 1), (edge + own) / max(total, 1)))
+        edge += own
+    # Cells of the unit interval find a point's source without comparing it with every source.
+    plan = spark.createDataFrame(stretches, "place int, own long, low double, high double").where("own > 0")
+    cell = lambda x: F.floor(x * CELLS)
+    plan = F.broadcast(plan.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high"))))))
+    digits = max(1, (total - 1).bit_length())
+    point = F.conv(F.reverse(F.lpad(F.bin("slot"), digits, "0")), 2, 10).cast("double") / float(1 << digits)
+    points = spark.range(total).select(F.col("id").alias("slot"), (F.col("id") / GROUP_ROWS).cast("long").alias("stretch"), point.alias("point"), F.lit(1).alias("one"))
+    held = points.withColumn("cell", cell(F.col("point"))).join(plan, "cell").where("low <= point and point < high")
+    ranked = running_start(held.select("slot", "stretch", "place", "own", "one"), ["place"], "stretch", ["slot"], "one", "rank").select("slot", "place", "rank", "own")
+    met = ranked.groupBy("place").agg(F.count(F.lit(1)).alias("met"))
+    short = plan.select("place", "own").distinct().join(met, "place", "left").withColumn("met", F.coalesce("met", F.lit(0))).where("met < own")
+    late = short.select(F.lit(total).cast("long").alias("slot"), "place", F.explode(F.expr("sequence(met, own - 1)")).alias("rank"))
+    return ranked.where("rank < own").select("slot", "place", "rank").unionByName(late.withColumn("slot", F.col("slot") + F.col("rank")))
+
+
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3, block: int = BLOCK, seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``source``): what the mix takes of it.
 
@@ -80,21 +107,15 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3), max_epoch
     spark = docs.sparkSession
     plan = []
     for i, (r, target) in enumerate(zip(sources, targets, strict=True)):
-        passes, rest = divmod(round(target), max(r["source_size"], 1))
-        blocks = max(1, round(r["source_size"] / block))
-        plan.append((i, r["source"], r["source_size"], target, passes, rest, blocks, (blocks - 1).bit_length(), -(-r["n"] // GROUP_ROWS)))
-    most = max(r[7] for r in plan)
-    plan = F.broadcast(spark.createDataFrame(plan, "place int, name string, source_size long, target double, passes long, rest long, blocks long, digits int, groups long"))
-
-    # The schedule: the binary digits of the turn, mirrored, are the block's number.
-    schedule = spark.range(1 << most).join(plan.where("source_size > 0"), F.expr("id < shiftleft(1L, digits)"))
-    mirrored = F.when(F.col("digits") == 0, F.lit(0)).otherwise(F.conv(F.reverse(F.lpad(F.bin("id"), F.col("digits"), F.lit("0"))), 2, 10)).cast("long")
-    schedule = schedule.withColumn("block", mirrored).where("block < blocks").select(
-        "place", "id", (F.col("id") / GROUP_ROWS).cast("long").alias("stretch"), "block", "rest",
-        F.expr("block * source_size div blocks").alias("from"), F.expr("(block + 1) * source_size div blocks - block * source_size div blocks").alias("length"),
-    )
-    scheduled = running_start(schedule, ["place"], "stretch", ["id"], "length", "ahead")
-    uses = scheduled.where("ahead < rest").select("place", "block", "from", (F.col("from") + F.least("length", F.col("rest") - F.col("ahead"))).alias("to"))
+        size = max(r["source_size"], 1)
+        blocks, (passes, rest) = max(1, round(size / block)), divmod(round(target), size)
+        plan.append((i, r["source"], r["source_size"], target, blocks, passes * blocks - (-rest * blocks // size), -(-r["n"] // GROUP_ROWS)))
+    plan = spark.createDataFrame(plan, "place int, name string, source_size long, target double, blocks long, slots long, groups long")
+    uses = mix_schedule(spark, {r["place"]: r["slots"] for r in plan.collect()}).join(F.broadcast(plan), "place")
+    uses = uses.withColumn("block", F.expr("rank % blocks")).withColumn("from", F.expr("block * source_size div blocks"))
+    left = F.round("target").cast("long") - F.expr("rank div blocks") * F.col("source_size")
+    uses = uses.groupBy("place", "block", "from", F.least(F.expr("(block + 1) * source_size div blocks"), left).alias("to")).agg(F.count(F.lit(1)).alias("times"))
+    plan = F.broadcast(plan)
 
     # The documents of each source in shuffled order, cut into the same blocks.
     placed = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumn("part", F.pmod("shuffle", F.col("groups")))
@@ -102,6 +123,6 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3), max_epoch
     first, last = (F.expr(f"(({x} + 1) * blocks - 1) div source_size") for x in ("start", "(start + size - 1)"))
     pieces = placed.where("size > 0").select("row", "place", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     inside = F.greatest(F.least(F.col("start") + F.col("size"), F.col("to")) - F.greatest("start", "from"), F.lit(0))
-    extra = pieces.join(uses, ["place", "block"]).groupBy("row").agg(F.sum(inside).alias("extra"))
-    taken = (F.col("passes") * F.col("size") + F.coalesce("extra", F.lit(0))).cast("long").alias("taken")
-    return placed.join(extra, "row", "left").select("doc_id", "size", "source_size", "target", taken, *keep)
+    words = pieces.join(uses, ["place", "block"]).groupBy("row").agg(F.sum(inside * F.col("times")).alias("words"))
+    taken = F.coalesce("words", F.lit(0)).cast("long").alias("taken")
+    return placed.join(words, "row", "left").select("doc_id", "size", "source_size", "target", taken, *keep)
