@@ -28,6 +28,7 @@ PERCENT = 80
 LEADERS = 16
 MAX_BROADCAST_LINES = 1_000_000
 MAX_BROADCAST_BYTES = 64_000_000
+PLACES = 10**12  # more than any text has lines
 _STEP = np.uint64(0x9E3779B97F4A7C55)
 
 
@@ -130,7 +131,7 @@ def _alike(percent: int):
 def _line_groups(entries: DataFrame, words: DataFrame, percent: int) -> DataFrame:
     """Components (``node``, ``component``) of lines linked by the similarity, among those that share a bucket.
 
-    ``entries`` has a row (``line``, ``band``, ``bands``) for each line and bucket, ``words`` the text of each ``line``.
+    ``entries`` has a row (``line``, ``band``) for each line and bucket, ``words`` the text of each ``line``.
     """
     left, right = (words.select(F.col("line").alias(a), F.col("words").alias(b)) for a, b in (("a", "left_words"), ("b", "right_words")))
     if (words.agg(F.sum(F.octet_length("words") + 16)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
@@ -140,14 +141,12 @@ def _line_groups(entries: DataFrame, words: DataFrame, percent: int) -> DataFram
     largest = members.agg(F.max("members")).first()[0] or 0
     # A line leads once as many leaders are wanted as its place among the bucket's lines, by a hash, says.
     place = F.pmod(F.xxhash64("line", "band"), F.lit(1 << 30)) / (1 << 30) * F.col("members")
-    left_over = entries.join(members, "band").select("line", "band", "bands", place.alias("place"), F.col("line").alias("component")).checkpoint()
+    left_over = entries.join(members, "band").select("line", "band", place.alias("place"), F.col("line").alias("component")).checkpoint()
     for turn in count():
         wanted = LEADERS**turn
         x, y = left_over.alias("x"), left_over.where(F.col("place") < wanted).alias("y")
         apart = (F.col("x.component") != F.col("y.component")) & ((F.col("x.place") >= wanted) | (F.col("x.line") < F.col("y.line")))
-        # A pair that shares several buckets is compared in the first of them only.
-        once = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")
-        pairs = x.join(y, "band").where(apart & once).select(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
+        pairs = x.join(y, "band").where(apart).select(F.greatest("x.line", "y.line").alias("a"), F.least("x.line", "y.line").alias("b")).distinct()
         links = pairs.join(left, "a").join(right, "b").select("a", "b", "left_words", "right_words").mapInArrow(_alike(percent), "a long, b long")
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
@@ -165,8 +164,10 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     read = rows.select("row", "text").mapInArrow(_lines, "row long, place long, line long, bands array<long>, words string")
     found = read.select("row", "place", "line", "bands").checkpoint()
-    lines = found.groupBy("line").agg(F.min(F.struct("row", "place")).alias("first"), F.first("bands").alias("bands"))
-    entries = lines.select("line", "bands", F.explode("bands").alias("band"))
+    # Numbers of fixed width are grouped in place, without a sort; the first place of a line is one of them.
+    first = F.col("row").cast("decimal(20,0)") * F.lit(PLACES).cast("decimal(13,0)") + F.col("place")
+    lines = found.groupBy("line").agg(F.min(first).alias("first"), *[F.min(F.col("bands")[i]).alias(f"band_{i}") for i in range(BANDS)])
+    entries = lines.select("line", F.explode(F.array(*[f"band_{i}" for i in range(BANDS)])).alias("band"))
     buckets = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     entries = entries.join(buckets.select("band"), "band", "left_semi").checkpoint()
     wanted = entries.select("line").distinct().checkpoint()
@@ -176,7 +177,8 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     groups = _line_groups(entries, words, percent)
     # The first line of each component stays, and the first of each line that has no link.
     grouped = lines.join(groups, lines["line"] == groups["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
-    kept = grouped.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    kept = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    kept = kept.select(F.expr(f"first div {PLACES}BD").alias("row"), (F.col("first") % PLACES).cast("long").alias("place"))
     return found.select("row", "place").join(kept, ["row", "place"], "left_anti").groupBy("row").agg(F.collect_list("place").alias("removed"))
 
 
