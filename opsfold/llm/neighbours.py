@@ -64,14 +64,17 @@ def _nearest(count: int):
         if len(queries) and len(rows):
             there = np.stack(rows["vector"].to_numpy())
             lengths, ids = (there**2).sum(axis=1), rows["ids"].to_numpy()
+            least = np.array([i[0] for i in ids])
             for a in range(0, len(queries), 256):
                 part = queries.iloc[a : a + 256]
                 own = np.stack(part["vector"].to_numpy())
                 rough = lengths - 2 * own @ there.T
-                best = np.argpartition(rough, min(2 * count, len(there)) - 1, axis=1)[:, : 2 * count]
-                exact = np.sqrt(((there[best] - own[:, None]) ** 2).sum(axis=2))
-                for q, near, score in zip(part["query_id"], best, exact, strict=True):
-                    out += [(q, ids[near[i]], score[i]) for i in np.argsort(score, kind="stable")[:count]]
+                last = np.partition(rough, min(count, len(there)) - 1, axis=1)[:, min(count, len(there)) - 1]
+                slack = 1e-9 * (lengths.max() + (own**2).sum(axis=1))
+                for q, vector, far, bound in zip(part["query_id"], own, rough, last + slack, strict=True):
+                    near = np.flatnonzero(far <= bound)  # all that are equally near stay until their ids decide
+                    score = np.sqrt(((there[near] - vector) ** 2).sum(axis=1))
+                    out += [(q, ids[near[i]], score[i]) for i in np.lexsort((least[near], score))[:count]]
         return pd.DataFrame(out, columns=["query_id", "ids", "score"])
 
     return run
