@@ -9,7 +9,7 @@ Lineage is cut after each round with ``checkpoint()`` in the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -37,11 +37,14 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     a, b = F.col(left), F.col(right)
     stars = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    stars, before = stars.checkpoint(), None
+    before = None
     while True:
-        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        # The job that writes a round also says what it wrote.
+        seen = Observation()
+        stars = stars.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("hash")).checkpoint()
+        state = seen.get
+        if state == before or not state["rows"]:
             return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
                 stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
             )
-        stars, before = _hang(_hang_larger(stars)).checkpoint(), state
+        stars, before = _hang(_hang_larger(stars)), state

@@ -5,9 +5,9 @@
    shingle, the second, shifted circularly by k places, ranks the positions for
    coordinate k.  Coordinates are combined into bands.
 2. Documents with equal sets form a class, and only its least id goes on.
-3. Within a band's bucket every class is compared with one leader at a time, so a group of
-   thousands of copies costs thousands of comparisons.  The links found are contracted to
-   components, and other leaders follow until they link little more.  Only then are
+3. Within a band's bucket every class is compared with one leader, so a group of thousands
+   of copies costs thousands of comparisons.  The links found are contracted to components,
+   and ever more leaders follow until they link little more.  Only then are
    classes of a bucket that are still in different components compared with each other.
    Classes with too many shingles of their own to be near any other take no part.
 4. Every comparison that the sketches don't rule out is confirmed on the full sets.
@@ -24,7 +24,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -33,6 +33,8 @@ from .words import mix, shingle_sets, text_chunks
 UNIVERSE = 1 << 20
 BANDS, ROWS = 16, 3
 SKETCH_BITS = 1024
+#: Every turn has so many times the leaders of the one before.
+LEADERS = 6
 MAX_BROADCAST_IDS = 1_000_000
 MAX_BROADCAST_SHINGLES = 2_000_000
 
@@ -176,19 +178,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     apart = (F.col("x.component") != F.col("y.component")) & _common_enough(percent)
     links, tried, grouped = None, None, shared.withColumn("component", F.col("class_id"))
     for turn in count():
-        # Another leader each time, until few of a round's comparisons find a new link.
-        leaders = grouped.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), "class_id", "n_shingles", "common", "component")).alias("leader")
-        ).select("band", "leader.*")
+        # More leaders each time, until few of a round's comparisons find a new link.
+        drawn = Window.partitionBy("band").orderBy(F.xxhash64("class_id", F.lit(turn)), "class_id")
+        leaders = grouped.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= LEADERS**turn).drop("place")
         led = grouped.alias("x").join(leaders.alias("y"), "band").where(apart).select(*pair).distinct()
         led = (led if tried is None else led.join(tried, ["a", "b"], "left_anti")).checkpoint()
         found = _confirmed(led, sets, percent).checkpoint()
         tried = led if tried is None else tried.unionByName(led)
         links = found if links is None else links.unionByName(found)
-        groups = connected_components(links, "a", "b")
-        grouped = shared.join(groups, shared["class_id"] == groups["node"], "left").select(
-            *shared.columns, F.coalesce("component", "class_id").alias("component")
-        ).checkpoint()
+        # Only the new links are followed, between the components that they join.
+        part = grouped.select("class_id", "component").distinct()
+        joined = found.join(part.toDF("a", "left"), "a").join(part.toDF("b", "right"), "b")
+        groups = connected_components(joined, "left", "right").toDF("component", "least")
+        grouped = grouped.join(groups, "component", "left").select(*shared.columns, F.coalesce("least", "component").alias("component")).checkpoint()
         if found.count() * 20 <= led.count():
             break
     mixed = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
