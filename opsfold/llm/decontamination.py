@@ -32,9 +32,10 @@ UNITS = (
 
 def template_words(text: Column, values: bool = False) -> Column:
     """The words of a text with slots for names, numbers and units; ``values`` keeps what fills a slot."""
-    kept = "$0" if values else ""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{Lu}(?<=[^.!?:\s]\s\p{Lu})\p{Ll}+", NAME + kept)
-    marked = F.regexp_replace(F.lower(marked), "[0-9]+", NUMBER + kept)
+    kept = "$1" if values else ""
+    # A name of several words, or a number with marks in it, is one slot; its first part tells it from others.
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{Lu}(?<=[^.!?:\s]\s\p{Lu})\p{Ll}+)(?: \p{Lu}\p{Ll}+)*", NAME + kept)
+    marked = F.regexp_replace(F.lower(marked), "([0-9]+)(?:[.,][0-9]+)*", NUMBER + kept)
     # A unit stands right after a number, with or without a space.
     marked = F.regexp_replace(marked, rf"({NUMBER}[0-9]* ?)({'|'.join(UNITS)})(?!\p{{L}})", f"$1 {UNIT}{kept and '$2'}")
     return F.array_remove(F.split(marked, BETWEEN), "")
@@ -85,13 +86,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     # What fills the slots, in the few documents with an occurrence.
     own = docs.join(occurrences.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", template_words(F.col("text"), True).alias("doc_values"))
-    slots = occurrences.join(own, "doc_id").join(items.select("item_id", "item_values"), "item_id").select(
+    slots = occurrences.join(own, "doc_id").join(items.select("item_id", "width", "item_values"), ["item_id", "width"]).select(
         "doc_id", "item_id", "covered",
         F.filter(
-            F.transform("item_values", lambda v, i: F.struct(v.alias("item"), F.get("doc_values", (i + F.col("shift")).cast("int")).alias("doc"))),
-            lambda p: F.substring(p["item"], 1, 1).isin(NAME, NUMBER, UNIT) & (F.substring(p["doc"], 1, 1) == F.substring(p["item"], 1, 1)),
-        ).alias("pairs"),
+            F.transform("item_values", lambda v, i: F.struct(i.alias("at"), v.alias("item"), F.get("doc_values", (i + F.col("shift")).cast("int")).alias("doc"))),
+            lambda p: F.substring(p["item"], 1, 1).isin(NAME, NUMBER, UNIT) & F.exists("matched", lambda m: (m <= p["at"]) & (p["at"] < m + F.col("width"))),
+        ).alias("slots"),
     )
-    pairs = F.size(F.array_distinct("pairs"))
-    clashes = pairs - F.size(F.array_distinct("pairs.item"))
-    return slots.where(clashes * 5 <= pairs).groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"))
+    pairs = F.array_distinct(F.transform("slots", lambda p: F.struct(p["item"], p["doc"])))
+    return slots.where(F.size(pairs) == F.size(F.array_distinct("slots.item"))).groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"))

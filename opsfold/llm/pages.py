@@ -1,10 +1,11 @@
 """Main text of web pages by consensus over each host's pages.
 
 Pages of one host share a template, so they decide together where the article lies.  Every
-page scores its containers by the running text in them.  Spark adds up the scores of equal
-paths, generalised tags and classes such as ``body/div.post``, over all pages of a host, and
-every page is read again at its host's winning path.  A page without such a container is
-read at the best one of its own.
+page scores its containers by their share of its running text.  Spark adds up the scores of
+equal paths, generalised tags and classes such as ``body/div.post``, over all pages of a host.
+The innermost path that holds nearly all of the text wins, and every page is read again at
+the article around it.  A page with little of its text at
+that path is read at the best one of its own.
 """
 
 from __future__ import annotations
@@ -36,6 +37,16 @@ _ASIDE_WORDS = frozenset(
     "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words of such names that only say where or how something stands.
+_PLACE_WORDS = frozenset("top bottom left right main site page inner outer list box bar wrap wrapper container block area section item items form links text".split())
+NEARLY_ALL, OWN_SHARE = 0.95, 0.5
+
+
+def _is_aside(name: str) -> bool:
+    """Whether a class, id or role names an aside as a whole: ``top-banner`` does, ``share-price`` doesn't."""
+    words = {w for w in re.split(r"[^a-z]+", name) if w} - _PLACE_WORDS
+    return bool(words) and words <= _ASIDE_WORDS
+
 
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Text blocks outside asides in page order: path of containers, text, characters inside links."""
@@ -72,10 +83,10 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         if not m[2]:
             names = [x.strip("\"'").lower() for _, x in _NAMES.findall(m[4])]
-            words = {w for x in names for w in re.split(r"[^a-z]+", x)}
+            marks = {name for x in names for name in x.split()}
             kind = next((x.strip("\"'").split() for k, x in _NAMES.findall(m[4]) if k.lower() == "class"), [])
             step = ".".join([tag, *sorted(re.sub(r"\d+", "0", c.lower()) for c in kind)])
-            aside = tag in _ASIDE_TAGS or (tag != "body" and bool(words & _ASIDE_WORDS))
+            aside = tag in _ASIDE_TAGS or (tag != "body" and any(map(_is_aside, marks)))
             stack.append((tag, step, aside))
             hidden += aside
         elif any(x[0] == tag for x in stack):
@@ -89,38 +100,46 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
-def container_scores(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
-    """Running text by container path: all of a block counts for its container, half for the next one up, and so on."""
-    scores: dict[str, float] = {}
+def container_shares(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
+    """Share of the page's running text (text outside links) that lies in each container path; "" is the whole page."""
+    held: dict[str, int] = {}
     for path, text, linked in blocks:
-        worth = max(len(text) - 2 * linked, 0) + 10.0 * text.count(",")
-        for depth in range(len(path), 0, -1):
+        for depth in range(len(path) + 1):
             name = "/".join(path[:depth])
-            scores[name] = scores.get(name, 0.0) + worth
-            worth /= 2
-    return scores
+            held[name] = held.get(name, 0) + max(len(text) - 2 * linked, 0)
+    total = held.get("", 0)
+    return {name: own / total for name, own in held.items()} if total else {}
+
+
+def whole_article(path: str) -> str:
+    """The container whose text belongs with that at ``path``: the article or main element around it, else the one next up.
+
+    Headlines and leads are short and often stand beside the container of the running text.
+    """
+    steps = path.split("/")
+    for depth in range(len(steps), 0, -1):
+        if steps[depth - 1].split(".")[0] in ("article", "main"):
+            return "/".join(steps[:depth])
+    return "/".join(steps[:-1]) if len(steps) > 2 else path
 
 
 def text_at(blocks: list[tuple[tuple[str, ...], str, int]], path: str | None) -> str:
-    """The blocks in containers with that path, or in the page's own best container if there is none."""
+    """The blocks in containers with that path; if they are only a small part of the page, those in its own best container."""
     def inside(wanted: str) -> list[str]:
-        return [t for p, t, _ in blocks if (own := "/".join(p)) == wanted or own.startswith(wanted + "/")]
+        return [t for p, t, _ in blocks if not wanted or (own := "/".join(p)) == wanted or own.startswith(wanted + "/")]
 
-    found = inside(path) if path else []
-    if not found and blocks:
-        scores = container_scores(blocks)
-        found = inside(max(scores, key=lambda k: (scores[k], k))) if scores else [t for _, t, _ in blocks]
-    return "\n".join(found)
+    shares = container_shares(blocks)
+    if path is None or shares.get(path, 0.0) < OWN_SHARE:
+        path = max((k for k in shares if shares[k] >= NEARLY_ALL), key=lambda k: (k.count("/") + bool(k), k), default="")
+    return "\n".join(inside(whole_article(path)))
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         votes: dict[tuple[str, str], float] = {}
         for host, html in zip(batch["host"], batch["html"], strict=True):
-            scores = container_scores(page_blocks(html))
-            total = sum(scores.values())
-            for path, score in scores.items():
-                votes[host, path] = votes.get((host, path), 0.0) + score / max(total, 1.0)
+            for path, share in container_shares(page_blocks(html)).items():
+                votes[host, path] = votes.get((host, path), 0.0) + share
         yield pd.DataFrame([(h, p, v) for (h, p), v in votes.items()], columns=["host", "path", "vote"])
 
 
@@ -132,14 +151,18 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (``page_id``, ``url``, ``html``): its main ``text``, blocks joined by line feeds.
 
     A NULL or empty page, and one without text outside menus and the like, has an empty
-    text.  Pages whose URL is NULL or names no host form one group.  Equal votes go to the
-    path that sorts last.
+    text.  Pages whose URL is NULL or names no host form one group.  Of equally deep paths
+    the one with more text wins, then the one that sorts last.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     read = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     votes = read.select("host", "html").mapInPandas(_votes, "host string, path string, vote double")
     votes = votes.groupBy("host", "path").agg(F.round(F.sum("vote"), 6).alias("vote"))
-    winners = votes.groupBy("host").agg(F.max(F.struct("vote", "path"))["path"].alias("path")).checkpoint()
+    # The innermost container that holds nearly all running text of the host's pages.
+    pages_read = votes.where("path = ''").select("host", F.col("vote").alias("pages"))
+    depth = F.size(F.split("path", "/"))
+    winners = votes.join(pages_read, "host").where(F.col("vote") >= F.col("pages") * NEARLY_ALL).groupBy("host")
+    winners = winners.agg(F.max(F.struct(F.when(F.col("path") == "", 0).otherwise(depth), "vote", "path"))["path"].alias("path")).checkpoint()
     if winners.count() <= MAX_BROADCAST_HOSTS:
         winners = F.broadcast(winners)
     return read.join(winners, "host", "left").select("page_id", "url", F.pandas_udf(_extracted, "string")("html", "path").alias("text"))

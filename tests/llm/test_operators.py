@@ -13,7 +13,7 @@ from opsfold.llm.components import connected_components
 from opsfold.llm.decontamination import benchmark_leaks
 from opsfold.llm.language import accepted, identify, train_language_model
 from opsfold.llm.lines import deduplicate_lines
-from opsfold.llm.mixing import mix_sources, share_out
+from opsfold.llm.mixing import mix_schedule, mix_sources, share_out
 from opsfold.llm.near_duplicates import near_duplicates
 from opsfold.llm.neighbours import nearest_neighbours
 from opsfold.llm.pages import extract_pages
@@ -158,14 +158,49 @@ def test_pages(spark):
     assert found == {**dict.fromkeys(range(3), "Fish & chips\nOne, two three\nFour é"), 3: "", 4: "", 5: "plain text"}
 
 
+def test_pages_keep_headline_lead_and_ordinary_class_names(spark):
+    page = (
+        '<body><div class="site-header">Menu</div><article><h1>Title</h1><div class="lead">A lead.</div><div class="body"><p>{}</p>'
+        '<div class="share-price">Price 5</div><section class="search-history">History</section></div></article><div class="cookie-notice">Ok</div></body>'
+    )
+    rows = [(i, f"http://b.example/{i}", page.format("Long text. " * 30)) for i in range(3)]
+    found = {r["text"] for r in extract_pages(frame(spark, rows, "page_id long, url string, html string")).collect()}
+    assert found == {"\n".join(["Title", "A lead.", ("Long text. " * 30).strip(), "Price 5", "History"])}
+
+
+def test_mix_schedule_equals_points_placed_one_by_one(spark):
+    slots = {0: 1, 1: 40, 2: 0, 3: 217}
+    got = sorted((r["slot"], r["place"], r["rank"]) for r in mix_schedule(spark, slots).collect())
+    total, want, ranks = sum(slots.values()), [], dict.fromkeys(slots, 0)
+    for slot in range(total):
+        point = int(f"{slot:09b}"[::-1], 2) / 512
+        edge = 0
+        for place, own in slots.items():
+            if edge / total <= point < (edge + own) / total:
+                if ranks[place] < own:
+                    want.append((slot, place, ranks[place]))
+                ranks[place] += 1
+            edge += own
+    assert [x for x in got if x[0] < total] == want and len(want) > total - 10
+    assert {p: sorted(r for _, q, r in got if q == p) for p in slots} == {p: list(range(n)) for p, n in slots.items()}
+
+
+def test_equally_near_vectors_come_by_id(spark):
+    rows = [(0, [1.0] + [0.0] * 63)] + [(i, [1.0] + [float(j == i) for j in range(1, 64)]) for i in range(1, 64)]
+    vectors = frame(spark, rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors.where("vec_id = 0"), vectors, 10, tables=1, probes=1 << 20).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(i, i, 1.0) for i in range(1, 11)]
+
+
 def test_benchmark_leaks(spark):
     item = "At noon the farmer Anna sells 12 kg of apples to Boris and then Anna keeps 5 kg for the winter market"
     other = item.replace("Anna", "Clara").replace("Boris", "David").replace("12", "30").replace("5", "8")
     mixed = "At noon the farmer Clara sells 30 kg of apples to David and then Emil keeps 8 kg for the winter market"
-    rows = [(1, f"Before it. {item} After."), (2, f"Something {other} more"), (3, "A farmer sells apples"), (4, None), (5, ""), (6, mixed)]
+    longer = other.replace("30", "1,500").replace("David", "David Horn")
+    rows = [(8, f"Once more {longer} there"), (1, f"Before it. {item} After."), (2, f"Something {other} more"), (3, "A farmer sells apples"), (4, None), (5, ""), (6, mixed)]
     items = frame(spark, [(7, item), (8, None), (9, "")], "item_id long, text string")
     found = benchmark_leaks(frame(spark, rows), items).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} >= {(1, 7), (2, 7)} and not {r["doc_id"] for r in found} & {3, 4, 5}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 7), (2, 7), (8, 7)}
     assert benchmark_leaks(frame(spark, rows), items.limit(0)).count() == 0
 
 
