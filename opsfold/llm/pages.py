@@ -157,7 +157,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     read = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     votes = read.select("host", "html").mapInPandas(_votes, "host string, path string, vote double")
-    votes = votes.groupBy("host", "path").agg(F.round(F.sum("vote"), 6).alias("vote"))
+    votes = votes.groupBy("host", "path").agg(F.round(F.sum("vote"), 6).alias("vote")).checkpoint()
     # The innermost container that holds nearly all running text of the host's pages.
     pages_read = votes.where("path = ''").select("host", F.col("vote").alias("pages"))
     depth = F.size(F.split("path", "/"))
