@@ -38,6 +38,27 @@ def test_components(spark):
     links = frame(spark, [(1, 2), (3, 2), (3, 4), (9, 8), (5, 5), (None, 1), (8, 9)] + [(i, i + 1) for i in range(20, 50)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links, "a", "b").collect()}
     assert found == {1: 1, 2: 1, 3: 1, 4: 1, 8: 8, 9: 8, **dict.fromkeys(range(20, 51), 20)}
+    assert connected_components(links.where("a > 99"), "a", "b").collect() == []
+
+
+def test_components_of_links_in_several_tasks(spark):
+    rng = random.Random(3)
+    links = [(i, i + 1) for i in range(300)] + [(rng.randrange(1000, 1900), rng.randrange(1000, 1900)) for _ in range(700)] + [(5000, i) for i in range(4000, 4400)]
+    rng.shuffle(links)
+    root = {}
+
+    def find(node):
+        while root.setdefault(node, node) != node:
+            node = root[node]
+        return node
+
+    for a, b in links:
+        a, b = find(a), find(b)
+        root[max(a, b)] = min(a, b)
+    linked = {node for link in links if link[0] != link[1] for node in link}
+    spread = frame(spark, links, "a long, b long").repartition(8)
+    found = connected_components(spread, "a", "b", links_per_task=300).collect()
+    assert sorted(map(tuple, found)) == sorted((node, find(node)) for node in linked)
 
 
 def test_near_duplicates_match_brute_force(spark):
