@@ -33,7 +33,8 @@ def attach_exchange_rate(
     (restricted to ``base_currency`` as from_currency_code, so a day and currency
     match at most one rate).  The rate falls back to 1 and the code to the row's
     own currency, independently.  With ``rates=None`` both fallbacks apply and no
-    join is planned.  Amounts are not converted.
+    join is planned.  Amounts are not converted.  Copies of a rate count once;
+    different rates for one day and currency fail the query instead of multiplying rows.
     """
     if rates is None:
         return df.withColumn("exchange_currency_rate", F.lit(1).cast(RATE_TYPE)).withColumn(
@@ -42,11 +43,14 @@ def attach_exchange_rate(
     r = rates
     if base_currency is not None:
         r = r.where(F.col("from_currency_code") == F.lit(base_currency))
-    r = r.select(
-        F.col("date").alias("_rate_date"),
-        F.col("to_currency_code").alias("_rate_to"),
-        F.col("from_currency_code").alias("_rate_from"),
-        F.col("value").cast(RATE_TYPE).alias("_rate_value"),
+    rate = F.struct(F.col("from_currency_code").alias("code"), F.col("value").cast(RATE_TYPE).alias("value"))
+    r = r.groupBy(F.col("date").alias("_rate_date"), F.col("to_currency_code").alias("_rate_to")).agg(
+        F.min(rate).alias("_least"), F.max(rate).alias("_most")
+    )
+    several = F.raise_error(F.format_string("more than one exchange rate for %s on %s", "_rate_to", F.col("_rate_date").cast("string")))
+    only = F.when(F.col("_least").eqNullSafe(F.col("_most")), F.col("_least")).otherwise(several)
+    r = r.select("_rate_date", "_rate_to", only.alias("_rate")).select(
+        "_rate_date", "_rate_to", F.col("_rate.code").alias("_rate_from"), F.col("_rate.value").alias("_rate_value")
     )
     r = broadcast_if_bounded(r, max_broadcast_rows)
     joined = df.withColumn("_rate_day", day).join(

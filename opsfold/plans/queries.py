@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from opsfold.config import UnifyConfig
 from opsfold.feeds import FEEDS, RAW_TABLES, RUNTIME, SOURCE, FeedSpec, literal_spec
 from opsfold.operators import nested
-from opsfold.plans import history, quality, reports, stock
+from opsfold.plans import history, merchandising, quality, reports, stock
 from opsfold.plans.loads import feed_target, full_load, scratch_database, unify_all
 from opsfold.plans.schemas import assert_conforming
 from opsfold.plans.unify import unify
@@ -342,6 +342,32 @@ def stock_movement_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stock.stock_movement_ledger(*[unified_feed(spark, raw_dir, f) for f in ("putaways", "invoices", "gatepasses")])
 
 
+def stock_ageing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How long the current stock has been lying."""
+    raw = _store(spark, raw_dir).read("raw_inventory_snapshots")
+    return stock.stock_ageing(unified_feed(spark, raw_dir, "inventory"), unified_feed(spark, raw_dir, "putaways"), raw)
+
+
+def gross_margin_by_sku(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each tenant earned on every SKU."""
+    return merchandising.gross_margin_by_sku(unified_feed(spark, raw_dir, "invoices"), _store(spark, raw_dir).read("raw_purchase_orders"), CONFIG)
+
+
+def overpriced_purchase_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Purchase lines above the price that their vendor offers."""
+    return merchandising.overpriced_purchase_lines(_store(spark, raw_dir).read("raw_purchase_orders"), unified_feed(spark, raw_dir, "vendor_items"), CONFIG)
+
+
+def sellable_bundles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many of each bundle every facility can pack."""
+    return merchandising.sellable_bundles(unified_feed(spark, raw_dir, "item_master"), unified_feed(spark, raw_dir, "inventory"))
+
+
+def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which products customers of a brand buy together."""
+    return merchandising.bought_together(unified_feed(spark, raw_dir, "sale_orders"))
+
+
 # ------------------------------------------------------------------ nested data
 ORDER_ITEM_JSON = T.StructType(
     [

@@ -419,12 +419,12 @@ LEFT JOIN (SELECT _source_table AS source_table, count(*) AS kept_rows FROM ({UN
     for t, (f, _) in RAW_TABLE_KEYS.items()
 )
 
-PO_RECEIPT_FILL_RATE_SQL = f"""
-WITH po AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_table, POCode, ItemSkuCode ORDER BY {_parsed('Updated')} DESC NULLS LAST,
+_PO_LINES = f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_table, POCode, ItemSkuCode ORDER BY {_parsed('Updated')} DESC NULLS LAST,
      _loader_batch_runtime DESC NULLS LAST, {', '.join(f'{c} ASC NULLS FIRST' for c in FEEDS['purchase_orders'].raw_names if c not in ('POCode', 'ItemSkuCode'))},
-     _loader_user_id ASC NULLS FIRST, _loader_batch_id ASC NULLS FIRST) AS _r FROM raw_purchase_orders) WHERE _r = 1
-), ordered AS (SELECT POCode AS po_code, ItemSkuCode AS sku, sum(OrderQuantity) AS ordered FROM po WHERE POCode IS NOT NULL AND ItemSkuCode IS NOT NULL GROUP BY ALL),
+     _loader_user_id ASC NULLS FIRST, _loader_batch_id ASC NULLS FIRST) AS _r FROM raw_purchase_orders) WHERE _r = 1"""
+
+PO_RECEIPT_FILL_RATE_SQL = f"""
+WITH po AS ({_PO_LINES}), ordered AS (SELECT POCode AS po_code, ItemSkuCode AS sku, sum(OrderQuantity) AS ordered FROM po WHERE POCode IS NOT NULL AND ItemSkuCode IS NOT NULL GROUP BY ALL),
 gr AS (SELECT DISTINCT * FROM ({U['goods_receipts']})),
 received AS (SELECT POCode AS po_code, ItemSkuCode AS sku, sum(coalesce(QuantityReceived, 0)) AS received FROM gr GROUP BY ALL)
 SELECT o.po_code, o.sku, CAST(o.ordered AS BIGINT) AS ordered, CAST(coalesce(r.received, 0) AS BIGINT) AS received,
@@ -539,3 +539,52 @@ SELECT {BRAND} AS brand, {STORE} AS store, {', '.join('Brand AS brandname' if c
        row_number() OVER w AS version, valid_from, lead(valid_from) OVER w AS valid_to, source_table AS _source_table
 FROM changed WINDOW w AS (PARTITION BY source_table, ProductCode, ComponentProductCode ORDER BY Updated ASC NULLS FIRST)
 """
+
+ORACLES["gross_margin_by_sku"] = f"""
+WITH i AS (SELECT DISTINCT * EXCLUDE (_seq_id) FROM ({UNIFIED['invoices']})),
+     s AS (SELECT brand, store, SKUCode AS sku, sum(coalesce(Quantity, 0)) AS quantity, sum(coalesce(InvoiceTotal, 0) - coalesce(InvoiceTax, 0)) AS revenue
+           FROM i WHERE InvoiceCancelled IS DISTINCT FROM true AND SKUCode IS NOT NULL GROUP BY ALL),
+     c AS (SELECT {BRAND} AS brand, {STORE} AS store, ItemSkuCode AS sku, sum(UnitPrice * OrderQuantity)::DOUBLE / sum(OrderQuantity) AS unit_cost
+           FROM ({_PO_LINES}) WHERE POCode IS NOT NULL AND UnitPrice IS NOT NULL AND OrderQuantity >= 1 GROUP BY ALL)
+SELECT s.*, unit_cost, revenue::DOUBLE - quantity * unit_cost AS margin FROM s LEFT JOIN c USING (brand, store, sku)
+"""
+
+ORACLES["overpriced_purchase_lines"] = f"""
+WITH o AS (SELECT * FROM ({UNIFIED['vendor_items']}) WHERE Enabled AND UnitPrice IS NOT NULL),
+     l AS (SELECT *, {BRAND} AS brand, {STORE} AS store FROM ({_PO_LINES}) WHERE POCode IS NOT NULL AND ItemSkuCode IS NOT NULL),
+     p AS (SELECT l.source_table AS _source_table, POCode AS po_code, ItemSkuCode AS sku, VendorCode AS vendor_code, UnitPrice AS paid_price, OrderQuantity,
+             (SELECT min(UnitPrice) FROM o WHERE o.brand = l.brand AND o.store = l.store AND ProductCode = ItemSkuCode AND o.VendorCode = l.VendorCode) AS agreed_price,
+             (SELECT min(UnitPrice) FROM o WHERE o.brand = l.brand AND o.store = l.store AND ProductCode = ItemSkuCode) AS best_price FROM l)
+SELECT * EXCLUDE (OrderQuantity), (paid_price - agreed_price) * OrderQuantity AS excess FROM p WHERE paid_price > agreed_price
+"""
+
+ORACLES["stock_ageing"] = f"""
+WITH h AS (SELECT brand, store, ItemSkuCode AS sku, sum(coalesce(Inventory, 0)) AS held FROM (SELECT DISTINCT * FROM ({UNIFIED['inventory']}))
+           WHERE ItemSkuCode IS NOT NULL GROUP BY ALL),
+     p AS (SELECT brand, store, ItemTypeskuCode AS sku, Created::DATE AS day, sum(PutawayQuantity) AS came FROM (SELECT DISTINCT * FROM ({UNIFIED['putaways']}))
+           WHERE Created IS NOT NULL AND PutawayQuantity >= 1 GROUP BY ALL
+           UNION ALL SELECT brand, store, sku, NULL, held FROM h),
+     t AS (SELECT *, sum(came) OVER (PARTITION BY brand, store, sku ORDER BY day DESC NULLS LAST) - came AS newer FROM p),
+     n AS (SELECT make_timestamp(max(_loader_batch_runtime) * 1000)::DATE AS today FROM raw_inventory_snapshots)
+SELECT brand, store, sku, day AS put_away_on, least(came, held - newer) AS units, today - day AS age_days
+FROM t JOIN h USING (brand, store, sku), n WHERE least(came, held - newer) > 0
+"""
+
+ORACLES["sellable_bundles"] = f"""
+WITH RECURSIVE e AS (SELECT ProductCode AS kit, ComponentProductCode AS part, max(coalesce(ComponentQuantity, 1)) AS q FROM ({UNIFIED['item_master']})
+                     WHERE ComponentProductCode IS NOT NULL GROUP BY ALL),
+     paths AS (SELECT * FROM e UNION ALL SELECT paths.kit, e.part, paths.q * e.q FROM paths JOIN e ON paths.part = e.kit),
+     leaves AS (SELECT kit, part, sum(q) AS q FROM paths WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.kit = paths.part) GROUP BY ALL HAVING sum(q) >= 1),
+     s AS (SELECT Facility AS facility, ItemSkuCode AS sku, greatest(0, sum(coalesce(Inventory, 0) - coalesce(InventoryBlocked, 0) - coalesce(BadInventory, 0))) AS free
+           FROM (SELECT DISTINCT * FROM ({UNIFIED['inventory']})) WHERE Facility IS NOT NULL GROUP BY ALL),
+     n AS (SELECT kit, f.facility, part, coalesce(free, 0) AS free, coalesce(free, 0) // q AS n
+           FROM leaves CROSS JOIN (SELECT DISTINCT facility FROM s) f LEFT JOIN s ON s.facility = f.facility AND s.sku = part)
+SELECT kit AS bundle, facility, min(n) AS bundles, first(part ORDER BY n, part) AS scarce_sku FROM n GROUP BY ALL HAVING max(free) > 0
+"""
+
+ORACLES["bought_together"] = f"""
+WITH b AS (SELECT DISTINCT brand, store, DisplayOrderCode AS o, ItemSKUCode AS sku FROM ({UNIFIED['sale_orders']}) WHERE o IS NOT NULL AND sku IS NOT NULL),
+     n AS (SELECT brand, count(*) AS n FROM (SELECT DISTINCT brand, store, o FROM b) GROUP BY ALL), h AS (SELECT brand, sku, count(*) AS h FROM b GROUP BY ALL),
+     p AS (SELECT x.brand, x.sku AS sku_a, y.sku AS sku_b, count(*) AS baskets FROM b x JOIN b y USING (brand, store, o) WHERE x.sku < y.sku GROUP BY ALL)
+SELECT p.*, baskets * n.n / (a.h * c.h) AS lift FROM p JOIN n USING (brand) JOIN h a ON a.brand = p.brand AND a.sku = sku_a JOIN h c ON c.brand = p.brand AND c.sku = sku_b
+"""

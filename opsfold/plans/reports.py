@@ -183,16 +183,18 @@ def shelf_snapshot_discrepancy(shelf_inventory: DataFrame, inventory: DataFrame)
     ).where(F.col("shelf_qty") != F.col("snapshot_qty"))
 
 
-def po_receipt_fill_rate(raw_purchase_orders: DataFrame, goods_receipts: DataFrame, name_column: str = "source_table") -> DataFrame:
-    """Ordered against received quantity per purchase-order line, across tenants.
-
-    The order side is the current raw purchase line per (source, PO, SKU): newest
-    by parsed Updated then runtime, ties broken by the other columns.
-    """
+def current_purchase_lines(raw_purchase_orders: DataFrame, name_column: str = "source_table") -> DataFrame:
+    """The current raw purchase line per (source, PO, SKU): newest by parsed Updated, then by
+    runtime, ties broken by the other columns."""
     po = normalize_loader_columns(raw_purchase_orders)
     keys = [name_column, "POCode", "ItemSkuCode"]
     rest = [c for c in FEEDS["purchase_orders"].raw_names if c not in keys] + ["_loader_user_id", "_loader_batch_id"]
-    lines = keep_one(po, keys, [parse_timestamp("Updated"), F.col(RUNTIME)], rest)
+    return keep_one(po, keys, [parse_timestamp("Updated"), F.col(RUNTIME)], rest)
+
+
+def po_receipt_fill_rate(raw_purchase_orders: DataFrame, goods_receipts: DataFrame, name_column: str = "source_table") -> DataFrame:
+    """Ordered against received quantity per current purchase-order line, across tenants."""
+    lines = current_purchase_lines(raw_purchase_orders, name_column)
     ordered = (
         lines.where(F.col("POCode").isNotNull() & F.col("ItemSkuCode").isNotNull())
         .groupBy(F.col("POCode").alias("po_code"), F.col("ItemSkuCode").alias("sku"))

@@ -1,4 +1,4 @@
-"""Stock over time: what it was worth at each month end, and every move in and out."""
+"""Stock over time: what it was worth at each month end, every move in and out, and its age."""
 
 from __future__ import annotations
 
@@ -106,3 +106,39 @@ def stock_movement_ledger(putaways: DataFrame, invoices: DataFrame, gatepasses:
     daily = every.dropna(subset=["facility", "sku", "day"]).groupBy(*keys, "day").agg(*[F.sum(k).alias(k) for k in kinds])
     change = F.col("put_away") - F.col("sold") - F.col("moved_out")
     return running_total(daily, keys, F.trunc("day", "month"), "day", change).withColumnRenamed("total", "balance")
+
+
+def stock_ageing(inventory: DataFrame, putaways: DataFrame, raw_inventory: DataFrame) -> DataFrame:
+    """Current stock per tenant and SKU, split by the day on which its units were put away.
+
+    The oldest units leave first, so the stock consists of the newest putaways; units that no
+    putaway explains have no day.  Ages run to the day of the newest inventory batch.  Putaways
+    are summed by day before they are put in order, so a hot SKU sorts one row per day.
+    """
+    keys = ["brand", "store", "sku"]
+    held = (
+        current_rows(inventory)
+        .where("ItemSkuCode is not null")
+        .groupBy("brand", "store", F.col("ItemSkuCode").alias("sku"))
+        .agg(F.sum(F.coalesce("Inventory", F.lit(0))).alias("held"))
+        .where("held > 0")
+    )
+    daily = (
+        current_rows(putaways)
+        .where("Created is not null and PutawayQuantity >= 1")
+        .groupBy("brand", "store", F.col("ItemTypeskuCode").alias("sku"), F.to_date("Created").alias("put_away_on"))
+        .agg(F.sum("PutawayQuantity").alias("came"))
+    )
+    newer = Window.partitionBy(*keys).orderBy(F.desc("put_away_on")).rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.withColumn("newer", F.coalesce(F.sum("came").over(newer), F.lit(0)))
+    dated = daily.join(held, keys).select(*keys, "put_away_on", F.least("came", F.col("held") - F.col("newer")).alias("units"))
+    explained = daily.groupBy(*keys).agg(F.sum("came").alias("explained"))
+    rest = held.join(explained, keys, "left").select(*keys, F.lit(None).cast("date").alias("put_away_on"), (F.col("held") - F.coalesce("explained", F.lit(0))).alias("units"))
+    newest = normalize_loader_columns(raw_inventory).agg(F.max(RUNTIME).alias("newest"))
+    today = F.to_date(F.to_utc_timestamp(from_epoch_millis("newest"), F.current_timezone()))
+    return (
+        dated.unionByName(rest)
+        .where("units > 0")
+        .crossJoin(F.broadcast(newest))  # one row
+        .select(*keys, "put_away_on", F.col("units").cast("long").alias("units"), F.date_diff(today, "put_away_on").cast("long").alias("age_days"))
+    )

@@ -104,7 +104,8 @@ class FeedTarget:
         """Range-partition on (day, cluster column, keys) and sort inside each task.
 
         Tasks get contiguous, balanced ranges, so each writes few day folders and
-        files are ordered by the cluster column; the keys split a hot cluster value.
+        files are ordered by the cluster column; the keys split a hot cluster value,
+        and a hash of the whole row splits a hot key.
         """
         order = ([PARTITION_COL] if self.partition_by else []) + [self.cluster_by]
         order += [k for k in self.keys if k not in order]
@@ -112,7 +113,7 @@ class FeedTarget:
         # An explicit task count keeps adaptive execution from folding the layout
         # shuffle into a single writer task; size it with spark.sql.shuffle.partitions.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartitionByRange(tasks, *exprs).sortWithinPartitions(*exprs)
+        return df.repartitionByRange(tasks, *exprs, F.xxhash64(*df.columns)).sortWithinPartitions(*exprs)
 
     # -- writing ---------------------------------------------------------------------
     def _new_folder(self) -> str:

@@ -253,3 +253,15 @@ def test_shared_folder_is_never_made_up_on_a_cluster():
     context = Made(getConf=lambda: {}, getCheckpointDir=lambda: None, master="spark://head:7077")
     with pytest.raises(ValueError):
         shared_folder(Made(sparkContext=context))
+
+
+def test_different_rates_for_one_day_fail(spark):
+    day = dt.date(2024, 1, 1)
+    orders = spark.createDataFrame([("EUR",), ("INR",)], "Currency string")
+    schema = "date date, from_currency_code string, to_currency_code string, value double"
+    copies = spark.createDataFrame([(day, "USD", "EUR", 0.9), (day, "USD", "EUR", 0.9), (day, "GBP", "EUR", 1.2)], schema)
+    got = attach_exchange_rate(orders, copies, F.lit(day), "Currency").collect()
+    assert sorted((r.Currency, float(r.exchange_currency_rate)) for r in got) == [("EUR", 0.9), ("INR", 1.0)]
+    differing = copies.unionByName(spark.createDataFrame([(day, "USD", "EUR", 0.8)], schema))
+    with pytest.raises(Exception, match="more than one exchange rate for EUR on 2024-01-01"):
+        attach_exchange_rate(orders, differing, F.lit(day), "Currency").collect()

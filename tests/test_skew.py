@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from opsfold.operators.dedup import keep_latest
+from opsfold.sinks.target import FeedTarget, ensure_database
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -63,3 +64,13 @@ def test_upsert_with_a_hot_stored_key_replaces_exactly(spark):
     want = sorted((r.k or "", r.v) for r in merge_upsert(stored, updates, ["src", "k"]).collect())
     assert got == want
     assert ("", -1) in got and sum(1 for k, _ in got if k == "") == 1
+
+
+def test_hot_key_is_written_by_several_tasks(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 4 > 0, "hot").otherwise(F.col("id").cast("string")).alias("sku"), F.col("id").alias("line"))
+    target = FeedTarget(spark, ensure_database(spark, "hot_key"), "lines", None, "sku", ("sku",))
+    target.overwrite(rows)
+    written = target.read().select("*", F.input_file_name().alias("file"))
+    assert written.select("line").distinct().count() == 40_000
+    shares = [r["count"] for r in written.where("sku = 'hot'").groupBy("file").count().collect()]
+    assert len(shares) >= 5 and max(shares) < 10_000
