@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from opsfold.config import UnifyConfig
 from opsfold.feeds import FEEDS, LATEST_UPDATE, RUNTIME, SOURCE, FeedSpec
+from opsfold.plans.erasure import withhold_erased
 from opsfold.plans.schemas import assert_conforming
 from opsfold.plans.unify import unify
 from opsfold.sinks.target import FeedTarget, ensure_database
@@ -57,7 +58,8 @@ def load_sources(
     Number columns take a type that holds all sources' values; any other difference stops
     the load before anything is written.
     """
-    return full_load(target, unify(spec, consolidate(spec, sources, config.name_column), config, rates, number_lines=True))
+    rows = unify(spec, consolidate(spec, sources, config.name_column), config, rates, number_lines=True)
+    return full_load(target, withhold_erased(spec, rows, target.database))
 
 
 def lookback_cutoff(stored: DataFrame, lookback_ms: int) -> int:
@@ -130,6 +132,7 @@ def incremental_load(
     ).collect()
     report = LoadReport(spec.name, len(sources), sum(r.name not in known for r in sources), cutoff, sum(r.read for r in sources))
     updates = unify(spec, raw, config, rates, cutoff=cutoff, known_sources=known, number_lines=True)
+    updates = withhold_erased(spec, updates, target.database)
     if not target.exists():
         full_load(target, updates)
     elif report.rows_read:
@@ -189,7 +192,8 @@ def unify_all(
         raw = store.read(spec.raw_table)
         assert_conforming(spec, raw)
         target = feed_target(spark, spec, database)
-        full_load(target, unify(spec, raw, config, rates if spec.exchange_rates else None, number_lines=True))
+        rows = unify(spec, raw, config, rates if spec.exchange_rates else None, number_lines=True)
+        full_load(target, withhold_erased(spec, rows, database))
         return (feed, n_sources, target.read().count())
 
     # Feeds are independent: their Spark jobs are submitted from a few driver threads

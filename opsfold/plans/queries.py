@@ -443,6 +443,19 @@ def stream_feed_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
     return result.read()
 
 
+def stream_late_packing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders not packed within 48 hours, kept current by a stream over order and parcel reports."""
+    from opsfold.sinks.target import shared_folder
+    from opsfold.streaming import jobs, packing
+
+    orders, parcels = (jobs.raw_table_stream(spark, _store(spark, raw_dir).path(t)) for t in ("raw_sale_orders", "raw_shipping_packages"))
+    database = scratch_database(spark)
+    progress = FeedTarget(spark, database, "order_progress", "ordered_at", "order_code", packing.ORDER)
+    alerts = FeedTarget(spark, database, "late_orders", None, "order_code", packing.ORDER)
+    packing.watch_packing(orders, parcels, progress, alerts, f"{shared_folder(spark)}/streams/{database}/packing", CONFIG)
+    return alerts.read()
+
+
 # ------------------------------------------------------------------ planning models
 def return_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Chance that each current order item is returned, from a model fit on 80% of items."""

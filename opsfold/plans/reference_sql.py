@@ -588,3 +588,12 @@ WITH b AS (SELECT DISTINCT brand, store, DisplayOrderCode AS o, ItemSKUCode AS s
      p AS (SELECT x.brand, x.sku AS sku_a, y.sku AS sku_b, count(*) AS baskets FROM b x JOIN b y USING (brand, store, o) WHERE x.sku < y.sku GROUP BY ALL)
 SELECT p.*, baskets * n.n / (a.h * c.h) AS lift FROM p JOIN n USING (brand) JOIN h a ON a.brand = p.brand AND a.sku = sku_a JOIN h c ON c.brand = p.brand AND c.sku = sku_b
 """
+
+ORACLES["stream_late_packing"] = f"""
+WITH o AS (SELECT {BRAND} AS brand, {STORE} AS store, SaleOrderCode AS order_code, min({_shifted('OrderDateasdd_mm_yyyyhh_MM_ss')}) AS ordered_at
+           FROM raw_sale_orders WHERE SaleOrderCode IS NOT NULL GROUP BY ALL HAVING ordered_at IS NOT NULL),
+     p AS (SELECT {BRAND} AS brand, {STORE} AS store, SaleOrderCode AS order_code, min({_shifted('Created')}) AS packed_at FROM raw_shipping_packages GROUP BY ALL)
+SELECT o.*, packed_at FROM o LEFT JOIN p USING (brand, store, order_code)
+WHERE packed_at > ordered_at + INTERVAL 48 HOUR
+   OR (packed_at IS NULL AND EXISTS (SELECT 1 FROM o y WHERE y.brand = o.brand AND y.store = o.store AND y.ordered_at > o.ordered_at + INTERVAL 48 HOUR))
+"""

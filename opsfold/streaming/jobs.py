@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from opsfold.config import UnifyConfig
 from opsfold.feeds import LATEST_UPDATE, RUNTIME, FeedSpec
+from opsfold.plans.erasure import withhold_erased
 from opsfold.plans.loads import _version_columns, drop_stale_groups
 from opsfold.plans.quality import freshness_from_counts
 from opsfold.plans.schemas import assert_conforming
@@ -54,7 +55,7 @@ def stream_upsert_feed(
     assert_conforming(spec, stream, name_column=config.name_column)
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        updates = unify(spec, batch, config, number_lines=True)
+        updates = withhold_erased(spec, unify(spec, batch, config, number_lines=True), target.database)
         if not target.exists():
             target.overwrite(updates)
             return
