@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  The tagger,
 a bidirectional LSTM with CRF transitions, learns from windows around the spans that they
-label, some of them rewritten the way people vary such data.  It reads every stretch
-around a digit or an at sign, without which none of these kinds exists, and adds a span
-where no pattern matched and the characters pass the kind's own check.
+label, many of them rewritten the way people write such data to hide it ("ann at example
+dot org"), and from plain windows.  It reads whole texts, and adds a span where no pattern
+matched and the characters pass the kind's own check.
 """
 
 from __future__ import annotations
@@ -21,9 +21,16 @@ from pyspark.sql import functions as F
 from .tagging import Tagger, encode
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_WINDOWS, WINDOW, STEPS, MARGIN = 3_000, 64, 300, 24
+SAMPLE_WINDOWS, WINDOW, STEPS, MARGIN = 3_000, 96, 500, 24
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+#: An e-mail address with its at sign in brackets or spelled out; spelled out, the dots are too.
+_HIDDEN_EMAIL = re.compile(
+    r"[a-z0-9._%+-]+(?: ?[\[({] ?(?:at|@) ?[\])}] ?[a-z0-9-]+(?:(?:\.| ?[\[({] ?(?:dot|\.) ?[\])}] ?| dot )[a-z0-9-]+)+"
+    r"| at [a-z0-9-]+(?: dot [a-z0-9-]+)+)",
+    re.IGNORECASE,
+)
+_HIDDEN_DOT = re.compile(r" ?[\[({]\.[\])}] ?| \. ?")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -52,6 +59,10 @@ def _is_phone(text: str) -> bool:
     return 10 <= len(_digits(text)) <= 15
 
 
+def _is_hidden_ip(text: str) -> bool:
+    return _is_ip(_HIDDEN_DOT.sub(".", text))
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans that the patterns find, by start and then kind; time is linear in the text."""
     found, last = [], 0
@@ -94,13 +105,19 @@ def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _varied(text: str, spans: list[Span], rng: random.Random) -> tuple[str, list[Span]]:
-    """The window with its whole spans rewritten now and then: other separators, no country code."""
+    """The window with many of its whole spans rewritten: spelled-out or bracketed signs, other separators, no country code."""
     out, moved, last = "", [], 0
     for start, kind, end in spans:
         if start < last or end > len(text):
             continue
         own = text[start:end]
-        if kind == 2 and rng.random() < 0.3:
+        if kind == 0 and rng.random() < 0.5:
+            at, dot = rng.choice([(" at ", " dot "), (" (at) ", "."), ("[at]", "[dot]"), (" [at] ", " [dot] "), ("(at)", "."), (" AT ", " DOT ")])
+            name, domain = own.rsplit("@", 1)
+            own = name + at + domain.replace(".", dot)
+        elif kind == 1 and rng.random() < 0.4:
+            own = own.replace(".", rng.choice(["[.]", "(.)", " . "]))
+        elif kind == 2 and rng.random() < 0.3:
             sign, digits = rng.choice("./_"), _digits(own)
             own = sign.join(digits[i : i + 4] for i in range(0, len(digits), 4))
         elif kind == 3 and rng.random() < 0.3:
@@ -111,16 +128,28 @@ def _varied(text: str, spans: list[Span], rng: random.Random) -> tuple[str, list
     return out + text[last:], moved
 
 
+def _drawn(windows: DataFrame, sample: int) -> list:
+    """At most ``sample`` rows in the order of a hash; a first cut by the hash keeps what tasks send in bounds."""
+    place = F.xxhash64("text", F.lit(11))
+    share = 2 * sample / max(windows.count(), 1)
+    if share < 1:
+        windows = windows.where(F.pmod(place, F.lit(1 << 30)) < int(share * (1 << 30)))
+    return windows.orderBy(place, "text").limit(sample).collect()
+
+
 def train_tagger(docs: DataFrame, steps: int = STEPS, sample: int = SAMPLE_WINDOWS) -> Tagger | None:
-    """Train on at most ``sample`` labelled windows of the texts, chosen by a hash; None if no text has a span."""
-    windows = docs.select("text").where(F.col("text").rlike("[0-9@]")).mapInPandas(_labelled, "text string, spans array<int>")
-    windows = windows.orderBy(F.xxhash64("text", F.lit(11)), "text").limit(sample).collect()
+    """Train on at most ``sample`` windows with spans and as many others, chosen by a hash; None if no text has a span."""
+    texts = docs.select("text").where("length(text) > 0")
+    windows = _drawn(texts.where(F.col("text").rlike("[0-9@]")).mapInPandas(_labelled, "text string, spans array<int>").checkpoint(), sample)
     if not windows:
         return None
+    anywhere = F.pmod(F.xxhash64("text"), F.length("text")).cast("int") + 1
+    plain = [r["text"] for r in _drawn(texts.select(F.substring("text", anywhere, F.lit(WINDOW)).alias("text")), sample)]
     rng = random.Random(12)
-    symbols, tags = np.full((len(windows), WINDOW), 32), np.zeros((len(windows), WINDOW), dtype=np.int64)
-    for i, (text, flat) in enumerate(windows):
-        spans = [tuple(flat[j : j + 3]) for j in range(0, len(flat), 3)]
+    rows = [(text, [tuple(flat[j : j + 3]) for j in range(0, len(flat), 3)]) for text, flat in windows]
+    rows += [(text, pattern_spans(text)) for text in plain]
+    symbols, tags = np.full((len(rows), WINDOW), 32), np.zeros((len(rows), WINDOW), dtype=np.int64)
+    for i, (text, spans) in enumerate(rows):
         if all(0 <= s and e <= len(text) for s, _, e in spans):
             text, spans = _varied(text, spans, rng)
         own = encode(text)[:WINDOW]
@@ -137,17 +166,12 @@ def train_tagger(docs: DataFrame, steps: int = STEPS, sample: int = SAMPLE_WINDO
 def find_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
     """For each text its pattern spans, and all spans: theirs and the tagger's that overlap none of them."""
     found = [(base, list(base)) for base in map(pattern_spans, texts)]
-    stretches = [(i, start, end) for i, text in enumerate(texts) for start, end in _stretches(text)] if tagger else []
-    for (i, start, end), tags in zip(stretches, tagger.tag([texts[i][a:b] for i, a, b in stretches]) if stretches else [], strict=True):
-        every = found[i][1]
-        for first in np.flatnonzero(tags % 2 == 1).tolist():
-            kind, last = (int(tags[first]) - 1) // 2, first + 1
-            while last < len(tags) and tags[last] == 2 * kind + 2:
-                last += 1
-            own = texts[i][start + first : start + last]
-            valid = (_DOMAIN.search, _is_ip, _is_card, _is_phone)[kind]
-            if valid(own) and own == own.strip() and all(start + last <= s or e <= start + first for s, _, e in every):
-                every.append((start + first, kind, start + last))
+    for text, (_, every), tagged in zip(texts, found, tagger.spans(texts) if tagger else [], strict=tagger is not None):
+        for start, kind, end in tagged:
+            valid = (_HIDDEN_EMAIL.fullmatch, _is_hidden_ip, _is_card, _is_phone)[kind]
+            own = text[start:end]
+            if valid(own) and own == own.strip() and all(end <= s or e <= start for s, _, e in every):
+                every.append((start, kind, end))
     return [(base, sorted(every)) for base, every in found]
 
 

@@ -21,6 +21,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _fast_tanh(x: np.ndarray) -> np.ndarray:
+    """A quotient of polynomials that stays within 0.024 of tanh."""
+    x = np.clip(x, -3, 3)
+    square = x * x
+    x *= square + np.float32(27)
+    square *= np.float32(9)
+    square += np.float32(27)
+    x /= square
+    return x
+
+
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     top = x.max(axis=axis, keepdims=True)
     return np.log(np.exp(x - top).sum(axis=axis)) + np.squeeze(top, axis)
@@ -29,7 +40,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 class Tagger:
     """Scores tags for windows of symbols; ``weights`` holds all that is learned."""
 
-    def __init__(self, tags: int, hidden: int = 20, seed: int = 3):
+    def __init__(self, tags: int, hidden: int = 12, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.hidden, self.tags = hidden, tags
         self.weights = {"out": rng.normal(0, 0.2, (2 * hidden, tags)), "bias": np.zeros(tags), "step": np.zeros((tags, tags))}
@@ -116,41 +127,96 @@ class Tagger:
                 self.weights[k] -= rate * (1 - i / (steps + 1)) * first[k] / (1 - 0.9**i) / (np.sqrt(second[k] / (1 - 0.99**i)) + 1e-8)
         return loss
 
-    def best_path(self, scores: np.ndarray) -> np.ndarray:
-        """The most likely tags of one sequence of scores."""
-        step, from_, best = self.weights["step"], [], scores[0]
-        for row in scores[1:]:
-            paths = best[:, None] + step
-            from_.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        path = [int(best.argmax())]
-        for back in reversed(from_):
-            path.append(int(back[path[-1]]))
-        return np.array(path[::-1])
-
-    def tag(self, texts: list[str], window: int = 64) -> list[np.ndarray]:
-        """Tags of texts of any length.
-
-        Windows overlap by half.  Every character takes its scores from the window in whose
-        middle it lies best, and one path is chosen through all of a text.
-        """
-        half, row, out = window // 2, 0, []
-        while row < len(texts):
-            windows, group = [], []
-            while row < len(texts) and len(windows) < 512:
-                symbols = encode(texts[row])
-                starts = np.arange(0, max(len(symbols) - half, 1), half)
-                padded = np.full(starts[-1] + window, 32)
-                padded[: len(symbols)] = symbols
-                group.append((len(windows), len(starts), len(symbols)))
-                windows += list(np.lib.stride_tricks.sliding_window_view(padded, window)[::half])
-                row += 1
-            parts = [self.scores(np.stack(windows[a : a + 1024])) for a in range(0, len(windows), 1024)]
-            scores = np.concatenate(parts)
-            for first, n, size in group:
-                merged = np.empty(((n + 1) * half, self.tags))
-                for k in range(n):
-                    skip = 0 if k == 0 else half // 2
-                    merged[k * half + skip : k * half + window] = scores[first + k, skip:]
-                out.append(self.best_path(merged[:size]))
+    def _read(self, symbols: np.ndarray) -> np.ndarray:
+        """Tag scores (positions, tags, windows): those of :meth:`scores` in single precision, with a fast tanh."""
+        h, out = self.hidden, np.empty((symbols.shape[1], self.tags, len(symbols)), dtype=np.float32)
+        out[:] = self.weights["bias"][:, None]
+        # A sigmoid is a tanh of half its input, so one call serves all gates.
+        half = np.repeat([0.5, 1.0], [3 * h, h])
+        for side, order in (("left", range(len(out))), ("right", range(len(out) - 1, -1, -1))):
+            into, back = ((self.weights[f"{side}_{part}"] * half).astype(np.float32) for part in ("in", "back"))
+            shown = (self.weights["out"][:h] if side == "left" else self.weights["out"][h:]).T.astype(np.float32)
+            state, cell = np.zeros((len(symbols), h), np.float32), np.zeros((len(symbols), h), np.float32)
+            for t in order:
+                gates = np.take(into, symbols[:, t], axis=0)
+                gates += state @ back
+                gates = _fast_tanh(gates)
+                opened = gates[:, : 3 * h] * np.float32(0.5) + np.float32(0.5)
+                cell = opened[:, h : 2 * h] * cell + opened[:, :h] * gates[:, 3 * h :]
+                state = opened[:, 2 * h :] * _fast_tanh(cell)
+                out[t] += shown @ state.T
         return out
+
+    def _best_paths(self, scores: np.ndarray) -> np.ndarray:
+        """The most likely tags (windows, positions) under the CRF.
+
+        Only windows in which some stretch of other tags can win over plain text are decoded in full.
+        """
+        step = self.weights["step"].astype(np.float32)
+        tags = np.zeros((scores.shape[2], len(scores)), dtype=np.int8)
+        # No stretch wins more than its best tags, its best inner steps and the steps at its ends allow.
+        inner, ends = step[1:, 1:].max() - step[0, 0], max(step[0, 1:].max() - step[0, 0], 0) + max(step[1:, 0].max() - step[0, 0], 0)
+        stretch, most = np.zeros(scores.shape[2], np.float32), np.full(scores.shape[2], -np.inf, np.float32)
+        for won in scores[:, 1:].max(axis=1) - scores[:, 0] + inner:
+            stretch = np.maximum(stretch, 0) + won
+            most = np.maximum(most, stretch)
+        unsure = np.flatnonzero(most + ends - inner > 0)
+        best = scores[:, :, unsure]
+        for t in range(1, len(best)):
+            best[t] += (best[t - 1][:, None] + step[:, :, None]).max(axis=0)
+        at = best[-1].argmax(axis=0)
+        for t in range(len(best) - 1, -1, -1):
+            tags[unsure, t] = at
+            if t:
+                at = (best[t - 1].T + step.T[at]).argmax(axis=1)
+        return tags
+
+    def spans(self, texts: list[str], window: int = 512, overlap: int = 48, batch: int = 1024) -> list[list[tuple[int, int, int]]]:
+        """For each text, read whole, its tagged spans (start, kind, end).
+
+        Tag 0 is plain text; kind k begins with tag 2k + 1 and goes on with 2k + 2.  Windows
+        overlap.  What one finds only at its edge is left to its neighbour, and spans of one
+        kind that overlap are parts of the same, so a span may be longer than a window.
+        """
+        found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+        windows: list[tuple[int, int, int]] = []
+        symbols: list[np.ndarray] = []
+
+        def flush() -> None:
+            if not windows:
+                return
+            tags = self._best_paths(self._read(np.stack(symbols)))
+            for w in np.flatnonzero(tags.any(axis=1)).tolist():
+                (text, start, size), own, at = windows[w], tags[w].tolist(), 0
+                last = min(window, size - start)
+                while at < last:
+                    first, kind = at, (own[at] - 1) // 2
+                    at += 1
+                    if own[first]:
+                        while at < last and own[at] == 2 * kind + 2:
+                            at += 1
+                        if (start == 0 or at > overlap // 4) and (start + window >= size or first < window - overlap // 4):
+                            found[text].append((start + first, kind, start + at))
+            windows.clear()
+            symbols.clear()
+
+        for i, text in enumerate(texts):
+            codes = encode(text)
+            for start in range(0, max(len(codes) - overlap, min(len(codes), 1)), window - overlap):
+                part = codes[start : start + window]
+                symbols.append(np.pad(part, (0, window - len(part)), constant_values=32))
+                windows.append((i, start, len(codes)))
+                if len(windows) == batch:
+                    flush()
+        flush()
+        return [_joined(spans) for spans in found]
+
+
+def _joined(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Overlapping spans of one kind become one; the result is in order."""
+    out: list[tuple[int, int, int]] = []
+    for start, kind, end in sorted(spans, key=lambda s: (s[1], s[0], s[2])):
+        if out and out[-1][1] == kind and start < out[-1][2]:
+            start, end = out[-1][0], max(end, out.pop()[2])
+        out.append((start, kind, end))
+    return sorted(out)

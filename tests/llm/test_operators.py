@@ -1,5 +1,6 @@
 """Corpus operators on small made-up texts, against brute force or hand-worked results."""
 
+import itertools
 import math
 import random
 import re
@@ -252,6 +253,37 @@ def test_personal_data(spark):
     assert train_tagger(docs.where("doc_id = 3")) is None
 
 
+def test_tagger_decodes_the_best_path():
+    tagger, rng = Tagger(5, hidden=4), np.random.default_rng(8)
+    tagger.weights["step"] = rng.normal(0, 1, (5, 5))
+    for plain in (0, 2, 4):
+        scores = rng.normal(0, 1.5, (5, 5, 60)).astype(np.float32)
+        scores[:, 0] += plain
+        found = tagger._best_paths(scores.copy())
+        for w in range(60):
+            def total(path):
+                return sum(scores[t, tag, w] for t, tag in enumerate(path)) + sum(tagger.weights["step"][a, b] for a, b in zip(path, path[1:]))
+
+            assert total(found[w]) == pytest.approx(max(map(total, itertools.product(range(5), repeat=5))), abs=1e-4)
+
+
+def test_tagger_finds_what_no_pattern_finds(spark):
+    # Names and addresses are made up for the test.
+    rng = random.Random(9)
+
+    def text(sign, dot, long=0):
+        address = f"{rng.choice(WORDS)}.{rng.choice(WORDS)}{sign}{rng.choice(WORDS)}{dot}{rng.choice(['com', 'org', 'net'])}"
+        before = sentence(rng, rng.randint(5, 15) + long) + " "
+        return f"{before}{address} {sentence(rng, 12)}", (len(before), 0, len(before) + len(address))
+
+    tagger = train_tagger(frame(spark, [(i, text("@", ".")[0]) for i in range(600)]), steps=250)
+    hidden = [text(*signs, long) for signs in ((" at ", " dot "), (" (at) ", "."), ("[at]", "[dot]")) for long in range(0, 400, 20)]
+    found = find_spans([t for t, _ in hidden], tagger)
+    assert not any(base for base, _ in found)
+    assert sum(every == [span] for (_, span), (_, every) in zip(hidden, found)) >= 0.8 * len(hidden)
+    assert all(not every for _, every in find_spans([sentence(rng, 300) for _ in range(20)], tagger))
+
+
 def test_personal_data_of_a_table(spark, tmp_path):
     # Addresses made up for the test.
     rows = [(1, "write to ann@example.org or bob@example.org from 10.0.0.1"), (2, None), (3, "nothing here")]
