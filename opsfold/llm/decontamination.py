@@ -15,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsfold.operators.rates import broadcast_if_bounded
+
 WINDOW = 8
 MIN_COVERED = 0.5
 MAX_BROADCAST_WINDOWS = 1_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 #: Marks before a slot's value, by type.
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
@@ -34,8 +37,9 @@ def template_words(text: Column, values: bool = False) -> Column:
     """The words of a text with slots for names, numbers and units; ``values`` keeps what fills a slot."""
     kept = "$1" if values else ""
     # A name of several words, or a number with marks in it, is one slot; its first part tells it from others.
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{Lu}(?<=[^.!?:\s]\s\p{Lu})\p{Ll}+)(?: \p{Lu}\p{Ll}+)*", NAME + kept)
-    marked = F.regexp_replace(F.lower(marked), "([0-9]+)(?:[.,][0-9]+)*", NUMBER + kept)
+    # The repeated groups are possessive: a greedy one takes stack for every repetition, so a long run of names would overflow it.
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{Lu}(?<=[^.!?:\s]\s\p{Lu})\p{Ll}+)(?: \p{Lu}\p{Ll}++)*+", NAME + kept)
+    marked = F.regexp_replace(F.lower(marked), "([0-9]+)(?:[.,][0-9]++)*+", NUMBER + kept)
     # A unit stands right after a number, with or without a space.
     marked = F.regexp_replace(marked, rf"({NUMBER}[0-9]* ?)({'|'.join(UNITS)})(?!\p{{L}})", f"$1 {UNIT}{kept and '$2'}")
     return F.array_remove(F.split(marked, BETWEEN), "")
@@ -84,8 +88,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     covered = F.size("matched") / (F.col("n_words") - F.col("width") + 1)
     occurrences = occurrences.withColumn("covered", covered).where(F.col("covered") >= min_covered).checkpoint()
 
-    # What fills the slots, in the few documents with an occurrence.
-    own = docs.join(occurrences.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", template_words(F.col("text"), True).alias("doc_values"))
+    # What fills the slots, in the few documents with an occurrence.  A bounded number of ids spares a shuffle of all texts.
+    own = docs.join(broadcast_if_bounded(occurrences.select("doc_id").distinct(), MAX_BROADCAST_IDS), "doc_id", "left_semi").select("doc_id", template_words(F.col("text"), True).alias("doc_values"))
     slots = occurrences.join(own, "doc_id").join(items.select("item_id", "width", "item_values"), ["item_id", "width"]).select(
         "doc_id", "item_id", "covered",
         F.filter(

@@ -226,6 +226,13 @@ def test_benchmark_leaks(spark):
     assert benchmark_leaks(frame(spark, rows), items.limit(0)).count() == 0
 
 
+def test_benchmark_leaks_beside_long_runs_of_names_and_numbers(spark):
+    item = "At noon the farmer sells twelve sacks of apples to a friend and keeps the rest for winter"
+    rows = [(1, "the " + "Orre " * 50_000 + item), (2, "the " + "1," * 50_000 + "1 " + item), (3, "the " + "Orre " * 50_000)]
+    found = benchmark_leaks(frame(spark, rows), frame(spark, [(7, item)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 7), (2, 7)}
+
+
 def test_tagger_gradient():
     tagger, rng = Tagger(3, hidden=4), np.random.default_rng(5)
     symbols, tags = rng.integers(0, 130, (3, 6)), rng.integers(0, 3, (3, 6))
