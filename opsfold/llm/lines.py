@@ -2,8 +2,9 @@
 
 A line is compared by its character 8-shingles, letter case and white space at its ends
 apart.  Equal lines are brought together by their hash.  MinHash signatures of the rest are
-cut into bands.  Within a band's bucket all lines are compared with a leader, exactly and on
-the full sets, and the links found are contracted to components by distributed union-find.
+cut into bands.  Within a band's bucket all lines are compared with a leader, and the links
+found are contracted to components by distributed union-find.  Sketches of the full sets rule
+out most pairs that are not alike, and never one that is; the others are compared exactly.
 Lines that are still in different components then meet ever more leaders, until every line
 of the bucket has been one.  Every component keeps one line: the first one, by document and
 place.
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .words import mix, text_chunks
+from .words import may_be_similar, mix, parity_sketches, text_chunks
 
 SHINGLE, BANDS, ROWS = 8, 8, 3
 PERCENT = 80
+SKETCH_BITS = 1024
 #: Every turn has so many times the leaders of the one before.
 LEADERS = 16
 MAX_BROADCAST_LINES = 1_000_000
@@ -96,15 +98,31 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _sets(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The sorted distinct shingles of each line."""
+    runs = _runs(data, bounds[:-1], bounds[1:])
+    return [np.unique(runs[a : max(b - SHINGLE + 1, a + 1)]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, data, bounds in text_chunks(batch.column("words")):
+            sets = _sets(data, bounds)
+            parity = parity_sketches(sets, SKETCH_BITS)
+            yield pa.record_batch(
+                {
+                    "line": batch.column("line").slice(row, len(sets)),
+                    "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                    "parity": pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * parity.shape[1], pa.array(parity.ravel())),
+                }
+            )
+
+
 def _alike(percent: int):
     """Keep the pairs of lines whose full shingle sets reach the similarity."""
 
     def sets(lines: pa.Array) -> list[np.ndarray]:
-        found = []
-        for _, data, bounds in text_chunks(lines):
-            runs = _runs(data, bounds[:-1], bounds[1:])
-            found += [np.unique(runs[a : max(b - SHINGLE + 1, a + 1)]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-        return found
+        return [own for _, data, bounds in text_chunks(lines) for own in _sets(data, bounds)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,12 +159,13 @@ def _line_groups(entries: DataFrame, words: DataFrame, percent: int) -> DataFram
     largest = members.agg(F.max("members")).first()[0] or 0
     # A line leads once as many leaders are wanted as its place among the bucket's lines, by a hash, says.
     place = F.pmod(F.xxhash64("line", "band"), F.lit(1 << 30)) / (1 << 30) * F.col("members")
-    left_over = entries.join(members, "band").select("line", "band", place.alias("place"), F.col("line").alias("component")).checkpoint()
+    sketches = words.mapInArrow(_sketched, "line long, n_shingles long, parity array<long>")
+    left_over = entries.join(members, "band").select("line", "band", place.alias("place"), F.col("line").alias("component")).join(sketches, "line").checkpoint()
     for turn in count():
         wanted = LEADERS**turn
         x, y = left_over.alias("x"), left_over.where(F.col("place") < wanted).alias("y")
         apart = (F.col("x.component") != F.col("y.component")) & ((F.col("x.place") >= wanted) | (F.col("x.line") < F.col("y.line")))
-        pairs = x.join(y, "band").where(apart).select(F.greatest("x.line", "y.line").alias("a"), F.least("x.line", "y.line").alias("b")).distinct()
+        pairs = x.join(y, "band").where(apart & may_be_similar(SKETCH_BITS, percent)).select(F.greatest("x.line", "y.line").alias("a"), F.least("x.line", "y.line").alias("b")).distinct()
         links = pairs.join(left, "a").join(right, "b").select("a", "b", "left_words", "right_words").mapInArrow(_alike(percent), "a long, b long")
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 19
 
@@ -111,3 +113,25 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> list[np.nd
         else:
             sets.append(np.zeros(0, dtype=np.uint64))
     return sets
+
+
+def parity_sketches(sets: list[np.ndarray], bits: int) -> np.ndarray:
+    """One row of 64-bit numbers per set of hashes: each bit tells whether an odd number of them fall on it."""
+    out = np.zeros((len(sets), bits // 64), dtype=np.uint64)
+    if sets:
+        own = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = mix(np.concatenate(sets) ^ np.uint64(_BASE)) % np.uint64(bits)
+        np.bitwise_xor.at(out, (own, (at >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (at & np.uint64(63)))
+    return out.view(np.int64)
+
+
+def may_be_similar(bits: int, percent: int) -> Column:
+    """Whether sets x and y can have the Jaccard similarity, by their sizes ``n_shingles`` and ``parity`` sketches.
+
+    Only an element that one set lacks can make the sketches differ, and in one bit at most, so
+    no similar pair is lost.  ``bits`` is a power of two.
+    """
+    differ = [F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(bits // 64)]
+    while len(differ) > 1:  # a chain of so many additions would take Spark very long to analyse
+        differ = [a + b for a, b in zip(differ[::2], differ[1::2], strict=True)]
+    return differ[0] * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
