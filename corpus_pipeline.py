@@ -11,12 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsfold.llm.decontamination import benchmark_leaks
+from opsfold.llm.decontamination import MAX_BROADCAST_IDS, benchmark_leaks
 from opsfold.llm.language import accepted, identify, train_language_model
 from opsfold.llm.mixing import mix_sources, n_words
 from opsfold.llm.near_duplicates import near_duplicates
 from opsfold.llm.queries import SHARDS
 from opsfold.llm.sharding import assign_shards
+from opsfold.operators.rates import broadcast_if_bounded
 from opsfold.sinks.target import shared_folder
 
 
@@ -33,6 +34,11 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
 
 
+def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` whose ``_row`` is not in ``dropped``; a bounded number of these spares a shuffle of all texts."""
+    return keyed.join(broadcast_if_bounded(dropped.checkpoint(), MAX_BROADCAST_IDS), "_row", "left_anti")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of every group.
 
@@ -45,14 +51,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     blank = own.where(n_words(F.col("text")) == 0).select("doc_id", "_row")
     first = blank.groupBy("doc_id").agg(F.min("_row").alias("_first"))
     dropped = dropped.unionByName(blank.join(first, "doc_id").where("_row > _first").select("_row"))
-    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return without_rows(keyed, dropped).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, each row by its own text."""
     keyed = with_row_keys(docs)
     leaks = benchmark_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    return without_rows(keyed, leaks.select(F.col("doc_id").alias("_row")).distinct()).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
