@@ -8,6 +8,7 @@ grouped aggregations relative to the newest month or day in the data.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +49,15 @@ def return_risk(sale_orders: DataFrame, return_invoices: DataFrame, max_iter: in
 
     Returns the scored items and the area under the ROC curve on the held-out 20%.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     from opsfold.sinks.target import shared_folder
 
-    shared_folder(sale_orders.sparkSession)
+    folder = f"{shared_folder(sale_orders.sparkSession)}/models/return_risk-{uuid.uuid4().hex}"
     # fitting makes several passes (indexers, optimiser); they read this checkpoint, not the feeds
     data = _features(return_labels(sale_orders, return_invoices)).withColumn("holdout", holdout_flag(sale_orders)).checkpoint()
     indexers = [StringIndexer(inputCol=f"_c_{c}", outputCol=f"_i_{c}", handleInvalid="keep") for c in CATEGORICAL]
@@ -67,7 +68,10 @@ def return_risk(sale_orders: DataFrame, return_invoices: DataFrame, max_iter: in
     )
     model_stage = LogisticRegression(featuresCol="features", labelCol="returned", maxIter=max_iter, regParam=0.01)
     model = Pipeline(stages=[*indexers, encoder, assembler, model_stage]).fit(data.where(~F.col("holdout")))
-    scored = model.transform(data)
+    # A fitted regression holds its training summary and by it the session, which tasks can't be sent
+    # once the session has observed a query.  A saved model holds only the coefficients.
+    model.stages[-1].save(folder)
+    scored = PipelineModel([*model.stages[:-1], LogisticRegressionModel.load(folder)]).transform(data)
     held = scored.where(F.col("holdout"))
     auc = BinaryClassificationEvaluator(labelCol="returned", rawPredictionCol="rawPrediction").evaluate(held)
     result = scored.select(

@@ -2,12 +2,25 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from opsfold.plans import models
 from opsfold.plans import queries as q
 
 
+def test_return_model_is_scored_in_a_session_that_observed_a_query(spark):
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).count() == 3 and seen.get == {"rows": 3}
+    rows = spark.range(200).select(
+        F.lit("B").alias("brand"), F.lit("IN").alias("store"), F.lit("t").alias("_source_table"), F.col("id").cast("string").alias("SaleOrderItemCode"),
+        F.col("id").cast("string").alias("DisplayOrderCode"), (F.col("id") % 5).cast("string").alias("ItemSKUCode"),
+        *[(F.col("id") % 7).alias(c) for c in models.NUMERIC + models.FLAGS], *[F.lit("x").alias(c) for c in models.CATEGORICAL if c != "store"],
+    )
+    scored, auc = models.return_risk(rows, rows.where("ItemSKUCode = '1'"), max_iter=3)
+    assert scored.count() == 200 and 0 <= auc <= 1
+
+
 def test_return_model_scores_every_item_and_beats_chance_on_holdout(spark, sf001):
     so = q.unified_feed(spark, sf001, "sale_orders")
     ri = q.unified_feed(spark, sf001, "return_invoices")
