@@ -5,9 +5,9 @@ the other records only refer to it.  Spark's text writer puts the files in place
 that is lost and repeated leaves no half-written archive.
 
 Reading: an archive has no index, and a payload may hold text that looks like a record.
-Tasks search byte ranges for every possible record and note where it says that the next one
-begins.  Pointer jumping along these successors from the start of each file then tells the
-real records from the others, and only those are read.
+Tasks search byte ranges for every possible record and follow it, from record to record, out of
+the range.  Pointer jumping along these leaps from the start of each file then tells where the
+first real record of every range begins, and from there the range's records are read.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ OUTPUT_BYTES = 1 << 23
 BROADCAST_ROWS = 1_000_000
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _START = re.compile(rb"WARC/1\.[01]\r\n")
-_FOUND = "path string, size long, start long, body long, next long, fields map<string,string>"
+_FOUND = "path string, size long, high long, start long, next long"
 _READ = "path string, start long, fields map<string,string>, payload binary"
 
 
@@ -87,21 +87,26 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
+def _record(data: bytes, at: int) -> tuple[int, int, dict[str, str]] | None:
+    """Where the block of the record at ``at`` begins, how long it is, and the header; None if there is no record."""
+    end = data.find(BLANK.encode(), at) if _START.match(data, at) else -1
+    fields = _fields(data[at:end]) if end >= 0 else {}
+    length = fields.get("content-length", "")
+    return (end + len(BLANK), int(length), fields) if length.isascii() and length.isdigit() else None
+
+
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every place in the given byte ranges where a record might begin, and where it would end."""
+    """Every place in the given byte ranges where a record might begin, and where its chain leaves the range."""
     for batch in batches:
         for path, size, low, high in zip(*(batch[c] for c in ("path", "size", "low", "high")), strict=True):
-            found = []
             with _open(path) as file:
                 data = file.read_at(min(high + HEAD_BYTES, size) - low, low)
-            for match in _START.finditer(data):
-                end = data.find(BLANK.encode(), match.start())
-                fields = _fields(data[match.start() : end]) if end >= 0 else {}
-                length = fields.get("content-length", "")
-                if low + match.start() < high and length.isascii() and length.isdigit():
-                    body = low + end + len(BLANK)
-                    found.append((path, size, low + match.start(), body, body + int(length) + len(BLANK), fields))
-            yield pd.DataFrame(found, columns=["path", "size", "start", "body", "next", "fields"])
+            leaps: dict[int, int] = {}
+            for at in reversed([match.start() for match in _START.finditer(data)]):
+                if low + at < high and (record := _record(data, at)):
+                    following = low + record[0] + record[1] + len(BLANK)
+                    leaps[low + at] = leaps.get(following, following)
+            yield pd.DataFrame([(path, size, high, *leap) for leap in leaps.items()], columns=["path", "size", "high", "start", "next"])
 
 
 def reachable(candidates: DataFrame) -> DataFrame:
@@ -123,21 +128,24 @@ def reachable(candidates: DataFrame) -> DataFrame:
 
 
 def _payloads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The records from each ``start`` to the end of its byte range."""
     columns = ["path", "start", "fields", "payload"]
     for batch in batches:
         out, held = [], 0
-        for path, rows in batch.groupby("path", sort=False):
+        for path, size, first, high in zip(*(batch[c] for c in ("path", "size", "start", "high")), strict=True):
             with _open(path) as file:
-                for start, body, following, fields in zip(rows["start"], rows["body"], rows["next"], rows["fields"], strict=True):
-                    fields = dict(fields)
-                    block = file.read_at(following - len(BLANK) - body, body)
+                data, at = file.read_at(min(high + HEAD_BYTES, size) - first, first), 0
+                while first + at < min(high, size):
+                    body, length, fields = _record(data, at)
+                    block = data[body : body + length] if body + length <= len(data) else file.read_at(length, first + body)
                     if fields.get("content-type", "").startswith("application/http"):
                         block = block.partition(BLANK.encode())[2]
-                    out.append((path, start, fields, block))
+                    out.append((path, first + at, fields, block))
                     held += len(block)
                     if held > OUTPUT_BYTES:
                         yield pd.DataFrame(out, columns=columns)
                         out, held = [], 0
+                    at = body + length + len(BLANK)
         yield pd.DataFrame(out, columns=columns)
 
 
@@ -151,12 +159,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ranges = files.withColumn("low", F.explode(F.expr(f"sequence(0, size - 1, {RANGE_BYTES})"))).withColumn("high", F.col("low") + RANGE_BYTES)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = ranges.repartition(tasks, "path", "low").mapInPandas(_candidates, _FOUND).checkpoint()
-    records = reachable(found).checkpoint()
-    ends = records.groupBy("path").agg(F.max("next").alias("end"))
+    entries = reachable(found).checkpoint()
+    ends = entries.groupBy("path").agg(F.max("next").alias("end"))
     broken = files.join(ends, "path", "left").where(F.coalesce("end", F.lit(0)) != F.col("size")).select("path").take(5)
     if broken:
         raise ValueError(f"damaged archives: {[row[0] for row in broken]}")
-    return records.repartitionByRange("path", "start").sortWithinPartitions("path", "start").mapInPandas(_payloads, _READ)
+    return entries.repartition(tasks, "path", "start").mapInPandas(_payloads, _READ)
 
 
 def record_figures(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pandas as pd
 import pytest
 
 from opsfold.llm import archives as a
@@ -42,6 +43,17 @@ def test_chain_of_many_records(spark):
     assert sorted(map(tuple, got)) == [("f", i * 10) for i in range(100)] + [("g", 0)]
 
 
+def test_ranges_give_the_way_out_of_them_and_are_read_in_one_go(tmp_path):
+    record = b"WARC/1.0\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    (tmp_path / "a").write_bytes(record * 10)
+    size, high = 10 * len(record), 4 * len(record) - 1
+    ranges = pd.DataFrame([(str(tmp_path / "a"), size, 0, high)], columns=["path", "size", "low", "high"])
+    (found,) = a._candidates(iter([ranges]))
+    assert len(found) == 4 and set(found["next"]) == {4 * len(record)}
+    (read,) = a._payloads(iter([found[found["start"] == 0]]))
+    assert list(read["start"]) == [i * len(record) for i in range(4)] and set(read["payload"]) == {b"hello"}
+
+
 def test_damaged_archive_is_an_error(spark):
     where = folder(spark, "damaged")
     record = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 500\r\n\r\ntoo short"
