@@ -10,7 +10,8 @@
    and ever more leaders follow until they link little more.  Only then are
    classes of a bucket that are still in different components compared with each other.
    Classes with too many shingles of their own to be near any other take no part.
-4. Every comparison that the sketches don't rule out is confirmed on the full sets.
+4. Sketches of the full sets rule out most pairs that are not near, so a group of variants that
+   are almost near each other needs few comparisons.  The others are confirmed on the full sets.
 
 A pair at the threshold shares a band with probability 0.9998, and its 1024-bit sketches
 pass but for a chance near one in thirty thousand.
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .words import mix, shingle_sets, text_chunks
+from .words import differing_bits, may_be_similar, mix, parity_sketches, shingle_sets, text_chunks
 
 UNIVERSE = 1 << 20
 BANDS, ROWS = 16, 3
@@ -93,9 +94,13 @@ def _shingles(width: int):
             for row, data, bounds in text_chunks(batch.column("text")):
                 sets = shingle_sets(data, bounds, width)
                 offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                values = pa.array(np.concatenate(sets).view(np.int64))
+                parity = parity_sketches(sets, SKETCH_BITS)
                 yield pa.record_batch(
-                    {"doc_id": batch.column("doc_id").slice(row, len(sets)), "shingles": pa.ListArray.from_arrays(offsets, values)}
+                    {
+                        "doc_id": batch.column("doc_id").slice(row, len(sets)),
+                        "shingles": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64))),
+                        "parity": pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * parity.shape[1], pa.array(parity.ravel())),
+                    }
                 )
 
     return run
@@ -125,7 +130,13 @@ def _close_sketches(percent: int) -> Column:
     share = percent / 100
     expected = SKETCH_BITS * (1 - share) / 2
     most = int(expected + 4 * (expected * (1 + share) / 2) ** 0.5) + 1
-    return sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0)) <= most
+    return differing_bits("sketch", SKETCH_BITS) <= most
+
+
+def _mixed(entries: DataFrame) -> DataFrame:
+    """Entries of the buckets whose classes are still in different components."""
+    buckets = entries.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return entries.join(buckets.select("band"), "band", "left_semi")
 
 
 def _only(frame: DataFrame, ids: DataFrame) -> DataFrame:
@@ -172,16 +183,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     entries = classes.select("class_id", "n_shingles", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = entries.join(buckets.select("band"), "band", "left_semi").checkpoint()
-    sets = _only(docs, shared.select(F.col("class_id").alias("doc_id"))).mapInArrow(_shingles(width), "doc_id long, shingles array<long>").checkpoint()
+    sets = _only(docs, shared.select(F.col("class_id").alias("doc_id"))).mapInArrow(_shingles(width), "doc_id long, shingles array<long>, parity array<long>").checkpoint()
     shared = _with_common(shared, sets, percent).checkpoint()
+    grouped = _mixed(shared.withColumn("component", F.col("class_id"))).checkpoint()
+    parity = sets.select(F.col("doc_id").alias("class_id"), "parity").dropDuplicates(["class_id"])
+    sketches = grouped.select("class_id").distinct().join(classes.select("class_id", "bands", "sketch"), "class_id").join(parity, "class_id").checkpoint()
     pair = [F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")]
-    apart = (F.col("x.component") != F.col("y.component")) & _common_enough(percent)
-    links, tried, grouped = None, None, shared.withColumn("component", F.col("class_id"))
+    apart = (F.col("x.component") != F.col("y.component")) & _common_enough(percent) & may_be_similar(SKETCH_BITS, percent) & _close_sketches(percent)
+    links, tried = None, None
     for turn in count():
         # More leaders each time, until few of a round's comparisons find a new link.
         drawn = Window.partitionBy("band").orderBy(F.xxhash64("class_id", F.lit(turn)), "class_id")
         leaders = grouped.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= LEADERS**turn).drop("place")
-        led = grouped.alias("x").join(leaders.alias("y"), "band").where(apart).select(*pair).distinct()
+        x, y = (side.join(sketches.drop("bands"), "class_id") for side in (grouped, leaders))
+        led = x.alias("x").join(y.alias("y"), "band").where(apart).select(*pair).distinct()
         led = (led if tried is None else led.join(tried, ["a", "b"], "left_anti")).checkpoint()
         found = _confirmed(led, sets, percent).checkpoint()
         tried = led if tried is None else tried.unionByName(led)
@@ -190,14 +205,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         part = grouped.select("class_id", "component").distinct()
         joined = found.join(part.toDF("a", "left"), "a").join(part.toDF("b", "right"), "b")
         groups = connected_components(joined, "left", "right").toDF("component", "least")
-        grouped = grouped.join(groups, "component", "left").select(*shared.columns, F.coalesce("least", "component").alias("component")).checkpoint()
-        if found.count() * 20 <= led.count():
+        grouped = _mixed(grouped.join(groups, "component", "left").select(*shared.columns, F.coalesce("least", "component").alias("component"))).checkpoint()
+        if found.count() * 10 <= led.count():
             break
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    left = grouped.join(mixed.select("band"), "band", "left_semi").join(classes.select("class_id", "bands", "sketch"), "class_id")
+    left = grouped.join(sketches, "class_id")
     # A pair that shares several bands is made in the first of them only.
     once = (F.col("x.class_id") < F.col("y.class_id")) & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band"))
-    rest = left.alias("x").join(left.alias("y"), "band").where(apart & _close_sketches(percent) & once).select(*pair)
+    rest = left.alias("x").join(left.alias("y"), "band").where(apart & once).select(*pair)
     rest = rest.join(tried, ["a", "b"], "left_anti").checkpoint()
     links = links.unionByName(_confirmed(rest, sets, percent)).unionByName(copies.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(links, "a", "b")

@@ -125,13 +125,18 @@ def parity_sketches(sets: list[np.ndarray], bits: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def differing_bits(sketch: str, bits: int) -> Column:
+    """In how many of their ``bits``, a power of two, the sketches of x and y in this column differ."""
+    differ = [F.bit_count(F.col(f"x.{sketch}")[i].bitwiseXOR(F.col(f"y.{sketch}")[i])) for i in range(bits // 64)]
+    while len(differ) > 1:  # a chain of so many additions would take Spark very long to analyse
+        differ = [a + b for a, b in zip(differ[::2], differ[1::2], strict=True)]
+    return differ[0]
+
+
 def may_be_similar(bits: int, percent: int) -> Column:
     """Whether sets x and y can have the Jaccard similarity, by their sizes ``n_shingles`` and ``parity`` sketches.
 
     Only an element that one set lacks can make the sketches differ, and in one bit at most, so
     no similar pair is lost.  ``bits`` is a power of two.
     """
-    differ = [F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(bits // 64)]
-    while len(differ) > 1:  # a chain of so many additions would take Spark very long to analyse
-        differ = [a + b for a, b in zip(differ[::2], differ[1::2], strict=True)]
-    return differ[0] * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+    return differing_bits("parity", bits) * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)

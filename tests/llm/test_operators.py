@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import opsfold.llm.near_duplicates as near_duplicates_module
 from corpus_pipeline import keep_one_of_near_duplicates, mix_to_weights
 from opsfold.llm.components import connected_components
 from opsfold.llm.decontamination import benchmark_leaks
@@ -309,6 +310,25 @@ def test_near_duplicates_among_documents_that_quote_one_passage(spark):
     assert found == {i: i % 100 for i, _ in rows}
 
 
+def test_near_duplicates_compare_few_pairs_of_a_large_group_of_variants(spark, monkeypatch):
+    rng, compared = random.Random(8), []
+    base = sentence(rng, 150).split()
+    texts = [[rng.choice(WORDS) if rng.random() < 0.02 * (i % 4) else w for w in base] for i in range(400)]
+    confirmed = near_duplicates_module._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "_confirmed", counted)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    sets = [{tuple(t[j : j + 5]) for j in range(len(t) - 4)} for t in texts]
+    links = [(i, j) for i in range(400) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    assert all(found[i] == found[j] for i, j in links)
+    assert {i for i, c in found.items() if c != i} <= {i for pair in links for i in pair}
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_mix(spark):
     assert share_out([100, 100, 0], [1, 9, 5], 3) == [20.0, 180.0, 0.0]
     assert share_out([10, 190], [5, 1], 3) == [30.0, 170.0]
