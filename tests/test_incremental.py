@@ -85,6 +85,25 @@ def _target(spark, partitioned):
     return target
 
 
+def test_upsert_of_few_keys_does_not_shuffle_stored_rows_to_find_them(spark, monkeypatch):
+    target, plans = _target(spark, True), []
+    replace_days = FeedTarget._replace_days
+
+    def planned(self, content, touched):
+        plans.append(content._jdf.queryExecution().executedPlan().toString())
+        return replace_days(self, content, touched)
+
+    monkeypatch.setattr(FeedTarget, "_replace_days", planned)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        target.replace_groups(spark.createDataFrame([("A", 2, dt.datetime(2024, 1, 1)), (None, 3, None)], "k string, v long, ts timestamp_ntz"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert {(r.k, r.v) for r in target.read().collect()} == {("A", 2), ("B", 1), (None, 3)}
+
+
 @pytest.mark.parametrize("partitioned", [True, False])
 def test_failed_write_loses_nothing(spark, partitioned):
     target = _target(spark, partitioned)
