@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsfold.operators.rates import broadcast_if_bounded
+
 from .components import connected_components
 from .words import differing_bits, may_be_similar, mix, parity_sketches, shingle_sets, text_chunks
 
@@ -38,6 +40,7 @@ SKETCH_BITS = 1024
 LEADERS = 6
 MAX_BROADCAST_IDS = 1_000_000
 MAX_BROADCAST_SHINGLES = 2_000_000
+MAX_BROADCAST_SKETCHES = 30_000
 
 
 @cache
@@ -146,7 +149,7 @@ def _only(frame: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity.
+    """The pairs (a, b, and other columns) whose full shingle sets reach the similarity.
 
     Sets that are small in all go to every task, so that a document in many pairs isn't sent once for each.
     """
@@ -158,7 +161,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         left, right = F.broadcast(left), F.broadcast(right)
     shared = F.size(F.array_intersect("left_set", "right_set")).cast("long")
     union = F.size("left_set") + F.size("right_set") - shared
-    return pairs.join(left, "a").join(right, "b").where(shared * 100 >= union * percent).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(shared * 100 >= union * percent).select(*pairs.columns)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -187,31 +190,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     shared = _with_common(shared, sets, percent).checkpoint()
     grouped = _mixed(shared.withColumn("component", F.col("class_id"))).checkpoint()
     parity = sets.select(F.col("doc_id").alias("class_id"), "parity").dropDuplicates(["class_id"])
-    sketches = grouped.select("class_id").distinct().join(classes.select("class_id", "bands", "sketch"), "class_id").join(parity, "class_id").checkpoint()
+    sketches = grouped.select("class_id").distinct().join(classes.select("class_id", "sketch"), "class_id").join(parity, "class_id").checkpoint()
+    sketches = broadcast_if_bounded(sketches, MAX_BROADCAST_SKETCHES)
     pair = [F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")]
+    components = [F.least("x.component", "y.component").alias("left"), F.greatest("x.component", "y.component").alias("right")]
     apart = (F.col("x.component") != F.col("y.component")) & _common_enough(percent) & may_be_similar(SKETCH_BITS, percent) & _close_sketches(percent)
     links, tried = None, None
     for turn in count():
         # More leaders each time, until few of a round's comparisons find a new link.
         drawn = Window.partitionBy("band").orderBy(F.xxhash64("class_id", F.lit(turn)), "class_id")
         leaders = grouped.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= LEADERS**turn).drop("place")
-        x, y = (side.join(sketches.drop("bands"), "class_id") for side in (grouped, leaders))
-        led = x.alias("x").join(y.alias("y"), "band").where(apart).select(*pair).distinct()
+        x, y = (side.join(sketches, "class_id") for side in (grouped, leaders))
+        led = x.alias("x").join(y.alias("y"), "band").where(apart).select(*pair, *components).distinct()
         led = (led if tried is None else led.join(tried, ["a", "b"], "left_anti")).checkpoint()
         found = _confirmed(led, sets, percent).checkpoint()
-        tried = led if tried is None else tried.unionByName(led)
-        links = found if links is None else links.unionByName(found)
+        tried = led.select("a", "b") if tried is None else tried.unionByName(led.select("a", "b"))
+        links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
         # Only the new links are followed, between the components that they join.
-        part = grouped.select("class_id", "component").distinct()
-        joined = found.join(part.toDF("a", "left"), "a").join(part.toDF("b", "right"), "b")
-        groups = connected_components(joined, "left", "right").toDF("component", "least")
+        groups = connected_components(found, "left", "right").toDF("component", "least")
         grouped = _mixed(grouped.join(groups, "component", "left").select(*shared.columns, F.coalesce("least", "component").alias("component"))).checkpoint()
         if found.count() * 10 <= led.count():
             break
     left = grouped.join(sketches, "class_id")
-    # A pair that shares several bands is made in the first of them only.
-    once = (F.col("x.class_id") < F.col("y.class_id")) & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band"))
-    rest = left.alias("x").join(left.alias("y"), "band").where(apart & once).select(*pair)
+    # The order of a pair is the cheapest test, so only half of them reach the sketches.
+    once = F.col("x.class_id") < F.col("y.class_id")
+    # Split buckets leave very many small partitions, which end where pairs of several bands become one.
+    rest = left.alias("x").join(left.alias("y"), "band").where(once & apart).select(*pair).distinct()
     rest = rest.join(tried, ["a", "b"], "left_anti").checkpoint()
     links = links.unionByName(_confirmed(rest, sets, percent)).unionByName(copies.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(links, "a", "b")

@@ -329,6 +329,12 @@ def test_near_duplicates_compare_few_pairs_of_a_large_group_of_variants(spark, m
     assert sum(compared) < 5 * len(texts)
 
 
+def test_pairs_keep_their_other_columns_when_they_are_confirmed(spark):
+    sets = frame(spark, [(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [7, 8])], "doc_id long, shingles array<long>")
+    pairs = frame(spark, [(1, 2, 10, 20), (1, 3, 10, 30)], "a long, b long, left long, right long")
+    assert [tuple(r) for r in near_duplicates_module._confirmed(pairs, sets, 75).collect()] == [(1, 2, 10, 20)]
+
+
 def test_mix(spark):
     assert share_out([100, 100, 0], [1, 9, 5], 3) == [20.0, 180.0, 0.0]
     assert share_out([10, 190], [5, 1], 3) == [30.0, 170.0]
