@@ -7,6 +7,7 @@ kept, and ``folder`` holds further tables such as the benchmark.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,18 +40,28 @@ def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     return keyed.join(broadcast_if_bounded(dropped.checkpoint(), MAX_BROADCAST_IDS), "_row", "left_anti")
 
 
+def _all_but_least(rows: DataFrame, group: str) -> DataFrame:
+    """The ``_row`` of all rows of each group but the one with the least id, of equal ids the first."""
+    place = F.struct("doc_id", "_row")
+    least = rows.groupBy(group).agg(F.min(place).alias("_least"))
+    return rows.join(least, group).where(place > F.col("_least")).select("_row")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of every group.
 
     Rows that repeat an id are copies only if their texts are near duplicates or both blank.
     Documents without an id stay.
     """
-    keyed = with_row_keys(docs.orderBy("doc_id"))
+    keyed = with_row_keys(docs)
     own = keyed.where("doc_id is not null")
-    dropped = near_duplicates(own.select(F.col("_row").alias("doc_id"), "text")).where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    groups = near_duplicates(own.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").checkpoint()
+    # Only the ids of groups of several rows are looked up, so the texts need no sort by id.
+    several = groups.where("_row <> component_id")
+    several = several.unionByName(several.select(F.col("component_id").alias("_row"), "component_id").distinct())
     blank = own.where(n_words(F.col("text")) == 0).select("doc_id", "_row")
-    first = blank.groupBy("doc_id").agg(F.min("_row").alias("_first"))
-    dropped = dropped.unionByName(blank.join(first, "doc_id").where("_row > _first").select("_row"))
+    repeats = [(own.select("doc_id", "_row").join(several, "_row").checkpoint(), "component_id"), (blank, "doc_id")]
+    dropped = reduce(DataFrame.unionByName, [_all_but_least(rows, group) for rows, group in repeats])
     return without_rows(keyed, dropped).select(*docs.columns)
 
 

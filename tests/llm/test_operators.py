@@ -390,6 +390,13 @@ def test_pipeline_keeps_documents_without_an_id_and_other_texts_of_one_id(spark)
     assert sorted(r["text"] for r in mixed.collect()) == sorted(t for _, t, _ in rows if t)
 
 
+def test_pipeline_keeps_the_least_id_wherever_it_stands_and_leaves_the_texts_in_place(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, 30) for _ in range(3)]
+    docs = frame(spark, [(9, texts[0]), (7, texts[1]), (8, texts[2]), (4, texts[0]), (5, texts[1]), (6, texts[0])]).coalesce(1)
+    assert [r["doc_id"] for r in keep_one_of_near_duplicates(spark, docs, "").collect()] == [8, 4, 5]
+
+
 def test_shards_hold_whole_documents(spark, tmp_path):
     frame(spark, [(1, "some text", "en")], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     [row] = document_shards(spark, str(tmp_path)).collect()
